@@ -29,21 +29,24 @@ def accept_first_on_both(rows: DataFrame, id_col: str, key_a: str, key_b: str,
     the earliest undecided row, so the loop ends; on real data almost every
     row is decided in the first round.  Returns a DataFrame of ``id_col``.
     """
-    remaining = _cut(rows.select(id_col, key_a, key_b, *order))
-    accepted: DataFrame | None = None
-    while not remaining.isEmpty():
-        ordering = F.struct(*order, id_col)
+    remaining = rows.select(id_col, key_a, key_b, *order)
+    ordering = F.struct(*order, id_col)
+    parts: list[DataFrame] = []
+    while True:
         first_a = remaining.groupBy(key_a).agg(F.min_by(id_col, ordering).alias(id_col))
         first_b = remaining.groupBy(key_b).agg(F.min_by(id_col, ordering).alias(id_col))
         winners = first_a.select(id_col).join(first_b.select(id_col), id_col)
         won = remaining.join(winners, id_col, "left_semi")
-        rest = (remaining.join(won.select(key_a), key_a, "left_anti")
-                .join(won.select(key_b), key_b, "left_anti"))
-        accepted = won.select(id_col) if accepted is None else accepted.unionByName(won.select(id_col))
-        accepted = _cut(accepted)
-        remaining = _cut(rest)
-    if accepted is None:
-        return rows.select(id_col).limit(0)
+        rest = _cut(remaining.join(won.select(key_a), key_a, "left_anti")
+                    .join(won.select(key_b), key_b, "left_anti"))
+        if rest.isEmpty():
+            parts.append(won.select(id_col))
+            break
+        parts.append(_cut(won.select(id_col)))
+        remaining = rest
+    accepted = parts[0]
+    for p in parts[1:]:
+        accepted = accepted.unionByName(p)
     return accepted
 
 

@@ -162,3 +162,17 @@ def sample_offers(spark: SparkSession, base: str, n: int = 10, seed: str = "42")
     cat = offer_catalog(spark, base)
     return (cat.withColumn("_o", sample_order(seed, F.col("offer_id")))
             .orderBy("_o").limit(n).drop("_o"))
+
+
+def offers_by_first_record(records: DataFrame, order: list[str]) -> DataFrame:
+    """One row per offer with the category, price and rates of its first
+    record by ``order``, and a stable offer id from the offer's names.
+    Length limits are not applied; every record counts."""
+    from orderpulse.functions.keys import surrogate_key
+    first = first_per_key(records.select(*OFFER_KEY, "category_name", "price", "tax_rate",
+                                         "discount_rate", *order), OFFER_KEY, order)
+    return first.select(
+        surrogate_key("offer", *[F.col(c) for c in OFFER_KEY]).alias("offer_id"),
+        F.col("product_name").alias("product"), F.col("material_name").alias("material"),
+        F.col("category_name").alias("category"), F.col("seller_name").alias("sold_by"),
+        "price", F.col("tax_rate").alias("tax"), F.col("discount_rate").alias("discount"))

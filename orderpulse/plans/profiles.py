@@ -6,6 +6,8 @@ Text compares exactly.  Arrival order is created_at, then request_id.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,19 @@ def profile_outcomes(records: DataFrame, existing_customers: DataFrame | None =
     return out.select("request_id", "customer_id", outcome.alias("outcome"))
 
 
+_ACCEPTED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def accepted_records(records: DataFrame, existing_customers: DataFrame | None = None) -> DataFrame:
+    """Accepted sign-ups.  The acceptance rounds run once per input DataFrame;
+    later calls with the same DataFrame reuse their checkpointed result."""
+    if existing_customers is None and records in _ACCEPTED:
+        return _ACCEPTED[records]
     o = profile_outcomes(records, existing_customers).where(F.col("outcome") == "accepted")
-    return records.join(o.select("request_id"), "request_id", "left_semi")
+    acc = records.join(o.select("request_id"), "request_id", "left_semi")
+    if existing_customers is None:
+        _ACCEPTED[records] = acc
+    return acc
 
 
 def customer_bio(accepted: DataFrame) -> DataFrame:

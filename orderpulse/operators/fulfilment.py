@@ -14,6 +14,9 @@ and everything per order runs inside that partitioning:
   count, so a message repeated many times costs one row, not a product of rows;
 * the number of payments and shipments inside each order event's band comes
   from a range window over the order's events, not from a pairwise join;
+* the order, customer and item branches are selected after those windows,
+  so they share one scan and one shuffle, and events that cannot match are
+  dropped before the joins;
 * the remaining order x customer band join and the join with the order's
   items meet partners that are already co-partitioned, so they add no shuffle.
 
@@ -89,15 +92,25 @@ def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLER
     ev = weighted_events(raw, dedupe_messages)
     kind = F.col("kind")
 
+    # Windows over every event of the order: payments and shipments in each
+    # order event's band give the order event's weight v; summing v over
+    # each customer event's band, and over the whole order, tells which
+    # customer events and which inventory events can take part at all.  The
+    # three branches below are selected after these windows, so they share
+    # one scan and one shuffle, and partners that cannot match are dropped
+    # before the joins.
     band = Window.partitionBy("order_id").orderBy("t").rangeBetween(-tol, tol)
-    in_band = (ev.where(kind.isin("order", "payment", "shipment"))
-               .withColumn("pay", F.sum(F.when(kind == "payment", F.col("w")).otherwise(0)).over(band))
-               .withColumn("ship", F.sum(F.when(kind == "shipment", F.col("w")).otherwise(0)).over(band)))
-    orders = (in_band.where((kind == "order") & (F.col("pay") > 0) & (F.col("ship") > 0))
-              .select("order_id", F.col("t").alias("t_o"),
-                      (F.col("w") * F.col("pay") * F.col("ship")).alias("v")))
-
-    customers = (ev.where(kind == "customer")
+    whole = Window.partitionBy("order_id")
+    ev = (ev.withColumn("pay", F.sum(F.when(kind == "payment", F.col("w")).otherwise(0)).over(band))
+          .withColumn("ship", F.sum(F.when(kind == "shipment", F.col("w")).otherwise(0)).over(band)))
+    ev = ev.withColumn("v", F.when(kind == "order", F.col("w") * F.col("pay") * F.col("ship"))
+                       .otherwise(0))
+    ev = (ev.withColumn("v_near", F.sum("v").over(band))
+          .withColumn("v_order", F.sum("v").over(whole)))
+    orders = (ev.where((kind == "order") & (F.col("v") > 0))
+              .select("order_id", F.col("t").alias("t_o"), "v"))
+
+    customers = (ev.where((kind == "customer") & (F.col("v_near") > 0))
                  .select(F.col("order_id").alias("c_order_id"), F.col("t").alias("t_c"),
                          "country", "customer_id", F.col("w").alias("w_c")))
     matched = orders.join(
@@ -107,7 +120,7 @@ def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLER
     per_order = (matched.groupBy("order_id", "t_o", "country", "customer_id")
                  .agg(F.sum(F.col("v") * F.col("w_c")).alias("mult")))
 
-    items = (ev.where(kind == "inventory")
+    items = (ev.where((kind == "inventory") & (F.col("v_order") > 0))
              .select("order_id", "w", F.explode("items").alias("it"))
              .groupBy("order_id", F.col("it.product").alias("product"),
                       F.col("it.material").alias("material"), F.col("it.sold_by").alias("sold_by"),

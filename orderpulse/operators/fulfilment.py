@@ -7,18 +7,20 @@ inventory event of that order id at any time.  Each item of each combination
 is one fulfilled line, so repeated events multiply lines.
 
 Plan.  The event table is scanned once; all five kinds are parsed in that
-scan and projected to a narrow row.  The rows are shuffled once by order id,
-and everything per order runs inside that partitioning:
+scan and projected to a narrow row.  Identical events (producer retries) are
+collapsed into one row with a copy count by an aggregate that combines
+partially before its shuffle, so a message repeated many times costs one row,
+not a product of rows.  The collapsed rows are shuffled by order id, and
+everything per order runs inside that partitioning:
 
-* identical events (producer retries) are collapsed into one row with a copy
-  count, so a message repeated many times costs one row, not a product of rows;
 * the number of payments and shipments inside each order event's band comes
   from a range window over the order's events, not from a pairwise join;
 * the order, customer and item branches are selected after those windows,
-  so they share one scan and one shuffle, and events that cannot match are
-  dropped before the joins;
+  so they share the one scan and the collapsing shuffle (each branch's
+  per-order shuffle carries only the columns it needs), and events that
+  cannot match are dropped before the joins;
 * the remaining order x customer band join and the join with the order's
-  items meet partners that are already co-partitioned, so they add no shuffle.
+  items meet partners that are already partitioned by order id.
 
 The result keeps one row per distinct (order event, customer country and id,
 item) with ``lines``, the number of identical fulfilled lines it stands for.
@@ -75,14 +77,16 @@ def narrow_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
 
 
 def weighted_events(raw: DataFrame, dedupe_messages: bool = False) -> DataFrame:
-    """Narrow events shuffled by order id, identical ones collapsed with a copy
-    count ``w``.  With ``dedupe_messages`` a message repeated with the same
-    key and byte-identical value counts once."""
-    ev = narrow_events(raw, keep_value=dedupe_messages).repartition("order_id")
+    """Narrow events with identical ones collapsed into one row with a copy
+    count ``w``.  The collapse is an aggregate that combines partially before
+    its shuffle, so even a message repeated very many times leaves each map
+    task as one row.  With ``dedupe_messages`` a message repeated with the
+    same key and byte-identical value counts once."""
+    ev = narrow_events(raw, keep_value=dedupe_messages)
+    keys = ["kind", "order_id", "t", "country", "customer_id", "items"]
     if dedupe_messages:
-        ev = ev.dropDuplicates(["order_id", "kind", "value"]).drop("value")
-    return (ev.groupBy("kind", "order_id", "t", "country", "customer_id", "items")
-            .agg(F.count(F.lit(1)).alias("w")))
+        ev = ev.groupBy(*keys, "value").agg(F.lit(1).alias("_one")).drop("value", "_one")
+    return ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("w"))
 
 
 def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLERANCE_SECONDS,

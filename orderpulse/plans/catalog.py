@@ -109,10 +109,8 @@ def load_catalog(records: DataFrame, existing: dict | None = None) -> dict[str,
     }
 
 
-def save_tables(tables: dict[str, DataFrame], path: str, mode: str = "append") -> None:
-    """Write each table under ``path/<name>``; loads only ever append."""
-    for name, df in tables.items():
-        df.write.mode(mode).parquet(f"{path.rstrip('/')}/{name}")
+TABLE_KEYS = {"names": ["dimension", "name"], "product_category": ["product_name"],
+              "offer_terms": OFFER_KEY, "product_quantity": OFFER_KEY, "rejects": ["request_id"]}
 
 
 def offer_catalog_from_records(records: DataFrame) -> DataFrame:

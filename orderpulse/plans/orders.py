@@ -331,3 +331,47 @@ def order_requests(spark: SparkSession, base: str) -> DataFrame:
                                                      x["total_price"].alias("totalPrice")))
     return built.join(created, "order_id").select("order_id", "customer_id", items.alias("items"),
                                                   "order_summary", "created_at")
+
+
+def order_rejects(records: DataFrame, profiles: DataFrame, catalog_records: DataFrame) -> DataFrame:
+    """Refused order records and dropped lines, each with a reason."""
+    o = order_outcomes(records, profiles).where(F.col("outcome") != "loaded")
+    r = with_reason(records).select("request_id", "reason")
+    refused = o.join(r, "request_id").select(
+        "request_id", F.lit(None).cast("int").alias("position"),
+        F.coalesce("reason", "outcome").alias("reason"))
+    loaded = loaded_orders(records, profiles)
+    items = loaded.select("request_id", "order_id", F.posexplode("items").alias("position", "it"))
+    offers = known_offer_ids(catalog_records).withColumn("_known", F.lit(True))
+    j = items.join(offers, items["it.id"] == offers["offer_id"], "left")
+    reason = (F.when(F.col("_known").isNull(), "unknown_offer")
+              .when(F.col("it.quantity").isNull(), "null_quantity")
+              .when(parse_money(F.col("it.totalPrice"), 10).isNull(), "bad_price"))
+    dropped = j.select("request_id", F.col("position").cast("int"), reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+    kept = order_products(loaded, catalog_records).select("order_id", "position")
+    repeated = (items.select("request_id", "order_id", "position")
+                .join(j.where(F.col("_known").isNotNull() & F.col("it.quantity").isNotNull()
+                              & parse_money(F.col("it.totalPrice"), 10).isNotNull())
+                      .select("request_id", "position"), ["request_id", "position"], "left_semi")
+                .join(kept, ["order_id", "position"], "left_anti")
+                .select("request_id", F.col("position").cast("int"), F.lit("repeated_offer").alias("reason")))
+    return refused.unionByName(dropped).unionByName(repeated)
+
+
+def load_orders(records: DataFrame, profiles: DataFrame, catalog_records: DataFrame,
+                status_records: DataFrame) -> dict[str, DataFrame]:
+    loaded = loaded_orders(records, profiles)
+    return {
+        "customer_order": customer_orders(loaded),
+        "order_products": order_products(loaded, catalog_records),
+        "order_summary": order_summaries(loaded),
+        "order_status": status_history(status_records, loaded),
+        "rejects": order_rejects(records, profiles, catalog_records),
+        "status_rejects": status_rejects(status_records, loaded),
+    }
+
+
+TABLE_KEYS = {"customer_order": ["order_id"], "order_products": ["order_id", "offer_id"],
+              "order_summary": ["order_id"], "order_status": ["order_id", "updated_at"],
+              "rejects": ["request_id", "position"], "status_rejects": ["request_id"]}

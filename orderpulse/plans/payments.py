@@ -113,3 +113,15 @@ def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
                    recorded_paid.alias("recorded_paid"))
     return out.where((paid & ~F.col("recorded_paid")) | (~paid & F.col("recorded_paid"))
                      | (F.col("recorded_payments") == 0))
+
+
+def load_payments(records: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "payment_dimensions": payment_dimensions(records),
+        "payment_transaction": payment_transactions(records, orders),
+        "rejects": payment_rejects(records, orders),
+    }
+
+
+TABLE_KEYS = {"payment_dimensions": ["dimension", "name"], "payment_transaction": ["request_id"],
+              "rejects": ["request_id"]}

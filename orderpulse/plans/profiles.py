@@ -99,15 +99,23 @@ def addresses(accepted: DataFrame) -> DataFrame:
 def load_profiles(records: DataFrame, existing: dict | None = None) -> dict[str, DataFrame]:
     """All profile tables for one batch of records."""
     existing = existing or {}
-    acc = accepted_records(records, existing.get("customer_bio")).persist()
+    outcomes = profile_outcomes(records, existing.get("customer_bio"))
+    acc = records.join(outcomes.where(F.col("outcome") == "accepted").select("request_id"),
+                       "request_id", "left_semi")
+    refused = outcomes.where(F.col("outcome") != "accepted").join(
+        with_reason(records).select("request_id", "reason"), "request_id")
     tables = {"customer_bio": customer_bio(acc), "address": addresses(acc),
-              "rejects": with_reason(records).where(F.col("reason").isNotNull())
-              .select("request_id", "reason")}
+              "rejects": refused.select("request_id", F.coalesce("reason", F.lit("conflict"))
+                                        .alias("reason"))}
     for level in LEVELS:
         tables[level] = geography_level(acc, level, existing.get(level))
     return tables
 
 
+TABLE_KEYS = {"customer_bio": ["mobile_number"], "address": ["mobile_number"],
+              "rejects": ["request_id"], **{lv: LEVELS[: i + 1] for i, lv in enumerate(LEVELS)}}
+
+
 def directory(accepted: DataFrame) -> DataFrame:
     """Customers joined back with their address and all five levels.
 

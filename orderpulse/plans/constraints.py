@@ -143,9 +143,8 @@ def _column_checks(df: DataFrame, name: str, spec: TableSpec) -> DataFrame | Non
     return row.select(rows.alias("r")).select(F.lit(name).alias("table"), "r.*")
 
 
-def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
-    """One row per declared check: the number of violating rows (or keys) and
-    one example key.  A clean load reports zero everywhere."""
+def check_parts(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> list[DataFrame]:
+    """The checks as separate small aggregates (see ``check_tables``)."""
     parts = []
     for name, spec in specs.items():
         if name not in tables:
@@ -164,10 +163,20 @@ def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPE
             cond = [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)]
             orphans = df.where(_all_present(cols)).join(p, cond, "left_anti")
             parts.append(_report(orphans, name, f"foreign_key:{parent}", cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts
+
+
+def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
+    """One row per declared check: the number of violating rows (or keys) and
+    one example key.  A clean load reports zero everywhere.
+
+    Each check is a distributed aggregate whose result is a single row; the
+    checks run as separate jobs and only those report rows (a few per table)
+    are gathered, which keeps each job's plan small."""
+    parts = check_parts(tables, specs)
+    spark = parts[0].sparkSession
+    rows = [r for p in parts for r in p.collect()]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def loaded_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -206,7 +215,8 @@ def check_constraints(spark: SparkSession, base: str) -> DataFrame:
                           F.min(F.concat_ws("|", "entity", F.col("id").cast("string"))).alias("example")) \
         .select(F.lit("surrogate_keys").alias("table"), F.lit("unique_id").alias("check"),
                 F.lit("entity,id").alias("columns"), "violations", "example")
-    return check_tables(tables).unionByName(collisions)
+    report = check_tables(tables)
+    return report.unionByName(report.sparkSession.createDataFrame(collisions.collect(), REPORT_SCHEMA))
 
 
 # Cascades ---------------------------------------------------------------------

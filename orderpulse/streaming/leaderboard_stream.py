@@ -98,10 +98,20 @@ def batch_writer(snapshot_root: str):
     return update
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
 def start(spark: SparkSession, source: str, checkpoint: str, snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
-          processing_time: str | None = None):
-    """Start the job over the event files under ``source``."""
+          processing_time: str | None = None, rocksdb_state: bool = False):
+    """Start the job over the event files under ``source``.
+
+    ``rocksdb_state`` keeps join state in RocksDB on local disk instead of
+    executor memory, for state larger than memory; it must be chosen before
+    the first run of a checkpoint."""
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(EVENT_ENVELOPE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -119,7 +129,9 @@ def start(spark: SparkSession, source: str, checkpoint: str, snapshot_root: str,
 
 def run_to_end(spark: SparkSession, source: str, workdir: str,
                files_per_trigger: int | None = None) -> DataFrame:
-    """Consume everything available, then return the ranked leaderboard."""
+    """Consume everything available, then return the ranked leaderboard.
+    The number of rows the watermarks dropped is written next to the
+    snapshots as ``late_rows.json``."""
     checkpoint = os.path.join(workdir, "checkpoint")
     root = os.path.join(workdir, "snapshots")
     q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger)

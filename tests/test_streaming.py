@@ -49,3 +49,29 @@ def test_restart_and_replay_do_not_double_count(spark, tmp_path):
     ids = snapshots.complete_batches(spark, root)
     before = snapshots.latest_before(spark, root, ids[-1])
     assert before is None or before.count() <= len(EXPECTED_HAND_CASE)
+
+
+def test_late_order_is_dropped_and_counted(spark, tmp_path):
+    import json
+
+    from tests.events import EventLog
+    early = hand_case_log()
+    later = EventLog()
+    # All five inputs move on to 18:00 ...
+    later.order("p1", "India", [("Lamp", "Brass", 1, "₹1.00")], order_t=360, pay_t=360,
+                ship_t=360, cust_t=360, inv_t=360)
+    # ... and a complete 12:00 order arrives two batches after that.
+    filler = EventLog()
+    filler.order("p2", "India", [("Lamp", "Brass", 1, "₹1.00")], order_t=361, pay_t=361,
+                 ship_t=361, cust_t=361, inv_t=361)
+    late = EventLog()
+    late.order("late", "Canada", [("Chair", "Teak", 7, "$7.00")])
+    src = tmp_path / "events"
+    for i, log in enumerate([early, later, filler, late]):
+        write_split(spark, log.rows, str(src / f"f{i}"), 1)
+    work = tmp_path / "work"
+    got = leaderboard_dict(run_to_end(spark, str(src) + "/*/*", str(work), files_per_trigger=1))
+    assert ("Canada", "Chair", "Teak") not in got
+    assert got[("India", "Lamp", "Brass")][0] == 5 + 2
+    stats = json.loads((work / "late_rows.json").read_text())
+    assert stats["rows_dropped_by_watermark"] > 0

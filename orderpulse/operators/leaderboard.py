@@ -61,3 +61,36 @@ def merge_totals(stored: DataFrame | None, batch: DataFrame,
 def top_n(ranked: DataFrame, n: int | None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked at most ``n``; ``None`` keeps all."""
     return ranked if n is None else ranked.where(F.col(rank_col) <= n)
+
+
+def rank_distributed(df: DataFrame, partition: Sequence[str], measure: str,
+                     ties: Sequence[str], name: str) -> DataFrame:
+    """The same row numbers as ``rank_within``, without putting a whole
+    partition into one task.
+
+    For rankings whose partitions grow with the data (for example every
+    customer of a country), the rows are range-partitioned on the full sort
+    order and cut to storage once, so the range boundaries are fixed.  Each
+    range is numbered locally, and the count of earlier ranges of the same
+    partition (a table with one row per range and partition key) is added as
+    an offset.
+    """
+    from orderpulse.session import checkpoint_dir
+
+    order = [F.col(measure).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties]]
+    keys = [F.col(c).asc_nulls_first() for c in partition]
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(*keys, *order)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_range", *partition).orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    counts = ranged.groupBy(*partition, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(partition)],
+                            F.col("_range").alias("_r"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [numbered[c].eqNullSafe(offsets[f"_k{i}"]) for i, c in enumerate(partition)]
+    cond.append(numbered["_range"] == offsets["_r"])
+    j = numbered.join(offsets, cond)
+    return j.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))

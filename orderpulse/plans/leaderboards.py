@@ -13,7 +13,8 @@ from orderpulse.functions.money import parse_money
 from orderpulse.operators import events as ev
 from orderpulse.operators.fulfilment import expand_lines, fulfilled_line_groups
 from orderpulse.operators.leaderboard import (
-    PRODUCT_KEY, amount_sum, quantity_sum, rank_both, rank_within, top_n, totals)
+    PRODUCT_KEY, amount_sum, quantity_sum, rank_both, rank_distributed, top_n, totals)
+from orderpulse.session import checkpoint_dir
 from orderpulse.sources.tables import read_table
 
 LEADERBOARD_COLUMNS = ["country", "product", "material", "total_quantity", "total_amount",
@@ -104,8 +105,9 @@ def daily_leaderboard_snapshots(spark: SparkSession, base: str) -> DataFrame:
     lines; a group's row is repeated for the days until its next sale (or the
     last day), so every snapshot lists every group seen so far."""
     g = fulfilled_line_groups(events(spark, base)).withColumn("day", _utc_date("order_time"))
+    checkpoint_dir(spark)
     daily = (g.groupBy(*PRODUCT_KEY, "day")
-             .agg(quantity_sum().alias("q"), amount_sum().alias("a"))).persist()
+             .agg(quantity_sum().alias("q"), amount_sum().alias("a"))).checkpoint(eager=True)
     last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:
         last_day = "1970-01-01"
@@ -135,7 +137,9 @@ def customer_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = g.groupBy("customer_id", "country").agg(
         F.countDistinct("order_id").alias("orders"),
         quantity_sum().alias("total_quantity"), amount_sum().alias("total_amount"))
-    return rank_within(t, ["country"], "total_amount", ["customer_id"], "rank")
+    # Customers per country grow with the data, so the ranking is spread over
+    # range partitions instead of one window partition per country.
+    return rank_distributed(t, ["country"], "total_amount", ["customer_id"], "rank")
 
 
 def daily_country_sales(spark: SparkSession, base: str) -> DataFrame:

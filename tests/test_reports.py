@@ -104,3 +104,14 @@ def test_deduplicated_totals_never_exceed_plain(spark, sf001):
     assert all(r.total_quantity <= plain[(r.country, r.product, r.material)] for r in dedup)
     fulfilled = L.fulfilled_lines(spark, sf001)
     assert fulfilled.agg(F.sum("quantity")).first()[0] == sum(plain.values())
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from orderpulse.operators.leaderboard import rank_distributed, rank_within
+    rows = [(c, i, float((i * 7919) % 13)) for c in ["A", "B", None] for i in range(60)]
+    rows += [("A", None, 3.0), ("B", None, 20.0)]
+    df = spark.createDataFrame(rows, "country string, customer_id long, total_amount double") \
+        .repartition(5)
+    a = rank_within(df, ["country"], "total_amount", ["customer_id"], "rank")
+    b = rank_distributed(df, ["country"], "total_amount", ["customer_id"], "rank")
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)

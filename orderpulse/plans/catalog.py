@@ -174,3 +174,31 @@ def offers_by_first_record(records: DataFrame, order: list[str]) -> DataFrame:
         F.col("product_name").alias("product"), F.col("material_name").alias("material"),
         F.col("category_name").alias("category"), F.col("seller_name").alias("sold_by"),
         "price", F.col("tax_rate").alias("tax"), F.col("discount_rate").alias("discount"))
+
+
+def catalog_changes_ignored(records: DataFrame) -> DataFrame:
+    """Later valid submissions of a stored offer whose price, rates or
+    category differ from what the first submission stored: the changes that
+    first-write-wins loading leaves out, for review."""
+    valid = valid_records(records)
+    first = first_per_key(valid.select(*OFFER_KEY, "request_id", "price", "tax_rate",
+                                       "discount_rate", "created_at"), OFFER_KEY, ARRIVAL)
+    stored = first.select(*[F.col(c).alias(f"stored_{c}") for c in first.columns])
+    cats = product_categories(valid).select(F.col("product_name").alias("_p"),
+                                            F.col("category_name").alias("stored_category"))
+    cond = [valid[c] == stored[f"stored_{c}"] for c in OFFER_KEY]
+    j = valid.join(stored, cond).where(F.col("request_id") != F.col("stored_request_id"))
+    j = j.join(cats, j["product_name"] == cats["_p"])
+    changed = F.array_compact(F.array(
+        F.when(F.col("price") != F.col("stored_price"), F.lit("price")),
+        F.when(F.col("tax_rate") != F.col("stored_tax_rate"), F.lit("tax_rate")),
+        F.when(F.col("discount_rate") != F.col("stored_discount_rate"), F.lit("discount_rate")),
+        F.when(F.col("category_name") != F.col("stored_category"), F.lit("category"))))
+    return j.select("request_id", *OFFER_KEY, "created_at", F.col("stored_request_id"),
+                    "price", "stored_price", "tax_rate", "stored_tax_rate", "discount_rate",
+                    "stored_discount_rate", "category_name", "stored_category",
+                    changed.alias("changed")).where(F.size("changed") > 0)
+
+
+def ignored_catalog_changes(spark: SparkSession, base: str) -> DataFrame:
+    return catalog_changes_ignored(catalog_records(spark, base))

@@ -375,3 +375,21 @@ def load_orders(records: DataFrame, profiles: DataFrame, catalog_records: DataFr
 TABLE_KEYS = {"customer_order": ["order_id"], "order_products": ["order_id", "offer_id"],
               "order_summary": ["order_id"], "order_status": ["order_id", "updated_at"],
               "rejects": ["request_id", "position"], "status_rejects": ["request_id"]}
+
+
+def status_timeline(history: DataFrame) -> DataFrame:
+    """Each status an order went through, when it entered and left it, and
+    the hours spent in it (null while it is the current status)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("order_id").orderBy("updated_at")
+    left = F.lead("updated_at").over(w)
+    return history.select(
+        "order_id", "order_status", F.col("updated_at").alias("entered_at"), left.alias("left_at"),
+        F.row_number().over(w).alias("step")).select(
+        "order_id", "step", "order_status", "entered_at", "left_at",
+        ((F.unix_micros("left_at") - F.unix_micros("entered_at")) / 3_600_000_000)
+        .cast("double").alias("hours_in_status"))
+
+
+def order_status_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return status_timeline(ingest_order_status(spark, base))

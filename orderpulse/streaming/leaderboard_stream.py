@@ -131,7 +131,7 @@ def run_to_end(spark: SparkSession, source: str, workdir: str,
                files_per_trigger: int | None = None) -> DataFrame:
     """Consume everything available, then return the ranked leaderboard.
     The number of rows the watermarks dropped is written next to the
-    snapshots as ``late_rows.json``."""
+    snapshots, in the ``late_rows`` table."""
     checkpoint = os.path.join(workdir, "checkpoint")
     root = os.path.join(workdir, "snapshots")
     q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger)
@@ -139,11 +139,8 @@ def run_to_end(spark: SparkSession, source: str, workdir: str,
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
     dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
                   for p in progress for op in p.get("stateOperators", []))
-    stats_path = os.path.join(workdir, "late_rows.json")
-    if "://" not in workdir:
-        os.makedirs(workdir, exist_ok=True)
-        with open(stats_path, "w") as fh:
-            json.dump({"rows_dropped_by_watermark": dropped}, fh)
+    (spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark long").coalesce(1)
+     .write.mode("overwrite").json(os.path.join(workdir, "late_rows")))
     stored = snapshots.latest_before(spark, root, None)
     if stored is None:
         schema = ("country string, product string, material string, total_quantity bigint, "

@@ -145,3 +145,23 @@ def test_components_match_union_find(spark, sf001):
     df = spark.createDataFrame(pairs, "n long, v string")
     got = {r.n: r.component for r in connected_components(df, "n", "v").collect()}
     assert got == expect
+
+
+def test_ignored_catalog_changes(spark):
+    recs = spark.createDataFrame([
+        catalog_row(1, "Lamp", "Brass", "Shop", "Lighting", "10.00", t(1)),
+        catalog_row(2, "Lamp", "Brass", "Shop", "Lighting", "12.00", t(2)),
+        catalog_row(3, "Lamp", "Brass", "Shop", "Lighting", "10.00", t(3)),
+        catalog_row(4, "Lamp", "Brass", "Shop", "Decor", "10.00", t(4)),
+    ], CATALOG_RECORD)
+    got = {r.request_id: list(r.changed) for r in cat.catalog_changes_ignored(recs).collect()}
+    assert got == {2: ["price"], 4: ["category"]}
+
+
+def test_status_timeline(spark):
+    from orderpulse.plans.orders import status_timeline
+    h = spark.createDataFrame([("o", t(0), "Placed"), ("o", t(90), "Confirmed"), ("p", t(5), "Placed")],
+                              "order_id string, updated_at timestamp, order_status string")
+    rows = {(r.order_id, r.step): (r.order_status, r.hours_in_status)
+            for r in status_timeline(h).collect()}
+    assert rows == {("o", 1): ("Placed", 1.5), ("o", 2): ("Confirmed", None), ("p", 1): ("Placed", None)}

@@ -52,8 +52,6 @@ def test_restart_and_replay_do_not_double_count(spark, tmp_path):
 
 
 def test_late_order_is_dropped_and_counted(spark, tmp_path):
-    import json
-
     from tests.events import EventLog
     early = hand_case_log()
     later = EventLog()
@@ -73,5 +71,5 @@ def test_late_order_is_dropped_and_counted(spark, tmp_path):
     got = leaderboard_dict(run_to_end(spark, str(src) + "/*/*", str(work), files_per_trigger=1))
     assert ("Canada", "Chair", "Teak") not in got
     assert got[("India", "Lamp", "Brass")][0] == 5 + 2
-    stats = json.loads((work / "late_rows.json").read_text())
+    stats = spark.read.json(str(work / "late_rows")).first()
     assert stats["rows_dropped_by_watermark"] > 0

@@ -127,20 +127,33 @@ def start(spark: SparkSession, source: str, checkpoint: str, snapshot_root: str,
     return writer.start()
 
 
+def stream_stats(progress: list[dict]) -> dict:
+    """Totals over the progress reports of a run."""
+    dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
+                  for p in progress for op in p.get("stateOperators", []))
+    state = max([sum(int(op.get("numRowsTotal", 0)) for op in p.get("stateOperators", []))
+                 for p in progress] or [0])
+    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
+    secs = sum(p.get("durationMs", {}).get("triggerExecution", 0) for p in progress) / 1000.0
+    return {"rows_dropped_by_watermark": float(dropped), "input_rows": float(rows),
+            "rows_per_second": rows / secs if secs else 0.0, "peak_state_rows": float(state),
+            "batches": float(len(progress))}
+
+
 def run_to_end(spark: SparkSession, source: str, workdir: str,
                files_per_trigger: int | None = None) -> DataFrame:
     """Consume everything available, then return the ranked leaderboard.
-    The number of rows the watermarks dropped is written next to the
-    snapshots, in the ``late_rows`` table."""
+    Run statistics (rows dropped by the watermarks, input rows, rows per
+    second, peak join-state rows, batches) are written next to the
+    snapshots, in the ``stream_stats`` table."""
     checkpoint = os.path.join(workdir, "checkpoint")
     root = os.path.join(workdir, "snapshots")
     q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger)
     q.awaitTermination()
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
-    dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
-                  for p in progress for op in p.get("stateOperators", []))
-    (spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark long").coalesce(1)
-     .write.mode("overwrite").json(os.path.join(workdir, "late_rows")))
+    stats = stream_stats(progress)
+    (spark.createDataFrame([tuple(stats.values())], ", ".join(f"{k} double" for k in stats))
+     .coalesce(1).write.mode("overwrite").json(os.path.join(workdir, "stream_stats")))
     stored = snapshots.latest_before(spark, root, None)
     if stored is None:
         schema = ("country string, product string, material string, total_quantity bigint, "

@@ -71,5 +71,5 @@ def test_late_order_is_dropped_and_counted(spark, tmp_path):
     got = leaderboard_dict(run_to_end(spark, str(src) + "/*/*", str(work), files_per_trigger=1))
     assert ("Canada", "Chair", "Teak") not in got
     assert got[("India", "Lamp", "Brass")][0] == 5 + 2
-    stats = spark.read.json(str(work / "late_rows")).first()
+    stats = spark.read.json(str(work / "stream_stats")).first()
     assert stats["rows_dropped_by_watermark"] > 0

@@ -8,7 +8,7 @@ table.  The rules applied to them are fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.plans import catalog as cat
@@ -290,7 +290,6 @@ def fulfilment_funnel(spark: SparkSession, base: str) -> DataFrame:
             "final_payment_status"]
     g = f.withColumnRenamed("payment_status", "final_payment_status").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"))
-    from pyspark.sql import Window
     total = F.sum("orders").over(Window.partitionBy())
     fulfilled = ((F.col("order_status") == CONFIRMED) & (F.col("shipping_status") == DELIVERED)
                  & (F.col("final_payment_status") == "paid"))

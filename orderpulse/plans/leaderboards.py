@@ -6,7 +6,7 @@ of a fulfilled line (``orderpulse.operators.fulfilment``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.money import parse_money
@@ -111,7 +111,6 @@ def daily_leaderboard_snapshots(spark: SparkSession, base: str) -> DataFrame:
     last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:
         last_day = "1970-01-01"
-    from pyspark.sql import Window
     by_group = Window.partitionBy(*PRODUCT_KEY).orderBy("day")
     running = by_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = daily.select(

@@ -7,7 +7,7 @@ load only for customers accepted by the profile load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.money import format_money, parse_money
@@ -380,7 +380,6 @@ TABLE_KEYS = {"customer_order": ["order_id"], "order_products": ["order_id", "of
 def status_timeline(history: DataFrame) -> DataFrame:
     """Each status an order went through, when it entered and left it, and
     the hours spent in it (null while it is the current status)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("order_id").orderBy("updated_at")
     left = F.lead("updated_at").over(w)
     return history.select(

@@ -102,20 +102,24 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def start(spark: SparkSession, source: str, checkpoint: str, snapshot_root: str,
+def start(spark: SparkSession, source: str | DataFrame, checkpoint: str, snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
           processing_time: str | None = None, rocksdb_state: bool = False):
-    """Start the job over the event files under ``source``.
+    """Start the job over the event files under ``source``, or over a
+    streaming envelope DataFrame such as ``broker.read_event_stream(...)``.
 
     ``rocksdb_state`` keeps join state in RocksDB on local disk instead of
     executor memory, for state larger than memory; it must be chosen before
     the first run of a checkpoint."""
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    reader = spark.readStream.schema(EVENT_ENVELOPE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.parquet(source)
+    if isinstance(source, DataFrame):
+        raw = source
+    else:
+        reader = spark.readStream.schema(EVENT_ENVELOPE)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        raw = reader.parquet(source)
     raw = raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
                      "partition", "offset", "timestamp")
     writer = (fulfilled_stream(raw).writeStream.foreachBatch(batch_writer(snapshot_root))

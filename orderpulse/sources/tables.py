@@ -17,3 +17,19 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored under folder ``base``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
+                    column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int | None = None) -> DataFrame:
+    """An operational table over JDBC, split into ``partitions`` range reads
+    on a numeric ``column`` when given, so the read is spread over tasks."""
+    if column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties)
+
+
+def append_jdbc_table(df: DataFrame, url: str, table: str, properties: dict) -> None:
+    """Append rows to an operational table over JDBC (in batches per task)."""
+    df.write.mode("append").jdbc(url, table, properties=properties)

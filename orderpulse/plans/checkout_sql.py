@@ -29,3 +29,43 @@ SELECT s.order_id, s.order_status, s.order_status = 'Confirmed' AS ships,
        CASE WHEN s.order_status = 'Confirmed' THEN c.shipping_status END AS shipping_status
 FROM ({DERIVE_ORDER_STATUS_SQL}) s JOIN checkout_choices c USING (order_id)
 """
+
+DECISIONS = f"""
+  SELECT s.order_id, s.payment_type, s.first_payment_status, s.order_status,
+         c.payment_method AS chosen_method, c.delivery_gateway_status, c.decided_at,
+         CASE WHEN s.order_status = 'Confirmed' THEN c.shipping_status END AS shipping_status,
+         (s.payment_type = 'pay on delivery' AND s.order_status = 'Confirmed'
+          AND c.shipping_status = 'Delivered') AS has_second,
+         CASE WHEN s.payment_type = 'prepaid' THEN c.payment_method END AS first_method,
+         s.payment_type IS DISTINCT FROM 'pay on delivery' AS first_has_txn
+  FROM ({DERIVE_ORDER_STATUS_SQL}) s JOIN checkout_choices c USING (order_id)
+"""
+
+COLLECT_ON_DELIVERY_SQL = f"""
+SELECT order_id,
+       CAST(CASE WHEN has_second THEN 2 ELSE 1 END AS INTEGER) AS attempt,
+       CASE WHEN has_second THEN chosen_method ELSE first_method END AS payment_method,
+       CASE WHEN has_second THEN
+              CASE WHEN chosen_method = 'cash' THEN 'paid' WHEN chosen_method IS NULL THEN 'pending'
+                   ELSE delivery_gateway_status END
+            ELSE first_payment_status END AS payment_status,
+       CASE WHEN has_second THEN NOT (chosen_method IS NULL OR chosen_method = 'cash')
+            ELSE first_has_txn END AS has_transaction_id,
+       order_status
+FROM ({DECISIONS})
+"""
+
+FULFILMENT_FUNNEL_SQL = f"""
+WITH f AS (
+  SELECT d.payment_type, d.first_payment_status, d.order_status, d.shipping_status,
+         c.payment_status AS final_payment_status
+  FROM ({DECISIONS}) d JOIN ({COLLECT_ON_DELIVERY_SQL}) c USING (order_id)),
+g AS (SELECT payment_type, first_payment_status, order_status, shipping_status,
+             final_payment_status, count(*) AS orders
+      FROM f GROUP BY ALL)
+SELECT payment_type, first_payment_status, order_status, shipping_status, final_payment_status,
+       coalesce(order_status = 'Confirmed' AND shipping_status = 'Delivered'
+                AND final_payment_status = 'paid', false) AS fulfilled,
+       orders, CAST(orders AS DOUBLE) / sum(orders) OVER () AS share
+FROM g
+"""

@@ -63,3 +63,18 @@ SELECT topic, "partition", "offset", key, order_id, event_time, broker_time,
 FROM e
 WHERE event_time IS NOT NULL AND epoch_us(broker_time) - epoch_us(event_time) > 1800 * 1000000
 """
+
+EVENT_QUARANTINE_SQL = """
+WITH q AS (
+  SELECT topic, "partition", "offset", key,
+         CASE WHEN key IS NULL OR key NOT IN ('customer', 'inventory', 'order', 'payment', 'shipment')
+                THEN 'unknown_key'
+              WHEN NOT coalesce(json_valid(value) AND starts_with(trim(value), '{')
+                                AND ends_with(trim(value), '}'), false)
+                THEN 'malformed_json'
+              WHEN value->>'orderId' IS NULL OR value->>'orderId' = '' THEN 'missing_order_id'
+              WHEN try_cast(value->>'eventTime' AS TIMESTAMPTZ) IS NULL THEN 'missing_event_time'
+         END AS reason
+  FROM order_events)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""

@@ -130,3 +130,79 @@ SELECT h.tracker_id, t.order_id, arg_max(h.status, h.updated_at) AS status,
 FROM ({SHIPMENT_STATUS_SQL}) h LEFT JOIN ({SHIPMENT_TRACKER_SQL}) t USING (tracker_id)
 GROUP BY h.tracker_id, t.order_id
 """
+
+from orderpulse.plans.checkout_sql import DERIVE_ORDER_STATUS_SQL
+from orderpulse.plans.orders_sql import ORDER_SUMMARY_BY_LINE_SQL
+from orderpulse.plans.profiles_sql import CUSTOMER_DIRECTORY_SQL
+
+SHIPMENT_REQUESTS_SQL = f"""
+SELECT s.order_id, d.customer_name AS delivery_name, d.mobile_number AS delivery_mobile,
+       d.full_address AS delivery_address, c.decided_at AS created_at
+FROM ({DERIVE_ORDER_STATUS_SQL}) s
+JOIN checkout_choices c USING (order_id)
+JOIN ({BASKETS}) b ON b.order_id = s.order_id
+JOIN ({CUSTOMER_DIRECTORY_SQL}) d ON d.customer_id = b.customer_id
+WHERE s.order_status = 'Confirmed'
+"""
+
+ORDER_SUMMARY_AUDIT_SQL = f"""
+SELECT s.order_id, CAST(s.grand_total AS DECIMAL(18,2)) AS stored_grand_total,
+       l.grand_total AS computed_grand_total,
+       CAST(s.grand_total - l.grand_total AS DECIMAL(18,2)) AS difference,
+       CAST(coalesce(l.unpriced_items, len(o.items)) AS INTEGER) AS unpriced_items
+FROM ({ORDER_SUMMARY_SQL}) s
+LEFT JOIN ({ORDER_SUMMARY_BY_LINE_SQL}) l USING (order_id)
+LEFT JOIN ({LOADED_ORDERS}) o USING (order_id)
+WHERE l.grand_total IS NULL OR s.grand_total <> l.grand_total
+   OR coalesce(l.unpriced_items, len(o.items)) > 0
+"""
+
+ORPHAN_REJECTS_SQL = f"""
+WITH accepted AS (SELECT customer_id FROM ({ACCEPTED_PROFILES})),
+loaded AS ({LOADED_ORDERS}),
+items AS (
+  SELECT o.request_id, CAST(u.pos - 1 AS INTEGER) AS position, o.items[u.pos].id AS offer_id
+  FROM loaded o, LATERAL (SELECT unnest(range(1, len(o.items) + 1)) AS pos) u)
+SELECT 'order' AS source, request_id, CAST(NULL AS INTEGER) AS position, 'customer' AS parent,
+       CAST(customer_id AS VARCHAR) AS missing_key
+FROM ({BASKETS}) WHERE customer_id NOT IN (SELECT customer_id FROM accepted)
+UNION ALL
+SELECT 'order_item', request_id, position, 'offer', CAST(offer_id AS VARCHAR)
+FROM items WHERE offer_id IS NULL OR offer_id NOT IN (SELECT offer_id FROM ({VALID_CATALOG_RECORDS}))
+UNION ALL
+SELECT 'payment', request_id, NULL, 'order', orderId FROM ({VALID_PAYMENTS})
+WHERE orderId NOT IN (SELECT order_id FROM loaded)
+UNION ALL
+SELECT 'shipment', request_id, NULL, 'order', orderId FROM ({VALID_SHIPMENTS})
+WHERE orderId NOT IN (SELECT order_id FROM loaded)
+UNION ALL
+SELECT 'status', request_id, NULL, 'order', order_id FROM status_records
+WHERE order_status IS NOT NULL AND length(order_status) <= 100
+  AND (order_id IS NULL OR order_id NOT IN (SELECT order_id FROM loaded))
+"""
+
+ORDER_STATUS_TIMELINE_SQL = f"""
+SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS step, order_status,
+       updated_at AS entered_at, lead(updated_at) OVER w AS left_at,
+       (epoch_us(lead(updated_at) OVER w) - epoch_us(updated_at)) / 3600000000.0 AS hours_in_status
+FROM ({ORDER_STATUS_HISTORY_SQL})
+WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH ev AS (
+  SELECT value->>'orderId' AS order_id, value->>'paymentStatus' AS status, "offset", "partition"
+  FROM order_events
+  WHERE key = 'payment' AND json_valid(value) AND starts_with(trim(value), '{{')
+    AND value->>'orderId' IS NOT NULL),
+last AS (SELECT order_id, arg_max(status, ("offset", "partition")) AS event_status
+         FROM ev GROUP BY order_id),
+rec AS (SELECT order_id, count(*) AS n, bool_or(payment_status = 'paid') AS paid
+        FROM ({PAYMENT_TRANSACTION_SQL}) GROUP BY order_id)
+SELECT l.order_id, l.event_status, coalesce(r.n, 0) AS recorded_payments,
+       coalesce(r.paid, false) AS recorded_paid
+FROM last l LEFT JOIN rec r USING (order_id)
+WHERE (coalesce(l.event_status = 'paid', false) AND NOT coalesce(r.paid, false))
+   OR (NOT coalesce(l.event_status = 'paid', false) AND coalesce(r.paid, false))
+   OR coalesce(r.n, 0) = 0
+"""

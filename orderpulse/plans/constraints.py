@@ -258,10 +258,48 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, deleted: DataFrame,
     return removed, block
 
 
+def cascade_rekey(tables: dict[str, DataFrame], root: str, changes: DataFrame, key: list[str],
+                  specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """Change key values of ``root`` and carry them into child tables.
+
+    ``changes`` holds the old key columns and the new ones prefixed ``new_``.
+    A key referenced by a child without a cascade is blocked: its change is
+    left out everywhere and the referencing rows are reported.  Returns the
+    re-keyed rows per table (new values in place) and the blockers."""
+    blockers = []
+    allowed = changes
+    for child, cols, pcols, cascades in children_of(root, specs):
+        if child in tables and not cascades and set(pcols) <= set(key):
+            keyed = changes.select(*[F.col(pc).alias(c) for c, pc in zip(cols, pcols)])
+            hit = tables[child].join(keyed, cols, "left_semi")
+            blockers.append(hit.select(F.lit(child).alias("table"), F.lit(root).alias("blocked_table"),
+                                       _key_text(cols).alias("key")))
+            allowed = allowed.join(hit.select(*[F.col(c).alias(pc) for c, pc in zip(cols, pcols)]),
+                                   pcols, "left_anti")
+    rekeyed: dict[str, DataFrame] = {}
+
+    def apply(table, cols, pcols):
+        mapping = allowed.select(*[F.col(pc).alias(c) for c, pc in zip(cols, pcols)],
+                                 *[F.col(f"new_{pc}").alias(f"new_{c}") for c, pc in zip(cols, pcols)])
+        hit = tables[table].join(mapping, cols)
+        return hit.select(*[F.col(f"new_{c}").alias(c) if c in cols else F.col(c)
+                            for c in tables[table].columns])
+
+    rekeyed[root] = apply(root, key, key)
+    for child, cols, pcols, cascades in children_of(root, specs):
+        if child in tables and cascades and set(pcols) <= set(key):
+            rekeyed[child] = apply(child, cols, pcols)
+    block = None
+    for b in blockers:
+        block = b if block is None else block.unionByName(b)
+    return rekeyed, block
+
+
 def cascade_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Impact of deleting every conflicting contact's customers, every offer
-    and every shipment: per (root, affected table) the rows that would be
-    removed by cascade or that block the deletion."""
+    """Impact of deleting every customer, every offer and every shipment, and
+    of re-keying customers to their normalized mobile numbers: per (root,
+    affected table, effect) the rows removed or re-keyed by cascade, or that
+    block the change."""
     tables = loaded_tables(spark, base)
     plans = {
         "customer_bio": tables["customer_bio"].select("mobile_number"),
@@ -277,6 +315,24 @@ def cascade_changes(spark: SparkSession, base: str) -> DataFrame:
         if blocks is not None:
             out.append(blocks.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(root).alias("root"), "table", F.lit("blocks").alias("effect"), "rows"))
+    # Key change: customers whose stored mobile number differs from its
+    # normalized international form get the normalized number as key.
+    from orderpulse.functions.phone import normalize_phone
+    bio = tables["customer_bio"]
+    country = tables["address"].select("mobile_number", "country")
+    changes = (bio.join(country, "mobile_number")
+               .select("mobile_number",
+                       normalize_phone(F.col("mobile_number"), F.col("country")).alias("new_mobile_number"))
+               .where(F.col("new_mobile_number").isNotNull()
+                      & (F.col("new_mobile_number") != F.col("mobile_number"))))
+    rekeyed, blocks = cascade_rekey(tables, "customer_bio", changes, ["mobile_number"])
+    for t, df in rekeyed.items():
+        out.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("customer_bio").alias("root"), F.lit(t).alias("table"),
+            F.lit("rekeyed").alias("effect"), "rows"))
+    if blocks is not None:
+        out.append(blocks.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("customer_bio").alias("root"), "table", F.lit("blocks_rekey").alias("effect"), "rows"))
     res = out[0]
     for p in out[1:]:
         res = res.unionByName(p)

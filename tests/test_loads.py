@@ -165,3 +165,21 @@ def test_status_timeline(spark):
     rows = {(r.order_id, r.step): (r.order_status, r.hours_in_status)
             for r in status_timeline(h).collect()}
     assert rows == {("o", 1): ("Placed", 1.5), ("o", 2): ("Confirmed", None), ("p", 1): ("Placed", None)}
+
+
+def test_cascade_rekey_and_delete(spark):
+    from orderpulse.plans.constraints import cascade_delete, cascade_rekey
+    bio = spark.createDataFrame([(1, "m1"), (2, "m2")], "customer_id long, mobile_number string")
+    addr = spark.createDataFrame([(1, "m1", "India"), (2, "m2", "India")],
+                                 "customer_id long, mobile_number string, country string")
+    orders = spark.createDataFrame([("o1", 2)], "order_id string, customer_id long")
+    tables = {"customer_bio": bio, "address": addr, "customer_order": orders}
+    changes = spark.createDataFrame([("m1", "+91m1"), ("m2", "+91m2")],
+                                    "mobile_number string, new_mobile_number string")
+    rekeyed, blocks = cascade_rekey(tables, "customer_bio", changes, ["mobile_number"])
+    assert sorted(r.mobile_number for r in rekeyed["address"].collect()) == ["+91m1", "+91m2"]
+    assert blocks is None
+    removed, blocks = cascade_delete(tables, "customer_bio",
+                                     spark.createDataFrame([("m2",)], "mobile_number string"))
+    assert [r.mobile_number for r in removed["address"].collect()] == ["m2"]
+    assert [r.table for r in blocks.collect()] == ["customer_order"]

@@ -81,30 +81,57 @@ def ranked_snapshot(stored: DataFrame) -> DataFrame:
                       "revenue_rank", "timestamp")
 
 
-def batch_writer(snapshot_root: str):
-    """The ``foreachBatch`` function: merge a batch into stored totals."""
+DAY_KEY = ("day", *PRODUCT_KEY)
+
+
+def batch_writer(snapshot_root: str, daily_root: str | None = None):
+    """The ``foreachBatch`` function: merge a batch into stored totals.
+
+    With ``daily_root`` the job also keeps totals per UTC order day, from
+    which windowed leaderboards of any size and slide are derived on read
+    (``windowed_from_daily``)."""
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
+            stamp = F.current_timestamp()
             stored = snapshots.latest_before(spark, snapshot_root, batch_id)
             merged = merge_totals(stored, totals(batch))
-            snapshots.write_snapshot(merged.withColumn("timestamp", F.current_timestamp()),
-                                     snapshot_root, batch_id)
+            snapshots.write_snapshot(merged.withColumn("timestamp", stamp), snapshot_root, batch_id)
+            if daily_root is not None:
+                days = batch.withColumn("day", F.date_from_unix_date(
+                    F.floor(F.unix_micros("order_time") / 86_400_000_000).cast("int")))
+                stored_days = snapshots.latest_before(spark, daily_root, batch_id)
+                merged_days = merge_totals(stored_days, totals(days, DAY_KEY), DAY_KEY)
+                snapshots.write_snapshot(merged_days, daily_root, batch_id)
         finally:
             batch.unpersist()
     return update
 
 
+def windowed_from_daily(daily: DataFrame, days: int = 7, slide_days: int = 1) -> DataFrame:
+    """Windowed leaderboards (windows of ``days`` days starting every
+    ``slide_days`` days at UTC midnight) from stored per-day totals."""
+    start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86_400)
+    w = (daily.withColumn("day_start", start)
+         .groupBy(F.window("day_start", f"{days} days", f"{slide_days} days").alias("w"), *PRODUCT_KEY)
+         .agg(F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+              F.sum("total_amount").cast("decimal(28,2)").alias("total_amount")))
+    w = w.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                 *PRODUCT_KEY, "total_quantity", "total_amount")
+    return rank_both(w, ["window_start", "country"], ["product", "material"])
+
+
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
 def start(spark: SparkSession, source: str | DataFrame, checkpoint: str, snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
-          processing_time: str | None = None, rocksdb_state: bool = False):
+          processing_time: str | None = None, rocksdb_state: bool = False,
+          daily_root: str | None = None):
     """Start the job over the event files under ``source``, or over a
     streaming envelope DataFrame such as ``broker.read_event_stream(...)``.
 
@@ -122,7 +149,7 @@ def start(spark: SparkSession, source: str | DataFrame, checkpoint: str, snapsho
         raw = reader.parquet(source)
     raw = raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
                      "partition", "offset", "timestamp")
-    writer = (fulfilled_stream(raw).writeStream.foreachBatch(batch_writer(snapshot_root))
+    writer = (fulfilled_stream(raw).writeStream.foreachBatch(batch_writer(snapshot_root, daily_root))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -145,14 +172,16 @@ def stream_stats(progress: list[dict]) -> dict:
 
 
 def run_to_end(spark: SparkSession, source: str, workdir: str,
-               files_per_trigger: int | None = None) -> DataFrame:
+               files_per_trigger: int | None = None, keep_days: bool = False) -> DataFrame:
     """Consume everything available, then return the ranked leaderboard.
     Run statistics (rows dropped by the watermarks, input rows, rows per
     second, peak join-state rows, batches) are written next to the
     snapshots, in the ``stream_stats`` table."""
     checkpoint = os.path.join(workdir, "checkpoint")
     root = os.path.join(workdir, "snapshots")
-    q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger)
+    daily_root = os.path.join(workdir, "daily") if keep_days else None
+    q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger,
+              daily_root=daily_root)
     q.awaitTermination()
     progress = [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
     stats = stream_stats(progress)

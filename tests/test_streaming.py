@@ -73,3 +73,22 @@ def test_late_order_is_dropped_and_counted(spark, tmp_path):
     assert got[("India", "Lamp", "Brass")][0] == 5 + 2
     stats = spark.read.json(str(work / "stream_stats")).first()
     assert stats["rows_dropped_by_watermark"] > 0
+
+
+def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
+    from orderpulse.plans.leaderboards import windowed_leaderboard
+    from orderpulse.sources import snapshots as snaps
+    from orderpulse.streaming.leaderboard_stream import windowed_from_daily
+    log = hand_case_log()
+    log.order("o9", "India", [("Lamp", "Brass", 4, "₹400.00")], order_t=2 * 24 * 60,
+              pay_t=2 * 24 * 60, ship_t=2 * 24 * 60, cust_t=2 * 24 * 60, inv_t=2 * 24 * 60)
+    src = tmp_path / "events"
+    write_split(spark, log.rows, str(src), 3)
+    work = tmp_path / "work"
+    run_to_end(spark, str(src) + "/*", str(work), files_per_trigger=1, keep_days=True)
+    daily = snaps.latest_before(spark, str(work / "daily"), None)
+    streamed = sorted(windowed_from_daily(daily).collect(), key=repr)
+    base = tmp_path / "tables"
+    log.frame(spark).write.parquet(str(base / "order_events.parquet"))
+    batch = sorted(windowed_leaderboard(spark, str(base)).collect(), key=repr)
+    assert streamed == batch

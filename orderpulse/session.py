@@ -3,6 +3,7 @@ shared checkpoint folder that long lineages are cut into."""
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 
@@ -53,14 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for a job's written tables."""
     base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
+    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_counter = _count()
+_COUNTER = itertools.count(1)

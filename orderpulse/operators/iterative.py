@@ -37,13 +37,19 @@ def accept_first_on_both(rows: DataFrame, id_col: str, key_a: str, key_b: str,
         first_b = remaining.groupBy(key_b).agg(F.min_by(id_col, ordering).alias(id_col))
         winners = first_a.select(id_col).join(first_b.select(id_col), id_col)
         won = remaining.join(winners, id_col, "left_semi")
-        rest = _cut(remaining.join(won.select(key_a), key_a, "left_anti")
-                    .join(won.select(key_b), key_b, "left_anti"))
-        if rest.isEmpty():
-            parts.append(won.select(id_col))
+        # Winners are first on both keys, so each key value appears in at most
+        # one winner and these lookups cannot multiply rows.
+        labeled = (remaining
+                   .join(winners.withColumn("_won", F.lit(True)), id_col, "left")
+                   .join(won.select(key_a).withColumn("_hit_a", F.lit(True)), key_a, "left")
+                   .join(won.select(key_b).withColumn("_hit_b", F.lit(True)), key_b, "left"))
+        state = (F.when(F.col("_won"), F.lit("accepted"))
+                 .when(F.col("_hit_a") | F.col("_hit_b"), F.lit("refused")).otherwise(F.lit("open")))
+        labeled = _cut(labeled.select(id_col, key_a, key_b, *order, state.alias("_state")))
+        parts.append(labeled.where(F.col("_state") == "accepted").select(id_col))
+        remaining = labeled.where(F.col("_state") == "open").drop("_state")
+        if remaining.isEmpty():
             break
-        parts.append(_cut(won.select(id_col)))
-        remaining = rest
     accepted = parts[0]
     for p in parts[1:]:
         accepted = accepted.unionByName(p)

@@ -179,10 +179,12 @@ def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPE
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def loaded_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def loaded_tables(spark: SparkSession, base: str,
+                  profiles: DataFrame | None = None) -> dict[str, DataFrame]:
     """Run every load once, keeping its tables cached, so that the checks read
     each loaded table once instead of recomputing the load per check."""
-    profiles = prof.profile_records(spark, base)
+    if profiles is None:
+        profiles = prof.profile_records(spark, base)
     catalog = cat.catalog_records(spark, base)
     o_rec = ords.order_records(spark, base)
     acc = prof.accepted_records(profiles)
@@ -209,8 +211,9 @@ def loaded_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Constraint report over all loaded tables, plus surrogate key collisions."""
-    tables = loaded_tables(spark, base)
-    keys = key_collisions(entity_keys(prof.profile_records(spark, base), cat.catalog_records(spark, base)))
+    profiles = prof.profile_records(spark, base)
+    tables = loaded_tables(spark, base, profiles)
+    keys = key_collisions(entity_keys(profiles, cat.catalog_records(spark, base)))
     collisions = keys.agg(F.count(F.lit(1)).alias("violations"),
                           F.min(F.concat_ws("|", "entity", F.col("id").cast("string"))).alias("example")) \
         .select(F.lit("surrogate_keys").alias("table"), F.lit("unique_id").alias("check"),

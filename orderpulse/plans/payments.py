@@ -79,8 +79,10 @@ def payment_transactions(records: DataFrame, orders: DataFrame) -> DataFrame:
                     F.col("processedAt").alias("processed_at"), F.col("createdAt").alias("created_at"))
 
 
-def loaded_order_table(spark: SparkSession, base: str) -> DataFrame:
-    return ords.loaded_orders(ords.order_records(spark, base), prof.profile_records(spark, base))
+def loaded_order_table(spark: SparkSession, base: str, profiles: DataFrame | None = None) -> DataFrame:
+    if profiles is None:
+        profiles = prof.profile_records(spark, base)
+    return ords.loaded_orders(ords.order_records(spark, base), profiles)
 
 
 def ingest_payments(spark: SparkSession, base: str) -> DataFrame:

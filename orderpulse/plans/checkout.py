@@ -8,7 +8,7 @@ table.  The rules applied to them are fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.plans import catalog as cat
@@ -290,7 +290,9 @@ def fulfilment_funnel(spark: SparkSession, base: str) -> DataFrame:
             "final_payment_status"]
     g = f.withColumnRenamed("payment_status", "final_payment_status").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"))
-    total = F.sum("orders").over(Window.partitionBy())
+    # Every order of the funnel is one checkout row, so the total is that
+    # table's row count, supplied as a scalar subquery.
+    total = ch.agg(F.count(F.lit(1))).scalar()
     fulfilled = ((F.col("order_status") == CONFIRMED) & (F.col("shipping_status") == DELIVERED)
                  & (F.col("final_payment_status") == "paid"))
     return g.select(*keys, F.coalesce(fulfilled, F.lit(False)).alias("fulfilled"), "orders",

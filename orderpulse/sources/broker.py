@@ -31,6 +31,11 @@ def read_event_stream(spark: SparkSession, servers: str, topics: list[str] | Non
                            "partition", "offset", "timestamp")
 
 
+def read_kind_streams(spark: SparkSession, servers: str, **options) -> dict[str, DataFrame]:
+    """One stream per event kind, each subscribed to its own topic."""
+    return {k: read_event_stream(spark, servers, [f"{k}_created"], **options) for k in EVENT_KINDS}
+
+
 def write_events(events: DataFrame, servers: str) -> None:
     """Publish (topic, key, value) rows; each row goes to its own topic."""
     (events.select("topic", "key", "value").write.format("kafka")

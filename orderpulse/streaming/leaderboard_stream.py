@@ -47,14 +47,20 @@ def _kind(raw: DataFrame, kind: str, cols: list, keep=None, prefix: str = "") ->
             .withWatermark(f"{prefix}t", WATERMARK))
 
 
-def fulfilled_stream(raw: DataFrame, band_seconds: int = BAND_SECONDS,
+def fulfilled_stream(raw: DataFrame | dict[str, DataFrame], band_seconds: int = BAND_SECONDS,
                      inventory_band_seconds: int | None = INVENTORY_BAND_SECONDS) -> DataFrame:
-    """Fulfilled order lines of a (streaming) event DataFrame: one row per line."""
-    o = _kind(raw, "order", [], F.col("e.orderStatus") == CONFIRMED, "o_")
-    p = _kind(raw, "payment", [], F.col("e.paymentStatus") == PAID, "p_")
-    s = _kind(raw, "shipment", [], F.col("e.shippingStatus") == DELIVERED, "s_")
-    c = _kind(raw, "customer", [F.col("e.address").alias("country")], None, "c_")
-    i = _kind(raw, "inventory", [F.col("e.itemsOrdered").alias("items")], None, "i_")
+    """Fulfilled order lines of a (streaming) event DataFrame: one row per line.
+
+    ``raw`` is one envelope stream holding all kinds, or a mapping from kind
+    to its own stream (one reader per topic), so that no kind's branch reads
+    the other kinds' messages."""
+    def src(kind):
+        return raw[kind] if isinstance(raw, dict) else raw
+    o = _kind(src("order"), "order", [], F.col("e.orderStatus") == CONFIRMED, "o_")
+    p = _kind(src("payment"), "payment", [], F.col("e.paymentStatus") == PAID, "p_")
+    s = _kind(src("shipment"), "shipment", [], F.col("e.shippingStatus") == DELIVERED, "s_")
+    c = _kind(src("customer"), "customer", [F.col("e.address").alias("country")], None, "c_")
+    i = _kind(src("inventory"), "inventory", [F.col("e.itemsOrdered").alias("items")], None, "i_")
 
     def band(t, secs):
         return F.col(t).between(F.col("o_t") - F.expr(f"INTERVAL {secs} SECONDS"),
@@ -128,27 +134,31 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def start(spark: SparkSession, source: str | DataFrame, checkpoint: str, snapshot_root: str,
+def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], checkpoint: str,
+          snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
           processing_time: str | None = None, rocksdb_state: bool = False,
           daily_root: str | None = None):
-    """Start the job over the event files under ``source``, or over a
-    streaming envelope DataFrame such as ``broker.read_event_stream(...)``.
+    """Start the job over the event files under ``source``, over a streaming
+    envelope DataFrame such as ``broker.read_event_stream(...)``, or over a
+    mapping from kind to its own stream (``broker.read_kind_streams(...)``).
 
     ``rocksdb_state`` keeps join state in RocksDB on local disk instead of
     executor memory, for state larger than memory; it must be chosen before
     the first run of a checkpoint."""
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    if isinstance(source, DataFrame):
+    if isinstance(source, (DataFrame, dict)):
         raw = source
     else:
         reader = spark.readStream.schema(EVENT_ENVELOPE)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         raw = reader.parquet(source)
-    raw = raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
-                     "partition", "offset", "timestamp")
+    def envelope(df):
+        return df.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic",
+                         "partition", "offset", "timestamp")
+    raw = {k: envelope(v) for k, v in raw.items()} if isinstance(raw, dict) else envelope(raw)
     writer = (fulfilled_stream(raw).writeStream.foreachBatch(batch_writer(snapshot_root, daily_root))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if processing_time:

@@ -92,3 +92,22 @@ def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
     log.frame(spark).write.parquet(str(base / "order_events.parquet"))
     batch = sorted(windowed_leaderboard(spark, str(base)).collect(), key=repr)
     assert streamed == batch
+
+
+def test_one_stream_per_kind_equals_one_mixed_stream(spark, tmp_path):
+    from orderpulse.schemas import EVENT_ENVELOPE
+    from orderpulse.streaming.leaderboard_stream import ranked_snapshot, start
+    log = hand_case_log()
+    by_kind = {}
+    for row in log.rows:
+        by_kind.setdefault(row[0], []).append(row)
+    streams = {}
+    for kind, rows in by_kind.items():
+        folder = tmp_path / "topics" / kind
+        write_split(spark, rows, str(folder), 1)
+        streams[kind] = spark.readStream.schema(EVENT_ENVELOPE).parquet(str(folder) + "/*")
+    root = str(tmp_path / "snapshots")
+    q = start(spark, streams, str(tmp_path / "ckpt"), root)
+    q.awaitTermination()
+    stored = snapshots.latest_before(spark, root, None)
+    assert leaderboard_dict(ranked_snapshot(stored)) == EXPECTED_HAND_CASE

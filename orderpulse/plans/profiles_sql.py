@@ -89,3 +89,24 @@ SELECT customer_id, customer_name, mobile_number, email_id, full_address, countr
 FROM ({CUSTOMER_DIRECTORY_SQL})
 ORDER BY md5('42:' || CAST(customer_id AS VARCHAR)) LIMIT 5
 """
+
+SHARED_CONTACT_CLUSTERS_SQL = """
+WITH RECURSIVE contacts AS (
+  SELECT request_id, 'm:' || mobile_number AS contact FROM profile_records
+  WHERE mobile_number IS NOT NULL
+  UNION ALL
+  SELECT request_id, 'e:' || email_id FROM profile_records WHERE email_id IS NOT NULL),
+edges AS (SELECT DISTINCT a.request_id AS src, b.request_id AS dst
+          FROM contacts a JOIN contacts b USING (contact)),
+reach(node, label) AS (
+  SELECT request_id, request_id FROM profile_records
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node AS request_id, min(label) AS cluster_id FROM reach GROUP BY node),
+j AS (SELECT p.request_id, p.customer_id, c.cluster_id
+      FROM profile_records p JOIN comp c USING (request_id))
+SELECT request_id, customer_id, cluster_id,
+       count(*) OVER (PARTITION BY cluster_id) AS cluster_size,
+       (SELECT count(DISTINCT customer_id) FROM j j2 WHERE j2.cluster_id = j.cluster_id) AS accounts
+FROM j
+"""

@@ -63,16 +63,22 @@ def connected_components(links: DataFrame, node: str, value: str) -> DataFrame:
     an equal value.  Returns (node, component) where component is the smallest
     node id of the component.  Labels propagate through the values by grouped
     minimums (never by listing pairs of nodes), so a value shared by very many
-    nodes costs one aggregate; the number of rounds is bounded by the
-    component diameter.
+    nodes costs one aggregate.  Each round also lets a node take its label's
+    label (pointer jumping), so long chains need far fewer rounds than their
+    length.
     """
     links = _cut(links.select(F.col(node).alias("n"), F.col(value).alias("v")).distinct())
     labels = _cut(links.select("n").distinct().withColumn("label", F.col("n")))
     while True:
         by_value = (links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
         proposed = (links.join(by_value, "v").groupBy("n").agg(F.min("vl").alias("cand")))
-        new_labels = (labels.join(proposed, "n", "left")
-                      .select("n", F.least("label", F.coalesce("cand", "label")).alias("label")))
+        stepped = (labels.join(proposed, "n", "left")
+                   .select("n", F.least("label", F.coalesce("cand", "label")).alias("label")))
+        # Pointer jumping: a node also takes its label's label, which shortens
+        # long chains much faster than one hop per round.
+        lookup = stepped.select(F.col("n").alias("_via"), F.col("label").alias("_l2"))
+        new_labels = (stepped.join(lookup, stepped["label"] == lookup["_via"], "left")
+                      .select("n", F.least("label", F.coalesce("_l2", "label")).alias("label")))
         new_labels = _cut(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "n") \
             .where(F.col("label") != F.col("old")).limit(1).count()

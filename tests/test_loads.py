@@ -183,3 +183,11 @@ def test_cascade_rekey_and_delete(spark):
                                      spark.createDataFrame([("m2",)], "mobile_number string"))
     assert [r.mobile_number for r in removed["address"].collect()] == ["m2"]
     assert [r.table for r in blocks.collect()] == ["customer_order"]
+
+
+def test_components_on_a_long_chain(spark):
+    # Records 0..199 linked in a line: i and i+1 share value "c<i>".
+    pairs = [(i, f"c{i}") for i in range(200)] + [(i + 1, f"c{i}") for i in range(199)]
+    df = spark.createDataFrame(pairs, "n long, v string")
+    got = {r.n: r.component for r in connected_components(df, "n", "v").collect()}
+    assert set(got.values()) == {0} and len(got) == 200

@@ -61,3 +61,28 @@ SAMPLE_OFFERS_SQL = f"""
 SELECT * FROM ({OFFER_CATALOG_SQL})
 ORDER BY md5('42:' || CAST(offer_id AS VARCHAR)) LIMIT 10
 """
+
+IGNORED_CATALOG_CHANGES_SQL = f"""
+WITH v AS ({VALID_CATALOG_RECORDS}),
+first AS (SELECT * FROM v QUALIFY row_number() OVER (
+            PARTITION BY product_name, material_name, seller_name ORDER BY created_at, request_id) = 1),
+cats AS ({PRODUCT_CATEGORY_SQL}),
+j AS (
+  SELECT v.*, f.request_id AS stored_request_id, f.price AS stored_price,
+         f.tax_rate AS stored_tax_rate, f.discount_rate AS stored_discount_rate,
+         c.category_name AS stored_category
+  FROM v JOIN first f USING (product_name, material_name, seller_name)
+  JOIN cats c ON c.product_name = v.product_name
+  WHERE v.request_id <> f.request_id)
+SELECT * FROM (
+  SELECT request_id, product_name, material_name, seller_name, created_at, stored_request_id,
+         price, stored_price, tax_rate, stored_tax_rate, discount_rate, stored_discount_rate,
+         category_name, stored_category,
+         list_filter([CASE WHEN price <> stored_price THEN 'price' END,
+                      CASE WHEN tax_rate <> stored_tax_rate THEN 'tax_rate' END,
+                      CASE WHEN discount_rate <> stored_discount_rate THEN 'discount_rate' END,
+                      CASE WHEN category_name <> stored_category THEN 'category' END],
+                     lambda x: x IS NOT NULL) AS changed
+  FROM j)
+WHERE len(changed) > 0
+"""

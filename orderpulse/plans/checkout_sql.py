@@ -69,3 +69,36 @@ SELECT payment_type, first_payment_status, order_status, shipping_status, final_
        orders, CAST(orders AS DOUBLE) / sum(orders) OVER () AS share
 FROM g
 """
+
+from orderpulse.plans.catalog_sql import VALID_CATALOG_RECORDS
+from orderpulse.plans.orders_sql import BASKET_ITEMS
+from orderpulse.plans.profiles_sql import WITH_CURRENCY_SQL
+
+LEADERBOARD_FROM_CHECKOUTS_SQL = f"""
+WITH terms AS (
+  SELECT offer_id, product_name, material_name, price FROM ({VALID_CATALOG_RECORDS})
+  QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY created_at, request_id) = 1),
+priced AS (
+  SELECT i.order_id, t.product_name AS product, t.material_name AS material, i.quantity,
+         CAST(i.quantity * t.price AS DECIMAL(18,2)) AS amount
+  FROM ({BASKET_ITEMS}) i JOIN terms t ON t.offer_id = i.offer_id WHERE i.quantity IS NOT NULL),
+built AS (
+  SELECT b.order_id, w.country FROM ({BASKETS}) b JOIN ({WITH_CURRENCY_SQL}) w USING (customer_id)
+  WHERE b.order_id IN (SELECT order_id FROM priced)),
+ok AS (
+  SELECT d.order_id FROM ({DECISIONS}) d JOIN ({COLLECT_ON_DELIVERY_SQL}) c USING (order_id)
+  WHERE d.order_status = 'Confirmed' AND d.shipping_status = 'Delivered' AND c.payment_status = 'paid'),
+t AS (
+  SELECT b.country, p.product, p.material,
+         CAST(coalesce(sum(p.quantity), 0) AS BIGINT) AS total_quantity,
+         CAST(coalesce(sum(p.amount), 0) AS DECIMAL(28,2)) AS total_amount
+  FROM built b JOIN ok USING (order_id) JOIN priced p USING (order_id)
+  GROUP BY b.country, p.product, p.material)
+SELECT country, product, material, total_quantity, total_amount,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY total_quantity DESC,
+            product ASC NULLS FIRST, material ASC NULLS FIRST) AS INTEGER) AS quantity_rank,
+       CAST(row_number() OVER (PARTITION BY country ORDER BY total_amount DESC,
+            product ASC NULLS FIRST, material ASC NULLS FIRST) AS INTEGER) AS revenue_rank,
+       now() AS "timestamp"
+FROM t
+"""

@@ -206,3 +206,16 @@ WHERE (coalesce(l.event_status = 'paid', false) AND NOT coalesce(r.paid, false))
    OR (NOT coalesce(l.event_status = 'paid', false) AND coalesce(r.paid, false))
    OR coalesce(r.n, 0) = 0
 """
+
+COLLECT_ITEMS_SQL = f"""
+SELECT order_id,
+       list(struct_pack(offer_id := offer_id, quantity := quantity, total_price := total_price)
+            ORDER BY position) AS items,
+       CAST(count(*) AS INTEGER) AS item_count
+FROM ({ORDER_PRODUCTS_SQL}) GROUP BY order_id
+"""
+
+SHIPMENT_ORDER_SQL = f"""
+SELECT orderId AS order_id, delivery_to, created_at FROM ({KNOWN_SHIPMENTS})
+QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY created_at, request_id) = 1
+"""

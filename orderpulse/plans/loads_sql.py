@@ -219,3 +219,22 @@ SHIPMENT_ORDER_SQL = f"""
 SELECT orderId AS order_id, delivery_to, created_at FROM ({KNOWN_SHIPMENTS})
 QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY created_at, request_id) = 1
 """
+
+DELIVERY_TIME_QUANTILES_SQL = f"""
+WITH delivered AS (
+  SELECT t.order_id, min(h.updated_at) AS delivered_at
+  FROM ({SHIPMENT_STATUS_SQL}) h JOIN ({SHIPMENT_TRACKER_SQL}) t USING (tracker_id)
+  WHERE h.status = 'Delivered' GROUP BY t.order_id),
+hrs AS (
+  SELECT d.country, (epoch_us(x.delivered_at) - epoch_us(o.created_at)) / 3600000000.0 AS hours
+  FROM delivered x JOIN ({LOADED_ORDERS}) o USING (order_id)
+  JOIN ({CUSTOMER_DIRECTORY_SQL}) d ON d.customer_id = o.customer_id),
+ranked AS (
+  SELECT country, hours, row_number() OVER (PARTITION BY country ORDER BY hours) AS r,
+         count(*) OVER (PARTITION BY country) AS n
+  FROM hrs)
+SELECT country, max(n) AS delivered_orders,
+       max(hours) FILTER (WHERE r = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_hours,
+       max(hours) FILTER (WHERE r = CAST(ceil(0.9 * n) AS BIGINT)) AS p90_hours
+FROM ranked GROUP BY country
+"""

@@ -2,6 +2,7 @@
 independent engine."""
 
 from orderpulse.plans.catalog_sql import VALID_CATALOG_RECORDS
+from orderpulse.plans.profiles_sql import WITH_CURRENCY_SQL
 
 BASKETS = """
   SELECT * FROM order_records
@@ -58,3 +59,32 @@ SELECT order_id,
        CAST(count(*) FILTER (WHERE NOT priced) AS INTEGER) AS unpriced_items
 FROM ({PRICED_ITEMS}) GROUP BY order_id HAVING count(*) FILTER (WHERE priced) > 0
 """
+
+
+def format_money_sql(amount: str, country: str) -> str:
+    """Locale money text in SQL without look-ahead: digits are grouped on the
+    reversed whole part (threes, or for India the last three then pairs)."""
+    plain = f"CAST(CAST(abs({amount}) AS DECIMAL(38,2)) AS VARCHAR)"
+    whole = f"split_part({plain}, '.', 1)"
+    cents = f"split_part({plain}, '.', 2)"
+    threes = f"reverse(rtrim(regexp_replace(reverse({whole}), '(\\d\\d\\d)', '\\1,', 'g'), ','))"
+    head = f"left({whole}, length({whole}) - 3)"
+    lakh = (f"CASE WHEN length({whole}) <= 3 THEN {whole} ELSE "
+            f"reverse(rtrim(regexp_replace(reverse({head}), '(\\d\\d)', '\\1,', 'g'), ',')) "
+            f"|| ',' || right({whole}, 3) END")
+    symbol = (f"CASE {country} WHEN 'India' THEN '₹' WHEN 'United Kingdom' THEN '£' "
+              f"WHEN 'United States' THEN '$' WHEN 'Canada' THEN '$' WHEN 'Australia' THEN '$' END")
+    grouped = f"CASE WHEN {country} = 'India' THEN {lakh} ELSE {threes} END"
+    return (f"CASE WHEN {amount} IS NOT NULL AND {symbol} IS NOT NULL THEN "
+            f"(CASE WHEN {amount} < 0 THEN '-' ELSE '' END) || {symbol} || {grouped} || '.' || {cents} END")
+
+
+FORMAT_MONEY_SQL = f"""
+SELECT s.order_id, w.country,
+       {format_money_sql("s.items_subtotal", "w.country")} AS items_subtotal,
+       {format_money_sql("s.tax", "w.country")} AS tax,
+       {format_money_sql("s.discount", "w.country")} AS discount,
+       {format_money_sql("s.grand_total", "w.country")} AS grand_total
+FROM ({ORDER_SUMMARY_BY_LINE_SQL}) s JOIN ({BASKETS}) b USING (order_id)
+JOIN ({WITH_CURRENCY_SQL}) w ON w.customer_id = b.customer_id
+"""

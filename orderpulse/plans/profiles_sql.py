@@ -110,3 +110,4 @@ SELECT request_id, customer_id, cluster_id,
        (SELECT count(DISTINCT customer_id) FROM j j2 WHERE j2.cluster_id = j.cluster_id) AS accounts
 FROM j
 """
+

@@ -102,3 +102,19 @@ SELECT country, product, material, total_quantity, total_amount,
        now() AS "timestamp"
 FROM t
 """
+
+CONFIRM_ORDERS_SQL = f"""
+WITH terms AS (
+  SELECT offer_id, price FROM ({VALID_CATALOG_RECORDS})
+  QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY created_at, request_id) = 1),
+priced AS (
+  SELECT DISTINCT i.order_id FROM ({BASKET_ITEMS}) i JOIN terms t ON t.offer_id = i.offer_id
+  WHERE i.quantity IS NOT NULL),
+built AS (
+  SELECT b.order_id FROM ({BASKETS}) b JOIN ({WITH_CURRENCY_SQL}) w USING (customer_id)
+  WHERE b.order_id IN (SELECT order_id FROM priced))
+SELECT d.order_id, d.order_status, c.payment_status AS final_payment_status, d.shipping_status,
+       CAST(CASE WHEN d.has_second THEN 2 ELSE 1 END AS INTEGER) AS attempts,
+       CAST(5 AS INTEGER) AS events
+FROM built JOIN ({DECISIONS}) d USING (order_id) JOIN ({COLLECT_ON_DELIVERY_SQL}) c USING (order_id)
+"""

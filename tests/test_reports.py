@@ -115,3 +115,22 @@ def test_distributed_rank_equals_window_rank(spark):
     a = rank_within(df, ["country"], "total_amount", ["customer_id"], "rank")
     b = rank_distributed(df, ["country"], "total_amount", ["customer_id"], "rank")
     assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, write_events):
+    base = write_events(later_order_log())
+
+    def rows(fn):
+        df = fn(spark, base)
+        cols = [c for c in df.columns if c != "timestamp"]
+        return sorted(tuple(r[c].timestamp() if isinstance(r[c], dt.datetime) else str(r[c])
+                            for c in cols) for r in df.collect())
+    jobs = [L.daily_leaderboard_snapshots, L.windowed_leaderboard, L.daily_country_sales]
+    before = [rows(f) for f in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = [rows(f) for f in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after

@@ -19,3 +19,47 @@ def test_flagship_plan(spark, sf001):
     assert plan.count("FileScan parquet") == 1, "the event table is read once"
     assert "ReusedExchange" in plan
     assert "PushedFilters: [In(key, [customer,inventory,order,payment,shipment])" in plan
+
+
+FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
+
+
+def unbounded_single_partition(plan):
+    """Single-partition exchanges that move raw rows.  One above a partial
+    global aggregate carries one row per task and is allowed."""
+    lines = plan.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            if not ("HashAggregate(keys=[]" in child and "partial_" in child):
+                bad.append(line.strip())
+    return bad
+
+
+def all_jobs():
+    import inspect
+
+    from orderpulse.plans import catalog, checkout, leaderboards, orders, payments, profiles, shipments
+    for mod in (leaderboards, catalog, profiles, orders, checkout, payments, shipments):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "base"]:
+                yield f"{mod.__name__.rsplit('.', 1)[1]}.{name}", fn
+
+
+def test_no_job_uses_forbidden_operators(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    offenders = {}
+    from pyspark.sql import DataFrame
+    for name, fn in all_jobs():
+        df = fn(spark, base)
+        if not isinstance(df, DataFrame):
+            continue
+        df.write.format("noop").mode("overwrite").save()
+        plan = final_plan(df)
+        hits = [op for op in FORBIDDEN if op in plan] + unbounded_single_partition(plan)
+        if hits:
+            offenders[name] = hits
+    assert offenders == {}

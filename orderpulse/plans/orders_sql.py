@@ -88,3 +88,31 @@ SELECT s.order_id, w.country,
 FROM ({ORDER_SUMMARY_BY_LINE_SQL}) s JOIN ({BASKETS}) b USING (order_id)
 JOIN ({WITH_CURRENCY_SQL}) w ON w.customer_id = b.customer_id
 """
+
+BUILD_ORDERS_SQL = f"""
+WITH terms AS (
+  SELECT offer_id, product_name, material_name, seller_name, price, tax_rate, discount_rate
+  FROM ({VALID_CATALOG_RECORDS})
+  QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY created_at, request_id) = 1),
+b AS (SELECT b.order_id, b.customer_id, w.country, w.currency
+      FROM ({BASKETS}) b JOIN ({WITH_CURRENCY_SQL}) w USING (customer_id)),
+items AS (
+  SELECT i.order_id, i.position, i.offer_id, t.product_name, t.material_name, t.seller_name,
+         i.quantity, CAST(i.quantity * t.price AS DECIMAL(18,2)) AS line_total,
+         round(CAST(CAST(i.quantity * t.price AS DECIMAL(18,2)) * t.tax_rate AS DECIMAL(22,4)), 2) AS tax,
+         round(CAST(CAST(i.quantity * t.price AS DECIMAL(18,2)) * t.discount_rate AS DECIMAL(22,4)), 2) AS discount
+  FROM ({BASKET_ITEMS}) i JOIN terms t ON t.offer_id = i.offer_id WHERE i.quantity IS NOT NULL)
+SELECT b.order_id, b.customer_id, b.country, b.currency,
+       list(struct_pack(id := it.offer_id, product := it.product_name, material := it.material_name,
+                        sold_by := it.seller_name, quantity := it.quantity,
+                        total_price := {format_money_sql("it.line_total", "b.country")},
+                        tax := {format_money_sql("it.tax", "b.country")},
+                        discount := {format_money_sql("it.discount", "b.country")})
+            ORDER BY it.position) AS items,
+       struct_pack(itemsSubtotal := {format_money_sql("any_value(s.items_subtotal)", "b.country")},
+                   tax := {format_money_sql("any_value(s.tax)", "b.country")},
+                   discount := {format_money_sql("any_value(s.discount)", "b.country")},
+                   grandTotal := {format_money_sql("any_value(s.grand_total)", "b.country")}) AS order_summary
+FROM b JOIN items it USING (order_id) JOIN ({ORDER_SUMMARY_BY_LINE_SQL}) s USING (order_id)
+GROUP BY b.order_id, b.customer_id, b.country, b.currency
+"""

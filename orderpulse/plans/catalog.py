@@ -131,26 +131,32 @@ def terms_by_offer_id(records: DataFrame) -> DataFrame:
 # Jobs over the record table -------------------------------------------------
 
 def ingest_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Per-record outcome of loading catalog submissions: invalid, new_offer or known_offer."""
     return catalog_outcomes(catalog_records(spark, base))
 
 
 def load_catalog_names(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct product, material, category and seller names of valid submissions."""
     return catalog_names(valid_records(catalog_records(spark, base)))
 
 
 def load_product_category(spark: SparkSession, base: str) -> DataFrame:
+    """One category per product, from its first valid submission."""
     return product_categories(valid_records(catalog_records(spark, base)))
 
 
 def load_offer_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Price, tax and discount rates per offer, as first submitted."""
     return offer_terms(valid_records(catalog_records(spark, base)))
 
 
 def load_product_quantity(spark: SparkSession, base: str) -> DataFrame:
+    """Opening stock of 100 units per offer."""
     return offer_stock(offer_terms(valid_records(catalog_records(spark, base))))
 
 
 def offer_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Read-back view: one row per offer with category, price and rates."""
     return offer_catalog_from_records(catalog_records(spark, base))
 
 
@@ -201,4 +207,5 @@ def catalog_changes_ignored(records: DataFrame) -> DataFrame:
 
 
 def ignored_catalog_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Later submissions whose changes first-write-wins left out."""
     return catalog_changes_ignored(catalog_records(spark, base))

@@ -214,26 +214,31 @@ def inputs(spark: SparkSession, base: str):
 # Jobs ---------------------------------------------------------------------------
 
 def payment_requests(spark: SparkSession, base: str) -> DataFrame:
+    """First payment request of each checkout."""
     ch, o, _, _ = inputs(spark, base)
     return payment_requests_from(ch, o)
 
 
 def settle_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Settled first payment attempts."""
     ch, o, _, _ = inputs(spark, base)
     return first_attempts(ch, o)
 
 
 def derive_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Order status from payment type and first outcome."""
     ch, o, _, _ = inputs(spark, base)
     return decisions(ch, o).select("order_id", "payment_type", "first_payment_status", "order_status")
 
 
 def gate_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Shipping details kept only for confirmed orders."""
     ch, o, _, _ = inputs(spark, base)
     return decisions(ch, o).select("order_id", "order_status", "ships", "shipping_status")
 
 
 def collect_on_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Final payment of each order, including cash-on-delivery attempts."""
     ch, o, _, _ = inputs(spark, base)
     f = final_payments(decisions(ch, o))
     return f.select("order_id", "attempt", "payment_method", "payment_status",
@@ -241,22 +246,26 @@ def collect_on_delivery(spark: SparkSession, base: str) -> DataFrame:
 
 
 def process_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment attempt as recorded."""
     ch, o, _, _ = inputs(spark, base)
     return all_attempts(decisions(ch, o))
 
 
 def shipment_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment requests of confirmed orders."""
     ch, o, p, _ = inputs(spark, base)
     return shipment_requests_from(decisions(ch, o), o, p)
 
 
 def order_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The nested order document of each built order."""
     docs = documents(*inputs(spark, base))
     return docs.select("order_id", "customer", "items", "order_summary", "order_status", "payment",
                        "shipping")
 
 
 def fan_out_events(spark: SparkSession, base: str) -> DataFrame:
+    """Five keyed JSON events per order document."""
     return fan_out(documents(*inputs(spark, base)))
 
 
@@ -283,6 +292,7 @@ def leaderboard_from_checkouts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fulfilment_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Order counts per payment and delivery path."""
     ch, o, _, _ = inputs(spark, base)
     f = final_payments(decisions(ch, o)).join(
         decisions(ch, o).select("order_id", "first_payment_status", "shipping_status"), "order_id")

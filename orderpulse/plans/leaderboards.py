@@ -33,6 +33,7 @@ def leaderboard_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def product_leaderboards_from_events(raw: DataFrame, dedupe_messages: bool = False) -> DataFrame:
+    """Both leaderboards from an event DataFrame."""
     return leaderboard_from_lines(fulfilled_line_groups(raw, dedupe_messages=dedupe_messages))
 
 
@@ -125,6 +126,7 @@ def daily_leaderboard_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Per-country seller ranking by units and revenue."""
     g = fulfilled_line_groups(events(spark, base))
     t = totals(g, ["country", "sold_by"])
     return rank_both(t, ["country"], ["sold_by"])
@@ -142,6 +144,7 @@ def customer_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_country_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Daily fulfilled units, orders and revenue per country."""
     g = fulfilled_line_groups(events(spark, base)).withColumn("sale_date", _utc_date("order_time"))
     return g.groupBy("sale_date", "country").agg(
         F.countDistinct("order_id").alias("orders"),
@@ -159,30 +162,37 @@ def distinct_buyers_approx(spark: SparkSession, base: str, lg_k: int = 14) -> Da
 
 
 def customer_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Customer events reduced to order id, country and time."""
     return ev.customer_countries(events(spark, base))
 
 
 def event_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory events exploded to one row per item."""
     return ev.event_order_lines(events(spark, base))
 
 
 def confirmed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Order events whose status is exactly Confirmed."""
     return ev.confirmed_orders(events(spark, base))
 
 
 def paid_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Payment events whose status is exactly paid."""
     return ev.paid_payments(events(spark, base))
 
 
 def delivered_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment events whose status is exactly Delivered."""
     return ev.delivered_shipments(events(spark, base))
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that reached the broker over 30 minutes after their event time."""
     return ev.late_events(events(spark, base))
 
 
 def event_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Messages no leaderboard can use, with the first failing reason."""
     return ev.quarantine(events(spark, base))
 
 

@@ -249,60 +249,72 @@ def inputs(spark: SparkSession, base: str):
 # Jobs -------------------------------------------------------------------------------
 
 def ingest_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Per-record outcome of loading orders: invalid, repeat, unknown_customer or loaded."""
     o, p, _ = inputs(spark, base)
     return order_outcomes(o, p)
 
 
 def load_customer_order(spark: SparkSession, base: str) -> DataFrame:
+    """Order headers of known customers."""
     o, p, _ = inputs(spark, base)
     return customer_orders(loaded_orders(o, p))
 
 
 def load_order_products(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines: one per order and known offer, first occurrence kept."""
     o, p, c = inputs(spark, base)
     return order_products(loaded_orders(o, p), c)
 
 
 def load_order_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The sent order totals, parsed but not recomputed."""
     o, p, _ = inputs(spark, base)
     return order_summaries(loaded_orders(o, p))
 
 
 def collect_items(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded order lines gathered back into one array per order."""
     o, p, c = inputs(spark, base)
     return collect_order_items(order_products(loaded_orders(o, p), c))
 
 
 def ingest_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Appended status history of known orders."""
     o, p, _ = inputs(spark, base)
     return status_history(read_table(spark, base, "status_records"), loaded_orders(o, p))
 
 
 def current_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Latest status of every order with a history."""
     return latest_status(ingest_order_status(spark, base))
 
 
 def price_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every priced basket line with its unrounded tax and discount."""
     o, _, c = inputs(spark, base)
     return price_lines_from(baskets(o), c)
 
 
 def order_summary_by_line(spark: SparkSession, base: str) -> DataFrame:
+    """Order totals with per-line rounding."""
     o, _, c = inputs(spark, base)
     return summarize(priced_basket_items(baskets(o), c), "line")
 
 
 def order_summary_by_order(spark: SparkSession, base: str) -> DataFrame:
+    """Order totals rounded once per order."""
     o, _, c = inputs(spark, base)
     return summarize(priced_basket_items(baskets(o), c), "order")
 
 
 def order_summary_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded orders whose sent total disagrees with the recomputation."""
     o, p, c = inputs(spark, base)
     return summary_audit(loaded_orders(o, p), c)
 
 
 def build_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Priced order documents with locale money text."""
     o, p, c = inputs(spark, base)
     return built_orders(o, p, c)
 
@@ -391,4 +403,5 @@ def status_timeline(history: DataFrame) -> DataFrame:
 
 
 def order_status_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Each order status with entry and exit times."""
     return status_timeline(ingest_order_status(spark, base))

@@ -86,14 +86,17 @@ def loaded_order_table(spark: SparkSession, base: str, profiles: DataFrame | Non
 
 
 def ingest_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Per-record outcome of loading payments."""
     return payment_outcomes(payment_records(spark, base), loaded_order_table(spark, base))
 
 
 def load_payment_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    """Payment type, method and status name tables."""
     return payment_dimensions(payment_records(spark, base))
 
 
 def load_payment_transaction(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded payment records with parsed amounts."""
     return payment_transactions(payment_records(spark, base), loaded_order_table(spark, base))
 
 

@@ -139,10 +139,12 @@ def directory_from_records(records: DataFrame) -> DataFrame:
 # Jobs over the record table -------------------------------------------------
 
 def ingest_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per-record outcome of loading sign-ups: invalid, conflict or accepted."""
     return profile_outcomes(profile_records(spark, base))
 
 
 def load_customer_bio(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted customers, unique on mobile number and on email."""
     return customer_bio(accepted_records(profile_records(spark, base)))
 
 
@@ -162,19 +164,23 @@ load_street = _level_job("street")
 
 
 def load_address(spark: SparkSession, base: str) -> DataFrame:
+    """Each accepted customer linked to its street path."""
     return addresses(accepted_records(profile_records(spark, base)))
 
 
 def customer_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Customers joined back with all geography levels and a full address line."""
     return directory_from_records(profile_records(spark, base))
 
 
 def resolve_geography(spark: SparkSession, base: str) -> DataFrame:
+    """Stable ids of each accepted sign-up's five name-path levels."""
     acc = accepted_records(profile_records(spark, base))
     return level_ids(acc).select("request_id", *[f"{lv}_id" for lv in LEVELS])
 
 
 def normalize_phone(spark: SparkSession, base: str) -> DataFrame:
+    """Mobile numbers in international form by country."""
     p = profile_records(spark, base)
     return p.select("request_id", "country", "mobile_number",
                     normalize_phone_expr(F.col("mobile_number"), F.col("country")).alias("normalized"))
@@ -194,6 +200,7 @@ def currency_of(directory_rows: DataFrame) -> DataFrame:
 
 
 def with_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Locale and currency of each customer with a known country."""
     d = currency_of(customer_directory(spark, base))
     return d.where(F.col("currency").isNotNull()).select("customer_id", "country", "locale", "currency")
 

@@ -3,9 +3,9 @@ shared checkpoint folder that long lineages are cut into."""
 
 from __future__ import annotations
 
-import itertools
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +38,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system path.  Only when it
-    is unset (a local session, as in tests) a fresh folder under the system
-    temporary directory is taken and recorded on the session.
+    On a cluster this must be set to a path that the driver and every executor
+    share; a missing setting is an error there.  A local session without the
+    setting (as in tests) takes a fresh folder under the system temporary
+    directory and records it on the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="orderpulse-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -53,8 +56,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for a job's written tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
-
-
-_COUNTER = itertools.count(1)
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -23,7 +23,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=16)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, U64)
     out[:1] = 1
@@ -55,10 +55,11 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_names(texts: list[bytes], piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+def word_names(texts: list[bytes], piece: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
     """Names of all words of the texts, one after the other, and the number of
     words before each text (one entry more than texts).  Texts are worked on in
-    groups of about ``piece`` bytes to bound the memory."""
+    groups of about ``piece`` bytes: small arrays stay in the caches and bound the
+    memory."""
     names, counts, group, size = [], [], [], 0
     for i, text in enumerate(texts):
         group.append(text)

@@ -31,6 +31,8 @@ from orderpulse.llm.shared import free_name, read_table
 #: A passage of this many words that starts anywhere else too is removed.
 WINDOW = 35
 ROUNDS = 3
+#: Words that are named together, at least.
+GROUP = 1 << 15
 
 ASKED = "block long, part long, names binary, checks binary, often binary"
 SHARED = "block long, part long, names binary"
@@ -111,8 +113,15 @@ class Block:
 
     def symbols(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All symbols, and the symbol of each window with whether it has one."""
-        symbol, low, high = compressed(self.names, self.doc)
-        return symbol, *window_symbols(symbol, low, high, self.starts, self.window)
+        # Documents do not affect each other, so a few are worked on at a time.
+        groups = np.unique(np.searchsorted(self.bounds, np.arange(0, len(self.names) + GROUP, GROUP)))
+        cuts = self.bounds[np.minimum(groups, len(self.bounds) - 1)]
+        out = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            symbol, low, high = compressed(self.names[a:b], self.doc[a:b])
+            starts = self.starts[slice(*np.searchsorted(self.starts, (a, b)))] - a
+            out.append((symbol, *window_symbols(symbol, low, high, starts, self.window)))
+        return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, U64), np.zeros(0, U64), np.zeros(0, bool))
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """A name for each window, and a second one that checks it."""
@@ -189,7 +198,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``blocks`` is the number of groups that documents are dealt into, by default
     twice the number of shuffle partitions: each group must fit into a task.
     """
-    parts = blocks or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or 2 * parts
 
     def ask_symbols(key: tuple, table: pa.Table) -> pa.Table:
         symbol, chosen, found = Block(table["text"].to_pylist(), window).symbols()
@@ -221,7 +231,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
                         names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(parts)).alias("block"),
+    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("block"),
                         F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     by_block = lambda df: df.groupBy("block")

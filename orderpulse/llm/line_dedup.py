@@ -9,7 +9,7 @@ chunks themselves once per distinct chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.pieces import piece_name, twins
@@ -19,24 +19,25 @@ from orderpulse.llm.shared import read_table, written
 LINES_PER_CHUNK = 4
 
 
-def _chunks(lines: Column, names: Column) -> Column:
-    """The chunks of an array of lines, in order: array of (n_lines, piece)."""
-    ends = lambda i: F.pmod(F.xxhash64(F.get(names, i - 1), F.get(names, i)), F.lit(LINES_PER_CHUNK)) == 0
-    last = F.size(lines) - 1
-    stops = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & ends(i)))
-    return F.transform(stops, lambda stop, k: F.struct(
-        (stop - F.coalesce(F.get(stops, k - 1), F.lit(-1))).alias("n_lines"),
-        F.array_join(F.slice(lines, F.coalesce(F.get(stops, k - 1), F.lit(-1)) + 2,
-                             stop - F.coalesce(F.get(stops, k - 1), F.lit(-1))), "\n").alias("piece")))
-
-
 def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, version, chunks) per row; version tells texts with one id apart."""
+    """(doc_id, version, n_lines, chunks) per row, where chunks is the ordered
+    array of (n_lines, piece); version tells texts with one id apart.
+
+    The arrays are built in steps, and each step uses the one before it more than
+    once; so Spark computes every array once per row and not once per element.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"),
-                        F.split(text, "\n").alias("lines"))
-    named = lines.select("doc_id", "version", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("names"))
-    return named.select("doc_id", "version", _chunks(F.col("lines"), F.col("names")).alias("chunks"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"),
+                       F.split(text, "\n").alias("lines"))
+    rows = rows.select("doc_id", "version", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("names"))
+    ends = lambda i: F.pmod(F.xxhash64(F.get("names", i - 1), F.get("names", i)), F.lit(LINES_PER_CHUNK)) == 0
+    last = F.size("lines") - 1
+    rows = rows.select("doc_id", "version", "lines", F.filter(
+        F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & ends(i))).alias("stops"))
+    before = lambda k: F.coalesce(F.get("stops", k - 1), F.lit(-1))
+    return rows.select("doc_id", "version", F.size("lines").alias("n_lines"), F.transform("stops", lambda stop, k: F.struct(
+        (stop - before(k)).alias("n_lines"),
+        F.array_join(F.slice("lines", before(k) + 2, stop - before(k)), "\n").alias("piece"))).alias("chunks"))
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -50,7 +51,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``name_bits`` shortens the chunk names, which costs time but no accuracy.
     """
     texts = chunked(docs, id_col, text_col)
-    placed = texts.select("doc_id", "version", F.posexplode("chunks").alias("at", "chunk")) \
+    placed = texts.select("doc_id", "version", F.posexplode_outer("chunks").alias("at", "chunk")) \
         .select("doc_id", "version", "at", piece_name(F.col("chunk.piece"), name_bits).alias("name"),
                 F.col("chunk.n_lines").alias("n_lines"), F.col("chunk.piece").alias("piece")).where("n_lines > 1")
     ambiguous = twins(placed)
@@ -69,8 +70,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = lambda chunks: F.aggregate(chunks, F.lit(0).cast("long"), lambda n, c: n + c["n_lines"])
     return texts.join(other, texts["doc_id"].eqNullSafe(other["gone_id"])
                       & (texts["version"] == other["gone_version"]), "left") \
-        .select("doc_id", lines(F.col("chunks")).alias("n_lines"),
-                (lines(F.col("chunks")) - lines(stays)).alias("n_removed"),
+        .select("doc_id", F.col("n_lines").cast("long"), (F.col("n_lines") - lines(stays)).alias("n_removed"),
                 F.array_join(F.transform(stays, lambda c: c["piece"]), "\n").alias("text"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -97,41 +98,47 @@ class ByteBpe:
         """Build what is not sent to the executors."""
         self.ranks = {t: i for i, t in enumerate(self.tokens)}
         self.split = regex.compile(self.pattern).findall
-        self.encode = PartEncoder(lambda parts: list(map(self._encode_part, parts)))
+        self.encode = PartEncoder(self._encode_part)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of a pre-token that is not in the vocabulary."""
-        ranks, n = self.ranks, len(word)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # by a segment's first byte
-        heap = [(ranks[word[i:i + 2]], i, i + 1, i + 2) for i in range(n - 1) if word[i:i + 2] in ranks]
+        rank, n = self.ranks.get, len(word)
+        # By a segment's first byte: where it ends, and where the one before it begins.
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        after[n] = 0
+        # A pair's rank, first byte and end in one number; the lowest comes first.
+        heap = [r << 64 | i << 32 | i + 2 for i in range(n - 1) if (r := rank(word[i:i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, a, b, end = heappop(heap)
-            if after[a] != b or after[b] != end:
-                continue  # one of the two segments has changed since
+            pair = heappop(heap)
+            a, end = pair >> 32 & 0xFFFFFFFF, pair & 0xFFFFFFFF
+            b = after[a]
+            if after[b] != end:
+                continue  # one of the two segments has been merged since
             after[a], after[b] = end, -1
             if end < n:
                 before[end] = a
-                if (rank := ranks.get(word[a:after[end]])) is not None:
-                    heappush(heap, (rank, a, end, after[end]))
-            if (left := before[a]) >= 0 and (rank := ranks.get(word[left:end])) is not None:
-                heappush(heap, (rank, left, a, end))
+                if (r := rank(word[a:after[end]])) is not None:
+                    heappush(heap, r << 64 | a << 32 | after[end])
+            if a and (r := rank(word[before[a]:end])) is not None:
+                heappush(heap, r << 64 | before[a] << 32 | end)
         ids, at = [], 0
         while at < n:
-            ids.append(ranks[word[at:after[at]]])
+            ids.append(self.ranks[word[at:after[at]]])
             at = after[at]
         return ids
 
     def _encode_part(self, part: str) -> bytes:
         ids: list[int] = []
-        for token in self.split(part):
+        one = part[1:].isalpha() and (part[0] == " " or part[0].isalpha())  # letters are one pre-token
+        for token in (part,) if one else self.split(part):
             word = token.encode("utf-8")
             found = self.hash.index(word)
             if self.tokens[found] == word:
                 ids.append(found)
             else:
                 ids += self.merge(word)
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that encoded ids stand for."""

@@ -84,8 +84,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_str(tokenizer)
         model.encode_special_tokens = True  # their names in a text are ordinary text
-        encode = PartEncoder(lambda parts: [np.array(e.ids, "<u4").tobytes()
-                                            for e in model.encode_batch_fast(parts, add_special_tokens=False)])
+        encode = PartEncoder(lambda part: np.array(model.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
         end, task, seen = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []

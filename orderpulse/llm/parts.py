@@ -7,28 +7,28 @@ from collections.abc import Callable
 import regex
 
 
-class PartEncoder:
+class PartEncoder(dict):
     """Encodes texts for byte-level vocabularies whose pre-tokens hold white
     space only as one leading space or as a run of nothing else.
 
     In such a text a single space between two other characters always begins a
-    pre-token.  Texts are cut there, and ``encode`` gets each new part once; it
-    returns the ids of every part as little-endian unsigned 32-bit numbers.  The
-    memory starts anew after ``remembered`` parts.
+    pre-token.  Texts are cut there, and ``encode`` gets a part when it is not
+    remembered; it returns the part's ids as little-endian unsigned 32-bit
+    numbers.  The memory starts anew after ``remembered`` parts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = 300_000):
+    def __init__(self, encode: Callable[[str], bytes], remembered: int = 600_000):
+        super().__init__()
         self.encode, self.remembered = encode, remembered
         self.touching = regex.compile(r"\s\s|\x00").search
-        self.memory: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self[part] = self.encode(part)
+        return ids
 
     def __call__(self, text: str) -> bytes:
         if self.touching(text):
-            return self.encode([text])[0]
-        if len(self.memory) > self.remembered:
-            self.memory.clear()
-        parts = text.replace(" ", "\0 ").split("\0")
-        new = list(set(parts).difference(self.memory))
-        if new:
-            self.memory.update(zip(new, self.encode(new)))
-        return b"".join(map(self.memory.__getitem__, parts))
+            return self.encode(text)
+        if len(self) > self.remembered:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))

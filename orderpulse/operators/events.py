@@ -117,12 +117,14 @@ def quarantine(raw: DataFrame) -> DataFrame:
     generic = F.from_json("value", "orderId string, eventTime string", JSON_OPTIONS)
     typed_time = F.coalesce(*[F.when(k == kind, parsed_event(kind)["eventTime"])
                               for kind in EVENT_KINDS])
-    body = F.trim(F.col("value"))
-    whole_object = (generic.isNotNull() & body.startswith("{") & body.endswith("}"))
+    # One complete object, and nothing behind it, makes an array of one element.
+    whole_object = (generic.isNotNull() & F.trim(F.col("value")).startswith("{")
+                    & (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1))
+    dated = F.coalesce(generic["eventTime"].rlike(r"^\d{4}-\d\d-\d\d"), F.lit(False))
     order_id = generic["orderId"]
     reason = (F.when(k.isNull() | ~k.isin(*EVENT_KINDS), F.lit("unknown_key"))
               .when(~F.coalesce(whole_object, F.lit(False)), F.lit("malformed_json"))
               .when(order_id.isNull() | (order_id == ""), F.lit("missing_order_id"))
-              .when(typed_time.isNull(), F.lit("missing_event_time")))
+              .when(typed_time.isNull() | ~dated, F.lit("missing_event_time")))
     return (raw.select("topic", "partition", "offset", "key", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -138,7 +138,10 @@ def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLER
         (F.col("mult") * F.col("wi")).alias("lines"))
 
 
-def expand_lines(groups: DataFrame) -> DataFrame:
-    """One output row per fulfilled line (the multiset form)."""
-    return (groups.withColumn("_n", F.explode(F.array_repeat(F.lit(1), F.col("lines").cast("int"))))
-            .drop("_n", "lines"))
+def expand_lines(groups: DataFrame, block: int = 1024) -> DataFrame:
+    """One output row per fulfilled line (the multiset form).  A much repeated
+    line is first split into blocks, so no row ever holds a large array."""
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("lines") - 1) / block))
+    rest = F.least(F.lit(block), F.col("lines") - F.col("_block") * block).cast("int")
+    return (groups.where("lines > 0").withColumn("_block", F.explode(blocks))
+            .withColumn("_n", F.explode(F.array_repeat(F.lit(1), rest))).drop("_n", "_block", "lines"))

@@ -9,6 +9,8 @@ check, so the report costs a few passes over each table however large.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -236,10 +238,12 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, deleted: DataFrame,
     """Delete rows of ``root`` matching ``deleted`` (rows holding the root's
     key columns) and everything that cascades from them.
 
-    Children whose foreign key has no cascade block the change: the parent
-    rows they reference are kept and reported.  Returns the removed rows per
-    table and the blockers (table, blocked_table, key)."""
-    removed: dict[str, DataFrame] = {root: tables[root].join(deleted, deleted.columns, "left_semi")}
+    Children whose foreign key has no cascade block the change: a row of the
+    root that such a child refers to, directly or through others, stays in place
+    with everything below it.  Returns the removed rows per table and the
+    blockers (table, blocked_table, key)."""
+    asked = tables[root].join(deleted, deleted.columns, "left_semi")
+    removed: dict[str, DataFrame] = {root: asked.withColumn("_root", F.to_json(F.struct(*deleted.columns)))}
     blockers = []
     frontier = [(root, removed[root])]
     while frontier:
@@ -247,18 +251,20 @@ def cascade_delete(tables: dict[str, DataFrame], root: str, deleted: DataFrame,
         for child, cols, pcols, cascades in children_of(table, specs):
             if child not in tables:
                 continue
-            keyed = gone.select(*[F.col(pc).alias(c) for c, pc in zip(cols, pcols)]).distinct()
-            hit = tables[child].join(keyed, cols, "left_semi")
+            keyed = gone.select("_root", *[F.col(pc).alias(c) for c, pc in zip(cols, pcols)]).distinct()
+            hit = tables[child].join(keyed, list(cols)).select(*tables[child].columns, "_root")
             if cascades:
                 removed[child] = hit if child not in removed else removed[child].unionByName(hit)
                 frontier.append((child, hit))
             else:
                 blockers.append(hit.select(F.lit(child).alias("table"), F.lit(table).alias("blocked_table"),
-                                           _key_text(cols).alias("key")))
-    block = blockers[0] if blockers else None
-    for b in blockers[1:]:
-        block = block.unionByName(b)
-    return removed, block
+                                           _key_text(cols).alias("key"), "_root"))
+    if not blockers:
+        return {t: df.drop("_root").distinct() for t, df in removed.items()}, None
+    block = reduce(DataFrame.unionByName, blockers)
+    blocked = block.select("_root").distinct()
+    return ({t: df.join(blocked, "_root", "left_anti").drop("_root").distinct() for t, df in removed.items()},
+            block.drop("_root"))
 
 
 def cascade_rekey(tables: dict[str, DataFrame], root: str, changes: DataFrame, key: list[str],

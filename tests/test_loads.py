@@ -180,8 +180,10 @@ def test_cascade_rekey_and_delete(spark):
     assert sorted(r.mobile_number for r in rekeyed["address"].collect()) == ["+91m1", "+91m2"]
     assert blocks is None
     removed, blocks = cascade_delete(tables, "customer_bio",
-                                     spark.createDataFrame([("m2",)], "mobile_number string"))
-    assert [r.mobile_number for r in removed["address"].collect()] == ["m2"]
+                                     spark.createDataFrame([("m1",), ("m2",)], "mobile_number string"))
+    # The order keeps the second customer, and with it that customer's address.
+    assert [r.mobile_number for r in removed["customer_bio"].collect()] == ["m1"]
+    assert [r.mobile_number for r in removed["address"].collect()] == ["m1"]
     assert [r.table for r in blocks.collect()] == ["customer_order"]
 
 
@@ -191,3 +193,36 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(pairs, "n long, v string")
     got = {r.n: r.component for r in connected_components(df, "n", "v").collect()}
     assert set(got.values()) == {0} and len(got) == 200
+
+
+def test_quarantine_needs_one_whole_object_and_a_dated_time(spark):
+    from orderpulse.operators.events import quarantine
+    # Made-up messages, some of them deliberately corrupted.
+    good = '{"orderId": "o", "eventTime": "2026-03-01T10:00:00+00:00"}'
+    cases = [(good, None), (good + " junk }", "malformed_json"), (good + ' {"x": 1}', "malformed_json"),
+             ('{"orderId": "o", "address": {"a": 1}', "malformed_json"),
+             ('{"orderId": "o", "eventTime": 1700000000}', "missing_event_time"),
+             ('{"orderId": "o", "eventTime": "12:30"}', "missing_event_time")]
+    raw = spark.createDataFrame([("customer", v, "t", 0, i) for i, (v, _) in enumerate(cases)],
+                                "key string, value string, topic string, partition int, offset long")
+    got = {r.offset: r.reason for r in quarantine(raw).collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(cases) if reason}
+
+
+def test_much_repeated_line_expands_fully(spark):
+    from orderpulse.operators.fulfilment import expand_lines
+    groups = spark.createDataFrame([("a", 100_000), ("b", 1), ("c", 1024)], "order_id string, lines long")
+    got = {r.order_id: r["count"] for r in expand_lines(groups).groupBy("order_id").count().collect()}
+    assert got == {"a": 100_000, "b": 1, "c": 1024}
+
+
+def test_cluster_needs_a_shared_checkpoint_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from orderpulse.session import checkpoint_dir
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default),
+                              sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(cluster)

@@ -11,15 +11,19 @@ Documents then find their place by their rank among pieces of equal length.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderpulse.llm.byte_bpe import PATTERN
 from orderpulse.llm.parts import PartEncoder
 from orderpulse.llm.shared import read_table, written
 
@@ -75,16 +79,42 @@ def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def byte_characters() -> dict[int, int]:
+    """Byte-level vocabularies write each byte as one character: printable Latin-1
+    characters stand for themselves, the other bytes for those from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
+
+
+@lru_cache(maxsize=1)
+def part_encoder(definition: str) -> PartEncoder:
+    """The encoder of the tokenizer with this definition.  A Python worker keeps it,
+    and the parts it remembers, from one task to the next."""
+    return PartEncoder(part_ids(definition))
+
+
+def part_ids(definition: str) -> Callable[[str], bytes]:
+    """A function from a part of a text to its ids, for the tokenizer with this
+    definition.  Pre-tokens go straight to its merges, which is several times
+    faster than its general entry for parts as short as a word."""
+    from tokenizers import Tokenizer
+
+    merge, split, characters = Tokenizer.from_str(definition).model.tokenize, regex.compile(PATTERN).findall, byte_characters()
+
+    def encode(part: str) -> bytes:
+        letters = part[1:].isalpha() and (part[0] == " " or part[0].isalpha())  # one pre-token
+        ids = [token.id for word in ((part,) if letters else split(part))
+               for token in merge((word if word.isascii() else word.encode().decode("latin-1")).translate(characters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return encode
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
                      id_col: str, text_col: str) -> DataFrame:
     """The pieces of every document, numbered per task among those of equal length."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True  # their names in a text are ordinary text
-        encode = PartEncoder(lambda part: np.array(model.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+        encode = part_encoder(tokenizer)
         end, task, seen = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
@@ -105,7 +135,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens.
 
-    ``tokenizer`` is the tokenizer's definition as JSON text.  A document's ids
+    ``tokenizer`` is the definition of a byte-level BPE tokenizer as JSON text;
+    names of its special tokens in a text are ordinary text.  A document's ids
     are followed by ``end_id``.  Returns one row per piece: doc_id, start (ids of
     its document before it), length, ids_crc32, doc_tokens, sequence_id and
     offset in the sequence.  A sequence has no gaps; only its end may be short.

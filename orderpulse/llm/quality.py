@@ -136,7 +136,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
         .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")) \
         .select("doc_id", "text", "label").dropDuplicates(["doc_id"])
-    texts = written(texts, "labelled-texts").repartition(8, "doc_id")
+    # Each task sends the driver one table of sums, so the number of tasks is fixed.
+    texts = written(texts, "labelled-texts").coalesce(8)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((context_sums(b.column(1).to_pylist()) for b in batches), np.zeros((ROWS + 2, DIMS)))

@@ -2,6 +2,7 @@
 result.  All texts are made up for the tests."""
 
 import hashlib
+import os
 import random
 import zlib
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderpulse.llm import (byte_bpe, embedding_dedup, exact_dedup, line_dedup, packing, quality, simhash,
@@ -141,6 +143,19 @@ def test_archive_round_trip(spark):
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if first == i else ("revisit", first))
 
 
+def test_part_encoder_gives_the_tokenizers_ids():
+    """Odd white space, made up for the test, decides where a text may be cut."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), encoding="utf-8") as f:
+        definition = f.read()
+    model = Tokenizer.from_str(definition)
+    model.encode_special_tokens = True
+    encode = packing.part_encoder(definition)
+    odd = ["", " ", "  ", "a ", "a  b c", "a\n\nb c d\n e", "x\u3000 y z", "a \x1c b", "don't  we'll it's", "\0 a\0b",
+           "日本 語。 テ1２³", "tab\t x \t y", "<|endoftext|> hi", "e\u0301 a \u0301b"]
+    for text in odd + [t or "" for t in TEXTS]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_fills_windows_without_gaps():
     rng = random.Random(5)
     counts = Counter(rng.randint(1, 64) for _ in range(3000))

@@ -23,8 +23,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-@lru_cache(maxsize=16)
 def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers; long lists are not kept, as workers outlive their tasks."""
+    return (_kept_powers if n <= 1 << 18 else _kept_powers.__wrapped__)(base, n)
+
+
+@lru_cache(maxsize=8)
+def _kept_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, U64)
     out[:1] = 1
     return np.cumprod(out, dtype=U64)

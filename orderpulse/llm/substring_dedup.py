@@ -18,6 +18,7 @@ load no task more than rare ones.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
@@ -111,22 +112,30 @@ class Block:
         at = np.arange(len(self.names))
         self.starts = at[at + window <= ends]
 
-    def symbols(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All symbols, and the symbol of each window with whether it has one."""
-        # Documents do not affect each other, so a few are worked on at a time.
+    def groups(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The words of a few documents at a time, and the windows among them.
+        Documents do not affect each other, and small arrays bound the memory."""
         groups = np.unique(np.searchsorted(self.bounds, np.arange(0, len(self.names) + GROUP, GROUP)))
         cuts = self.bounds[np.minimum(groups, len(self.bounds) - 1)]
-        out = []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            symbol, low, high = compressed(self.names[a:b], self.doc[a:b])
-            starts = self.starts[slice(*np.searchsorted(self.starts, (a, b)))] - a
+            yield slice(a, b), self.starts[slice(*np.searchsorted(self.starts, (a, b)))] - a
+
+    def symbols(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All symbols, and the symbol of each window with whether it has one."""
+        out = []
+        for words, starts in self.groups():
+            symbol, low, high = compressed(self.names[words], self.doc[words])
             out.append((symbol, *window_symbols(symbol, low, high, starts, self.window)))
         return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, U64), np.zeros(0, U64), np.zeros(0, bool))
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """A name for each window, and a second one that checks it."""
-        ends = self.starts + self.window
-        return span_names(self.names, self.starts, ends), span_names(mixed(self.names + U64(7)), self.starts, ends)
+        names, checks, at = np.zeros(len(self.starts), U64), np.zeros(len(self.starts), U64), 0
+        for words, starts in self.groups():
+            part, values, ends = slice(at, at + len(starts)), self.names[words], starts + self.window
+            names[part], checks[part] = span_names(values, starts, ends), span_names(mixed(values + U64(7)), starts, ends)
+            at += len(starts)
+        return names, checks
 
 
 def _questions(block: int, names: np.ndarray, checks: np.ndarray, often: np.ndarray, parts: int) -> pa.Table:

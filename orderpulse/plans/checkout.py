@@ -53,23 +53,26 @@ def settle(payment_type: Column, method: Column, gateway: Column, order_id: Colu
     return status, txn
 
 
-def payment_requests_from(choices: DataFrame, order_records: DataFrame) -> DataFrame:
+def settled_choices(choices: DataFrame, order_records: DataFrame) -> DataFrame:
+    """Each checkout with its first payment request and that request's result."""
     amount = ords.baskets(order_records).select(
         "order_id", F.col("order_summary.grandTotal").alias("amount"))
-    j = choices.join(amount, "order_id", "left")
-    return j.select("order_id", "payment_type",
-                    F.when(F.col("payment_type") == PREPAID, F.col("payment_method")).alias("payment_method"),
-                    "amount", F.col("decided_at").alias("created_at"))
+    j = choices.join(amount, "order_id", "left").withColumn("chosen_method", F.col("payment_method")) \
+        .withColumn("payment_method", F.when(F.col("payment_type") == PREPAID, F.col("payment_method")))
+    status, txn = settle(F.col("payment_type"), F.col("payment_method"), F.col("gateway_status"),
+                         F.col("order_id"), 1)
+    return j.withColumn("payment_status", status).withColumn("transaction_id", txn)
+
+
+def payment_requests_from(choices: DataFrame, order_records: DataFrame) -> DataFrame:
+    return settled_choices(choices, order_records).select(
+        "order_id", "payment_type", "payment_method", "amount", F.col("decided_at").alias("created_at"))
 
 
 def first_attempts(choices: DataFrame, order_records: DataFrame) -> DataFrame:
-    req = payment_requests_from(choices, order_records)
-    j = req.join(choices.select("order_id", "gateway_status", "decided_at"), "order_id")
-    status, txn = settle(F.col("payment_type"), F.col("payment_method"), F.col("gateway_status"),
-                         F.col("order_id"), 1)
-    return j.select("order_id", "payment_type", "payment_method", "amount",
-                    status.alias("payment_status"), txn.alias("transaction_id"),
-                    F.col("decided_at").alias("processed_at"))
+    return settled_choices(choices, order_records).select(
+        "order_id", "payment_type", "payment_method", "amount", "payment_status", "transaction_id",
+        F.col("decided_at").alias("processed_at"))
 
 
 def order_status_of(payment_type: Column, first_status: Column) -> Column:
@@ -82,10 +85,7 @@ def order_status_of(payment_type: Column, first_status: Column) -> Column:
 def decisions(choices: DataFrame, order_records: DataFrame) -> DataFrame:
     """One row per checkout: first attempt, order status, gated shipping, and
     the collect-on-delivery attempt where one is made."""
-    first = first_attempts(choices, order_records)
-    j = first.join(choices.select("order_id", F.col("payment_method").alias("chosen_method"),
-                                  "shipping_status", "delivery_gateway_status", "decided_at"),
-                   "order_id")
+    j = settled_choices(choices, order_records)
     status = order_status_of(F.col("payment_type"), F.col("payment_status"))
     j = j.withColumn("order_status", status)
     ships = F.col("order_status") == CONFIRMED
@@ -112,7 +112,7 @@ def final_payments(d: DataFrame) -> DataFrame:
         F.when(two, F.col("second_method")).otherwise(F.col("payment_method")).alias("payment_method"),
         F.when(two, F.col("second_status")).otherwise(F.col("first_payment_status")).alias("payment_status"),
         F.when(two, F.col("second_transaction_id")).otherwise(F.col("first_transaction_id")).alias("transaction_id"),
-        "order_status", "payment_type", "amount")
+        "order_status", "payment_type", "amount", "first_payment_status", "shipping_status")
 
 
 def all_attempts(d: DataFrame) -> DataFrame:
@@ -294,8 +294,7 @@ def leaderboard_from_checkouts(spark: SparkSession, base: str) -> DataFrame:
 def fulfilment_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Order counts per payment and delivery path."""
     ch, o, _, _ = inputs(spark, base)
-    f = final_payments(decisions(ch, o)).join(
-        decisions(ch, o).select("order_id", "first_payment_status", "shipping_status"), "order_id")
+    f = final_payments(decisions(ch, o))
     keys = ["payment_type", "first_payment_status", "order_status", "shipping_status",
             "final_payment_status"]
     g = f.withColumnRenamed("payment_status", "final_payment_status").groupBy(*keys).agg(

@@ -63,3 +63,10 @@ def test_no_job_uses_forbidden_operators(spark, data_root):
         if hits:
             offenders[name] = hits
     assert offenders == {}
+
+
+def test_checkout_decisions_read_the_choices_once(spark, data_root):
+    from orderpulse.plans import checkout
+
+    plan = final_plan(checkout.derive_order_status(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan parquet") == 1, "only the choices are read, and only once"

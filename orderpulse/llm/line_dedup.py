@@ -19,9 +19,10 @@ from orderpulse.llm.shared import read_table, written
 LINES_PER_CHUNK = 4
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, version, n_lines, chunks) per row, where chunks is the ordered
-    array of (n_lines, piece); version tells texts with one id apart.
+def chunked(docs: DataFrame, id_col: str, text_col: str, name_bits: int) -> DataFrame:
+    """(doc_id, version, n_lines, sizes, pieces, names) per row: for each chunk in
+    order its number of lines, its text and its name; version tells texts with one
+    id apart.
 
     The arrays are built in steps, and each step uses the one before it more than
     once; so Spark computes every array once per row and not once per element.
@@ -35,9 +36,11 @@ def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = rows.select("doc_id", "version", "lines", F.filter(
         F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & ends(i))).alias("stops"))
     before = lambda k: F.coalesce(F.get("stops", k - 1), F.lit(-1))
-    return rows.select("doc_id", "version", F.size("lines").alias("n_lines"), F.transform("stops", lambda stop, k: F.struct(
-        (stop - before(k)).alias("n_lines"),
-        F.array_join(F.slice("lines", before(k) + 2, stop - before(k)), "\n").alias("piece"))).alias("chunks"))
+    rows = rows.select("doc_id", "version", F.size("lines").cast("long").alias("n_lines"),
+                       F.transform("stops", lambda stop, k: stop - before(k)).alias("sizes"),
+                       F.transform("stops", lambda stop, k: F.array_join(
+                           F.slice("lines", before(k) + 2, stop - before(k)), "\n")).alias("pieces"))
+    return rows.select("*", F.transform("pieces", lambda piece: piece_name(piece, name_bits)).alias("names"))
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -50,15 +53,17 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one empty line.  Rows that share id and text lose the same chunks.
     ``name_bits`` shortens the chunk names, which costs time but no accuracy.
     """
-    texts = chunked(docs, id_col, text_col)
-    placed = texts.select("doc_id", "version", F.posexplode_outer("chunks").alias("at", "chunk")) \
-        .select("doc_id", "version", "at", piece_name(F.col("chunk.piece"), name_bits).alias("name"),
-                F.col("chunk.n_lines").alias("n_lines"), F.col("chunk.piece").alias("piece")).where("n_lines > 1")
-    ambiguous = twins(placed)
+    texts = written(chunked(docs, id_col, text_col, name_bits), "line-chunks")
+    # Chunks of one line always stay, so only the others are named and compared.
+    several = lambda *columns: texts.select("doc_id", "version", F.posexplode(F.arrays_zip("sizes", *columns))) \
+        .where("col.sizes > 1").select("doc_id", "version", F.col("pos").alias("at"),
+                                       *[F.col(f"col.{c}").alias(c[:-1]) for c in columns])
+    ambiguous = twins(several("names", "pieces"))
     if ambiguous is None:
-        placed = placed.withColumn("twin", F.lit(0))
+        placed = several("names").withColumn("twin", F.lit(0))
     else:
-        placed = placed.join(ambiguous, ["name", "piece"], "left").withColumn("twin", F.coalesce("twin", F.lit(0)))
+        placed = several("names", "pieces").join(ambiguous, ["name", "piece"], "left") \
+            .withColumn("twin", F.coalesce("twin", F.lit(0)))
     places = written(placed.select("doc_id", "version", "at", "name", "twin"), "chunk-places")
     place = F.struct("doc_id", "version", "at")
     first = places.groupBy("name", "twin").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")) \
@@ -66,12 +71,12 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gone = places.join(first, ["name", "twin"]).where(place != F.col("first")) \
         .groupBy("doc_id", "version").agg(F.collect_set("at").alias("gone"))
     other = gone.toDF("gone_id", "gone_version", "gone")
-    stays = F.filter("chunks", lambda c, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    lines = lambda chunks: F.aggregate(chunks, F.lit(0).cast("long"), lambda n, c: n + c["n_lines"])
+    staying = F.filter("pieces", lambda piece, i: ~F.array_contains("gone", i))
+    removed = F.aggregate("gone", F.lit(0).cast("long"), lambda n, i: n + F.get("sizes", i))
     return texts.join(other, texts["doc_id"].eqNullSafe(other["gone_id"])
                       & (texts["version"] == other["gone_version"]), "left") \
-        .select("doc_id", F.col("n_lines").cast("long"), (F.col("n_lines") - lines(stays)).alias("n_removed"),
-                F.array_join(F.transform(stays, lambda c: c["piece"]), "\n").alias("text"))
+        .select("doc_id", "n_lines", F.coalesce(removed, F.lit(0)).alias("n_removed"),
+                F.array_join(F.when(F.col("gone").isNull(), F.col("pieces")).otherwise(staying), "\n").alias("text"))
 
 
 def documents_line_dedup(spark: SparkSession, base: str) -> DataFrame:

@@ -42,14 +42,15 @@ LINE_COLUMNS = ["order_id", "order_time", "country", "customer_id", "product", "
                 "sold_by", "quantity", "amount", "lines"]
 
 
-def narrow_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
+def narrow_events(raw: DataFrame, keep_value: bool = False, max_delay_seconds: int | None = None) -> DataFrame:
     """Parse all kinds in one scan and keep only what fulfilment needs.
 
     Rows: kind, order_id, t (event time in microseconds; null for inventory,
     whose time does not matter), country and customer_id (customer events),
     items (inventory events).  Orders, payments and shipments that cannot be
     fulfilled (wrong status or no event time) are dropped here, before the
-    shuffle.
+    shuffle.  With ``max_delay_seconds``, so are events that reached the broker
+    later than that, and inventory events are timed like all others.
     """
     p = any_kind_fields(raw)
     k = F.col("key")
@@ -57,7 +58,10 @@ def narrow_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
             .when(k == "payment", F.col("_payment.paymentStatus") == PAID)
             .when(k == "shipment", F.col("_shipment.shippingStatus") == DELIVERED)
             .otherwise(F.lit(True)))
-    timed = (k == "inventory") | F.col("event_time").isNotNull()
+    untimed = (k == "inventory") if max_delay_seconds is None else F.lit(False)
+    timed = untimed | F.col("event_time").isNotNull()
+    if max_delay_seconds is not None:
+        timed &= F.unix_micros("timestamp") - F.unix_micros("event_time") <= max_delay_seconds * 1_000_000
     items = F.transform(
         F.col("_inventory.itemsOrdered"),
         lambda x: F.struct(x["product"].alias("product"), x["material"].alias("material"),
@@ -65,7 +69,7 @@ def narrow_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
                            parse_money(x["totalPrice"]).alias("amount")))
     cols = [
         k.alias("kind"), "order_id",
-        F.when(k != "inventory", F.unix_micros("event_time")).alias("t"),
+        F.when(~untimed, F.unix_micros("event_time")).alias("t"),
         F.col("_customer.address").alias("country"),
         F.col("_customer.customerId").try_cast("bigint").alias("customer_id"),
         F.when(k == "inventory", items).alias("items"),
@@ -76,13 +80,14 @@ def narrow_events(raw: DataFrame, keep_value: bool = False) -> DataFrame:
             .select(*cols))
 
 
-def weighted_events(raw: DataFrame, dedupe_messages: bool = False) -> DataFrame:
+def weighted_events(raw: DataFrame, dedupe_messages: bool = False,
+                    max_delay_seconds: int | None = None) -> DataFrame:
     """Narrow events with identical ones collapsed into one row with a copy
     count ``w``.  The collapse is an aggregate that combines partially before
     its shuffle, so even a message repeated very many times leaves each map
     task as one row.  With ``dedupe_messages`` a message repeated with the
     same key and byte-identical value counts once."""
-    ev = narrow_events(raw, keep_value=dedupe_messages)
+    ev = narrow_events(raw, dedupe_messages, max_delay_seconds)
     keys = ["kind", "order_id", "t", "country", "customer_id", "items"]
     if dedupe_messages:
         ev = ev.groupBy(*keys, "value").agg(F.lit(1).alias("_one")).drop("value", "_one")
@@ -90,10 +95,15 @@ def weighted_events(raw: DataFrame, dedupe_messages: bool = False) -> DataFrame:
 
 
 def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLERANCE_SECONDS,
-                          dedupe_messages: bool = False) -> DataFrame:
-    """Weighted fulfilled lines (see module docstring); columns LINE_COLUMNS."""
+                          dedupe_messages: bool = False, max_delay_seconds: int | None = None,
+                          inventory_tolerance_seconds: int | None = None) -> DataFrame:
+    """Weighted fulfilled lines (see module docstring); columns LINE_COLUMNS.
+
+    With ``max_delay_seconds`` only events that reached the broker within that
+    time count, and ``inventory_tolerance_seconds`` then bounds how far an
+    inventory event may lie from the order event."""
     tol = tolerance_seconds * 1_000_000
-    ev = weighted_events(raw, dedupe_messages)
+    ev = weighted_events(raw, dedupe_messages, max_delay_seconds)
     kind = F.col("kind")
 
     # Windows over every event of the order: payments and shipments in each
@@ -125,13 +135,15 @@ def fulfilled_line_groups(raw: DataFrame, tolerance_seconds: int = DEFAULT_TOLER
                  .agg(F.sum(F.col("v") * F.col("w_c")).alias("mult")))
 
     items = (ev.where((kind == "inventory") & (F.col("v_order") > 0))
-             .select("order_id", "w", F.explode("items").alias("it"))
-             .groupBy("order_id", F.col("it.product").alias("product"),
+             .select("order_id", F.col("t").alias("t_i"), "w", F.explode("items").alias("it"))
+             .groupBy("order_id", "t_i", F.col("it.product").alias("product"),
                       F.col("it.material").alias("material"), F.col("it.sold_by").alias("sold_by"),
                       F.col("it.quantity").alias("quantity"), F.col("it.amount").alias("amount"))
              .agg(F.sum("w").alias("wi")))
 
     lines = per_order.join(items, "order_id")
+    if inventory_tolerance_seconds is not None:
+        lines = lines.where(F.abs(F.col("t_i") - F.col("t_o")) <= inventory_tolerance_seconds * 1_000_000)
     return lines.select(
         "order_id", F.timestamp_micros("t_o").alias("order_time"), "country", "customer_id",
         "product", "material", "sold_by", "quantity", "amount",

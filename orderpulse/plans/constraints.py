@@ -22,6 +22,7 @@ from orderpulse.plans import payments as pay
 from orderpulse.plans import profiles as prof
 from orderpulse.plans import shipments as shp
 from orderpulse.plans.keys import entity_keys, key_collisions
+from orderpulse.session import scratch_path
 from orderpulse.sources.tables import read_table
 
 DECIMAL_10_2_LIMIT = 10 ** 8  # decimal(10,2) holds absolute values below this
@@ -183,8 +184,8 @@ def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPE
 
 def loaded_tables(spark: SparkSession, base: str,
                   profiles: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Run every load once, keeping its tables cached, so that the checks read
-    each loaded table once instead of recomputing the load per check."""
+    """Run every load once and write its tables to the shared checkpoint folder,
+    so that the checks read each loaded table instead of recomputing its load."""
     if profiles is None:
         profiles = prof.profile_records(spark, base)
     catalog = cat.catalog_records(spark, base)
@@ -208,7 +209,13 @@ def loaded_tables(spark: SparkSession, base: str,
     }
     for level in prof.LEVELS:
         t[level] = prof.geography_level(acc, level)
-    return {k: v.persist() for k, v in t.items()}
+    return {name: _written(table, name) for name, table in t.items()}
+
+
+def _written(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
@@ -302,47 +309,3 @@ def cascade_rekey(tables: dict[str, DataFrame], root: str, changes: DataFrame, k
     for b in blockers:
         block = b if block is None else block.unionByName(b)
     return rekeyed, block
-
-
-def cascade_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Impact of deleting every customer, every offer and every shipment, and
-    of re-keying customers to their normalized mobile numbers: per (root,
-    affected table, effect) the rows removed or re-keyed by cascade, or that
-    block the change."""
-    tables = loaded_tables(spark, base)
-    plans = {
-        "customer_bio": tables["customer_bio"].select("mobile_number"),
-        "offer_terms": tables["offer_terms"].select("offer_id"),
-        "shipment_order": tables["shipment_order"].select("order_id"),
-    }
-    out = []
-    for root, deleted in plans.items():
-        removed, blocks = cascade_delete(tables, root, deleted)
-        for t, df in removed.items():
-            out.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(root).alias("root"), F.lit(t).alias("table"), F.lit("removed").alias("effect"), "rows"))
-        if blocks is not None:
-            out.append(blocks.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(root).alias("root"), "table", F.lit("blocks").alias("effect"), "rows"))
-    # Key change: customers whose stored mobile number differs from its
-    # normalized international form get the normalized number as key.
-    from orderpulse.functions.phone import normalize_phone
-    bio = tables["customer_bio"]
-    country = tables["address"].select("mobile_number", "country")
-    changes = (bio.join(country, "mobile_number")
-               .select("mobile_number",
-                       normalize_phone(F.col("mobile_number"), F.col("country")).alias("new_mobile_number"))
-               .where(F.col("new_mobile_number").isNotNull()
-                      & (F.col("new_mobile_number") != F.col("mobile_number"))))
-    rekeyed, blocks = cascade_rekey(tables, "customer_bio", changes, ["mobile_number"])
-    for t, df in rekeyed.items():
-        out.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("customer_bio").alias("root"), F.lit(t).alias("table"),
-            F.lit("rekeyed").alias("effect"), "rows"))
-    if blocks is not None:
-        out.append(blocks.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("customer_bio").alias("root"), "table", F.lit("blocks_rekey").alias("effect"), "rows"))
-    res = out[0]
-    for p in out[1:]:
-        res = res.unionByName(p)
-    return res

@@ -173,6 +173,15 @@ def customer_directory(spark: SparkSession, base: str) -> DataFrame:
     return directory_from_records(profile_records(spark, base))
 
 
+def customer_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Customers with their contact fields and the address nested under address."""
+    return customer_directory(spark, base).select(
+        F.col("customer_id").alias("id"), F.col("customer_name").alias("name"),
+        F.col("mobile_number").alias("mobileNumber"), F.col("email_id").alias("emailId"),
+        F.struct("street", "city", "state", F.col("postalcode").alias("postalCode"), "country",
+                 F.col("full_address").alias("fullAddress")).alias("address"))
+
+
 def resolve_geography(spark: SparkSession, base: str) -> DataFrame:
     """Stable ids of each accepted sign-up's five name-path levels."""
     acc = accepted_records(profile_records(spark, base))

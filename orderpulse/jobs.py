@@ -20,7 +20,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from orderpulse.plans import catalog, checkout, leaderboards, orders, payments, profiles, shipments
-from orderpulse.sources.sinks import save_tables
+from orderpulse.sources.sinks import read_stored, save_tables
 from orderpulse.sources.tables import read_table
 
 
@@ -33,7 +33,8 @@ def run_load(spark: SparkSession, base: str, out: str) -> None:
     save_tables(orders.load_orders(ord_rec, prof_rec, cat_rec, read_table(spark, base, "status_records")),
                 f"{out}/orders", orders.TABLE_KEYS)
     loaded = orders.loaded_orders(ord_rec, prof_rec)
-    save_tables(payments.load_payments(payments.payment_records(spark, base), loaded),
+    paid = read_stored(spark, f"{out}/payments/payment_transaction")
+    save_tables(payments.load_payments(payments.payment_records(spark, base), loaded, paid),
                 f"{out}/payments", payments.TABLE_KEYS)
     save_tables(shipments.load_shipments(shipments.shipment_records(spark, base), loaded),
                 f"{out}/shipments", shipments.TABLE_KEYS)

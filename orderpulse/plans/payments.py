@@ -120,10 +120,16 @@ def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
                      | (F.col("recorded_payments") == 0))
 
 
-def load_payments(records: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+def load_payments(records: DataFrame, orders: DataFrame, stored: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All payment tables for one delivery.  A payment whose transaction id and
+    order are in ``stored``, the transactions of earlier deliveries, is left out."""
+    transactions = payment_transactions(records, orders)
+    if stored is not None:  # a null transaction id equals none, so it never clashes
+        transactions = transactions.join(stored.select("transaction_id", "order_id"), ["transaction_id", "order_id"],
+                                         "left_anti").select(transactions.columns)
     return {
         "payment_dimensions": payment_dimensions(records),
-        "payment_transaction": payment_transactions(records, orders),
+        "payment_transaction": transactions,
         "rejects": payment_rejects(records, orders),
     }
 

@@ -3,7 +3,8 @@
 A text's lines are grouped into chunks where a rolling hash over two
 neighbouring lines says so.  Inserting or deleting lines moves only the nearest
 boundaries, so a passage that documents share falls into the same chunks in
-each.  Chunks are named by hashes, and the names are verified by comparing the
+each.  A chunk has at least two lines, unless the text itself has only one; so
+every line of a longer text is compared.  Chunks are named by hashes, and the names are verified by comparing the
 chunks themselves once per distinct chunk.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from orderpulse.llm.pieces import piece_name, twins
 from orderpulse.llm.shared import read_table, written
 
-#: One of so many line pairs ends a chunk.
+#: One of so many line pairs may end a chunk.
 LINES_PER_CHUNK = 4
 
 
@@ -31,10 +32,12 @@ def chunked(docs: DataFrame, id_col: str, text_col: str, name_bits: int) -> Data
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"),
                        F.split(text, "\n").alias("lines"))
     rows = rows.select("doc_id", "version", "lines", F.transform("lines", lambda line: F.xxhash64(line)).alias("names"))
-    ends = lambda i: F.pmod(F.xxhash64(F.get("names", i - 1), F.get("names", i)), F.lit(LINES_PER_CHUNK)) == 0
+    ends = lambda i: (i > 0) & (F.pmod(F.xxhash64(F.get("names", i - 1), F.get("names", i)), F.lit(LINES_PER_CHUNK)) == 0)
     last = F.size("lines") - 1
+    # Of neighbouring ends only the first counts, and none leaves a single last line.
     rows = rows.select("doc_id", "version", "lines", F.filter(
-        F.sequence(F.lit(0), last), lambda i: (i == last) | ((i > 0) & ends(i))).alias("stops"))
+        F.sequence(F.lit(0), last),
+        lambda i: (i == last) | ((i != last - 1) & ends(i) & ~ends(i - 1))).alias("stops"))
     before = lambda k: F.coalesce(F.get("stops", k - 1), F.lit(-1))
     rows = rows.select("doc_id", "version", F.size("lines").cast("long").alias("n_lines"),
                        F.transform("stops", lambda stop, k: stop - before(k)).alias("sizes"),
@@ -54,7 +57,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``name_bits`` shortens the chunk names, which costs time but no accuracy.
     """
     texts = written(chunked(docs, id_col, text_col, name_bits), "line-chunks")
-    # Chunks of one line always stay, so only the others are named and compared.
+    # Texts of one line always stay, so only the others' chunks are compared.
     several = lambda *columns: texts.select("doc_id", "version", F.posexplode(F.arrays_zip("sizes", *columns))) \
         .where("col.sizes > 1").select("doc_id", "version", F.col("pos").alias("at"),
                                        *[F.col(f"col.{c}").alias(c[:-1]) for c in columns])

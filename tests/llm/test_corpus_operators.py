@@ -198,6 +198,16 @@ def test_line_chunks(docs, bits):
             assert row.text == (TEXTS[i] or "")
 
 
+def test_copies_of_several_lines_lose_every_line(spark):
+    texts = ["\n".join(words(100 * n + i, 3) for i in range(n)) for n in range(2, 40)]
+    rows = [(i, t) for i, t in enumerate(texts + texts)]
+    got = by_id(line_dedup.repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        assert (got[i].n_removed, got[i].text) == (0, text)
+        copy = got[i + len(texts)]
+        assert (copy.n_removed, copy.text) == (copy.n_lines, "")
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

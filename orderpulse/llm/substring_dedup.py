@@ -23,7 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.names import U64, mixed, span_names, word_names
@@ -192,13 +192,19 @@ def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
 
 
+def text_version(text: Column) -> Column:
+    """A hash that tells texts with one id, or without an id, apart."""
+    return F.xxhash64(text)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       window: int = WINDOW, blocks: int | None = None) -> DataFrame:
     """Remove every word that is covered by a window of ``window`` words whose
     word sequence also starts anywhere else, in the same document or another.
 
-    Returns one row per input row: doc_id, n_words, n_removed, kept_sha256 and
-    kept_text (the words that stay, joined by one space).  All copies of a
+    Returns one row per input row: doc_id, version (a hash that tells texts with
+    one id apart), n_words, n_removed, kept_sha256 and kept_text (the words that
+    stay, joined by one space).  All copies of a
     passage go; windows are judged on the input, not on what is left.  Words are
     what lies between separators (space, tab to carriage return), compared
     unchanged.  A null text has no words; a text shorter than the window loses
@@ -236,29 +242,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             words = text.split()
             kept.append(b" ".join(words if stays[a:b].all() else compress(words, stays[a:b].tolist())))
         removed = np.concatenate(([0], np.cumsum(~stays)))[block.bounds]
-        return pa.table([table["doc_id"], pa.array(np.diff(block.bounds)), pa.array(np.diff(removed)),
+        return pa.table([table["doc_id"], table["version"], pa.array(np.diff(block.bounds)), pa.array(np.diff(removed)),
                          pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
-                        names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+                        names=["doc_id", "version", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("block"),
-                        F.col(id_col).cast("long").alias("doc_id"),
+                        F.col(id_col).cast("long").alias("doc_id"), text_version(F.col(text_col)).alias("version"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     by_block = lambda df: df.groupBy("block")
     symbols = by_block(dealt).applyInArrow(ask_symbols, ASKED).groupBy("part").applyInArrow(_answer, SHARED)
     passages = by_block(dealt).cogroup(by_block(symbols)).applyInArrow(ask_passages, ASKED) \
         .groupBy("part").applyInArrow(_answer, SHARED)
     return by_block(dealt).cogroup(by_block(passages)).applyInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text binary") \
+        cut, "doc_id long, version long, n_words long, n_removed long, kept_sha256 string, kept_text binary") \
         .withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages cut out of their texts, and n_chars set
     to the new length.  Texts without a repeated passage stay as they are."""
-    text, id_ = free_name(docs, "kept_text"), free_name(docs, "cut_id")
-    cuts = repeated_passages(docs).where("n_removed > 0").select(F.col("doc_id").alias(id_), F.col("kept_text").alias(text)) \
-        .dropDuplicates([id_])
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts[id_]), "left")
+    text, key = free_name(docs, "kept_text"), free_name(docs, "cut_key")
+    # Within a struct null equals null.  As one column, the key serves both the
+    # grouping and the join, so the cut texts are shuffled once.
+    cuts = repeated_passages(docs).where("n_removed > 0") \
+        .select(F.struct("doc_id", "version").alias(key), F.col("kept_text").alias(text)).dropDuplicates([key])
+    own = F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_version(docs["text"]).alias("version"))
+    joined = docs.join(cuts, own == cuts[key], "left")
     new = {"text": F.coalesce(text, docs["text"]),
            "n_chars": F.when(F.col(text).isNull(), docs["n_chars"]).otherwise(F.length(text))}
     return joined.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else docs[c] for c in docs.columns])
@@ -266,4 +275,4 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
 def documents_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What each text of the documents table loses to repeated passages."""
-    return repeated_passages(read_table(spark, base, "documents")).drop("kept_text")
+    return repeated_passages(read_table(spark, base, "documents")).drop("version", "kept_text")

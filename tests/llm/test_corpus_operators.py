@@ -208,6 +208,17 @@ def test_copies_of_several_lines_lose_every_line(spark):
         assert (copy.n_removed, copy.text) == (copy.n_lines, "")
 
 
+def test_documents_without_an_own_id_keep_their_texts(spark):
+    shared = words(7, 40)
+    texts = [(None, f"first {shared}"), (None, f"second {shared}"), (None, "short"), (None, None),
+             (1, f"third {shared}"), (1, "other")]
+    rows = [(i, t, "en", "made up", len(t or ""), 0, 0) for i, t in texts]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(((r.doc_id, r.text, r.n_chars) for r in got), key=str) == sorted(
+        [(None, "first", 5), (None, "second", 6), (None, "short", 5), (None, None, 0), (1, "third", 5), (1, "other", 5)],
+        key=str)
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -6,7 +6,7 @@ from decimal import Decimal
 from itertools import combinations
 from random import Random
 
-from orderpulse.plans.change_requests import judge_changes, reached_rows
+from orderpulse.plans.change_requests import judge_changes, reached_rows, with_outcomes, write_changes
 from orderpulse.plans.insights import late_sales, product_pairs, stock_after, value_distribution
 
 from tests.events import EventLog
@@ -97,6 +97,56 @@ def test_change_requests(spark):
     assert [(r.outcome, r.affected_rows) for r in got] == [c[5:] for c in cases]
 
 
+def test_changes_are_written(spark, tmp_path):
+    def table(columns, *rows):
+        return spark.createDataFrame(list(rows), columns)
+    place = "country string"
+    tables = {
+        "customer_bio": table("customer_id long", (1,), (2,), (3,)),
+        "address": table("customer_id long, country string", (1, "India"), (2, "India"), (3, "Peru")),
+        **{lv: table(place, ("India",), ("Peru",)) for lv in ("country", "state", "city", "postalcode", "street")},
+        "catalog_names": table("dimension string, name string", ("product", "Lamp"), ("product", "Desk"), ("seller", "Lamp")),
+        "offer_terms": table("product_name string, material_name string, seller_name string, offer_id long, created_at int",
+                             ("Lamp", "Oak", "Lamp", 7, 0), ("Desk", "Oak", "Lamp", 8, 0)),
+        "product_category": table("product_name string, category_name string", ("Lamp", "Light"), ("Desk", "Work")),
+        "customer_order": table("order_id string, customer_id long", ("o", 2), ("bare", 2)),
+        "order_products": table("order_id string, offer_id long", ("o", 7)),
+        **{name: table("order_id string", ("o",)) for name in ("order_summary", "order_status", "payment_transaction")},
+        "shipment_order": table("order_id string", ("bare",), ("o",)),
+        "shipment_tracker": table("order_id string, tracker_id string", ("bare", "t"), ("o", "u")),
+        "shipment_status": table("tracker_id string", ("t",), ("t",), ("u",)),
+    }
+    cases = [("customer", 1, None, 9, None), ("customer", 3, None, 9, None), ("customer", 3, None, None, None),
+             ("customer", 2, None, None, None), ("country", None, "India", None, "Bharat"),
+             ("country", None, "India", None, None), ("product", None, "Lamp", None, "Lantern"),
+             ("product", None, "Desk", None, None), ("seller", None, "Lamp", None, None), ("order", None, "bare", None, None),
+             ("order", None, "o", None, None), ("tracker", None, "u", None, "v"), ("seller", None, "Lamp", None, None)]
+    asked = spark.createDataFrame([(i, *c, i) for i, c in enumerate(cases)],
+                                  "request_id long, entity string, customer_id long, key string, new_customer_id long, "
+                                  "new_key string, created_at int")
+    write_changes(tables, with_outcomes(asked, reached_rows(tables)), str(tmp_path))
+    stored = lambda name: sorted(map(tuple, spark.read.parquet(f"{tmp_path}/{name}").collect()))
+    # The first of two requests for one row or one new key is made.
+    assert stored("customer_bio") == [(2,), (9,)]
+    assert stored("address") == [(2, "Bharat"), (9, "Bharat")]
+    assert stored("country") == stored("street") == [("Bharat",), ("Peru",)]
+    assert stored("catalog_names") == [("product", "Lantern"), ("seller", "Lamp")]
+    assert stored("offer_terms") == [("Lantern", "Oak", "Lamp", 7, 0)]
+    assert stored("product_quantity") == [("Lantern", "Oak", "Lamp", 100, 0)]
+    assert stored("product_category") == [("Lantern", "Light")]
+    assert stored("customer_order") == [("o", 2)] and stored("order_products") == [("o", 7)]
+    assert stored("shipment_order") == [("o",)] and stored("shipment_tracker") == [("o", "v")]
+    assert stored("shipment_status") == [("v",)]
+    assert stored("blocked_requests") == [(3, "customer", "2"), (8, "seller", "Lamp"), (10, "order", "o"), (12, "seller", "Lamp")]
+    line = '{"order_id":"o","offer_id":7}'
+    assert stored("blocking_rows") == [
+        ("customer", "2", "customer_order", '{"order_id":"bare","customer_id":2}'),
+        ("customer", "2", "customer_order", '{"order_id":"o","customer_id":2}'),
+        ("order", "o", "order_products", line), *[("order", "o", name, '{"order_id":"o"}') for name in (
+            "order_status", "order_summary", "payment_transaction")],
+        ("seller", "Lamp", "order_products", line)]
+
+
 def test_customer_documents_unnest_to_the_directory(spark, data_root):
     from orderpulse.plans.profiles import customer_directory, customer_documents
     base = f"{data_root}/sf0.001"

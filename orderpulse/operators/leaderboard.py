@@ -64,7 +64,7 @@ def top_n(ranked: DataFrame, n: int | None, rank_col: str = "rank") -> DataFrame
 
 
 def rank_distributed(df: DataFrame, partition: Sequence[str], measure: str,
-                     ties: Sequence[str], name: str) -> DataFrame:
+                     ties: Sequence[str], name: str, number_type: str = "int") -> DataFrame:
     """The same row numbers as ``rank_within``, without putting a whole
     partition into one task.
 
@@ -93,4 +93,4 @@ def rank_distributed(df: DataFrame, partition: Sequence[str], measure: str,
     cond = [numbered[c].eqNullSafe(offsets[f"_k{i}"]) for i, c in enumerate(partition)]
     cond.append(numbered["_range"] == offsets["_r"])
     j = numbered.join(offsets, cond)
-    return j.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(name))
+    return j.select(*df.columns, (F.col("_local") + F.col("_offset")).cast(number_type).alias(name))

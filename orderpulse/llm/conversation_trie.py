@@ -65,12 +65,12 @@ def burst(distinct: DataFrame, container: int) -> tuple[DataFrame, DataFrame]:
     common = F.udf(lambda low, high: shared_turns(bytes(low), bytes(high)), IntegerType())
     smallest, total = distinct.agg(F.min("conv_id"), F.sum("n_convs")).first()
     path = F.array(F.struct(F.lit(smallest).cast("long").alias("conv_id"), F.lit(0).alias("depth")))
-    heads = distinct.sparkSession.range(0 if smallest is None else 1).select(
+    heads = written(distinct.sparkSession.range(0 if smallest is None else 1).select(
         F.lit(smallest).cast("long").alias("conv_id"), F.lit(0).alias("depth"), F.lit(None).cast("long").alias("above_id"),
         F.lit(-1).alias("above_depth"), F.array().cast("array<int>").alias("words"),
-        F.lit(total).cast("long").alias("n_convs"), path.alias("path"))
-    dealt = distinct.select("*", F.lit(smallest).cast("long").alias("head_id"), F.lit(0).alias("head_depth"),
-                            path.alias("path"), following("0").alias("next_turn"))
+        F.lit(total).cast("long").alias("n_convs"), path.alias("path")), "trie-heads")
+    dealt = written(distinct.select("*", F.lit(smallest).cast("long").alias("head_id"), F.lit(0).alias("head_depth"),
+                                    path.alias("path"), following("0").alias("next_turn")), "trie-containers")
     while True:
         size = F.sum(F.size("words") - F.col("head_depth"))
         full = dealt.groupBy(*CONTAINER_KEY).agg(size.alias("size"), F.count(F.lit(1)).alias("n")) \

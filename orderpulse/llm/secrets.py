@@ -128,10 +128,13 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def documents_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Findings in the whole documents table, counted by kind and listed as text."""
     base_only = F.filter("spans", lambda s: s["kind"] != "novel")
     return find_secrets(read_table(spark, base, "documents")).select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS),
+        "doc_id", *map(_number, KINDS),
         F.sha2(_listed(base_only), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Secret scans.  All credentials are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -55,3 +56,12 @@ def test_a_secret_in_many_copies_stays_new(spark):
     key = made_up(40)
     docs = spark.createDataFrame([(i, f"signature {key} of {i}") for i in range(300)], "doc_id long, text string")
     assert all(len(r.spans) == 1 for r in secrets.find_secrets(docs).collect())
+
+
+def test_listed_findings(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row in secrets.documents_secrets(spark, str(tmp_path)).collect():
+        want = base_spans(TEXTS[row.doc_id])
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(s[0] == k for s in want) for k in secrets.KINDS[:3])
+        listed = ",".join("%s:%d:%d" % s for s in want)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans == listed

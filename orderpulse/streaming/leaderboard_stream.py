@@ -20,8 +20,8 @@ resumes where it left off.
 
 from __future__ import annotations
 
-import json
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ from orderpulse.operators.leaderboard import PRODUCT_KEY, merge_totals, rank_bot
 from orderpulse.schemas import EVENT_ENVELOPE
 from orderpulse.session import scratch_path
 from orderpulse.sources import snapshots
-from orderpulse.sources.tables import table_path
+from orderpulse.sources.tables import read_table, table_path
+from orderpulse.streaming.progress import ProgressLog, reports, totals as report_totals
 
 WATERMARK = "30 minutes"
 BAND_SECONDS = 15 * 60
@@ -138,14 +139,15 @@ def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], c
           snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
           processing_time: str | None = None, rocksdb_state: bool = False,
-          daily_root: str | None = None):
+          daily_root: str | None = None, log: ProgressLog | None = None):
     """Start the job over the event files under ``source``, over a streaming
     envelope DataFrame such as ``broker.read_event_stream(...)``, or over a
     mapping from kind to its own stream (``broker.read_kind_streams(...)``).
 
     ``rocksdb_state`` keeps join state in RocksDB on local disk instead of
     executor memory, for state larger than memory; it must be chosen before
-    the first run of a checkpoint."""
+    the first run of a checkpoint.  ``log`` saves the report of every
+    micro-batch, under the name that it was given."""
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     if isinstance(source, (DataFrame, dict)):
@@ -161,6 +163,9 @@ def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], c
     raw = {k: envelope(v) for k, v in raw.items()} if isinstance(raw, dict) else envelope(raw)
     writer = (fulfilled_stream(raw).writeStream.foreachBatch(batch_writer(snapshot_root, daily_root))
               .option("checkpointLocation", checkpoint).outputMode("append"))
+    if log is not None:
+        spark.streams.addListener(log)
+        writer = writer.queryName(log.name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -168,35 +173,23 @@ def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], c
     return writer.start()
 
 
-def stream_stats(progress: list[dict]) -> dict:
-    """Totals over the progress reports of a run."""
-    dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
-                  for p in progress for op in p.get("stateOperators", []))
-    state = max([sum(int(op.get("numRowsTotal", 0)) for op in p.get("stateOperators", []))
-                 for p in progress] or [0])
-    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-    secs = sum(p.get("durationMs", {}).get("triggerExecution", 0) for p in progress) / 1000.0
-    return {"rows_dropped_by_watermark": float(dropped), "input_rows": float(rows),
-            "rows_per_second": rows / secs if secs else 0.0, "peak_state_rows": float(state),
-            "batches": float(len(progress))}
-
-
 def run_to_end(spark: SparkSession, source: str, workdir: str,
                files_per_trigger: int | None = None, keep_days: bool = False) -> DataFrame:
     """Consume everything available, then return the ranked leaderboard.
-    Run statistics (rows dropped by the watermarks, input rows, rows per
-    second, peak join-state rows, batches) are written next to the
-    snapshots, in the ``stream_stats`` table."""
+
+    The report of every micro-batch is kept in the ``progress`` folder next to
+    the snapshots, across restarts, and their totals in ``stream_stats``."""
     checkpoint = os.path.join(workdir, "checkpoint")
     root = os.path.join(workdir, "snapshots")
     daily_root = os.path.join(workdir, "daily") if keep_days else None
+    log = ProgressLog(spark, f"leaderboard-{uuid.uuid4().hex}", os.path.join(workdir, "progress"))
     q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger,
-              daily_root=daily_root)
+              daily_root=daily_root, log=log)
     q.awaitTermination()
-    progress = [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
-    stats = stream_stats(progress)
-    (spark.createDataFrame([tuple(stats.values())], ", ".join(f"{k} double" for k in stats))
-     .coalesce(1).write.mode("overwrite").json(os.path.join(workdir, "stream_stats")))
+    if not log.ended.wait(timeout=300):  # the last reports come a little after the end
+        raise TimeoutError("the reports of the last micro-batches did not arrive")
+    report_totals(reports(spark, log.root)).coalesce(1).write.mode("overwrite") \
+        .json(os.path.join(workdir, "stream_stats"))
     stored = snapshots.latest_before(spark, root, None)
     if stored is None:
         schema = ("country string, product string, material string, total_quantity bigint, "
@@ -215,3 +208,47 @@ def stream_source_path(path: str) -> str:
     """A path the file stream source accepts for a table: a folder is used as
     is; a single-file table is matched by a glob so its folder is the base."""
     return path if path.endswith("/") or "*" in path else path + "*"
+
+
+#: The joins of ``fulfilled_stream`` by the events that they add to an order, in
+#: the order in which Spark reports them: the last join comes first.
+JOINS = ["inventory", "customer", "shipment", "payment"]
+
+
+def late_rows(reports: DataFrame) -> DataFrame:
+    """Rows that came behind the watermark, per micro-batch and join.
+
+    An event that is dropped counts at the join that first meets it: orders at
+    the one with payments, any other kind at its own."""
+    joins = F.array(*map(F.lit, JOINS))
+    return (reports.select(F.col("batchId").alias("batch_id"), F.col("timestamp").alias("started_at"),
+                           F.col("eventTime.watermark").alias("watermark"), "numInputRows",
+                           F.posexplode("stateOperators").alias("at", "op"))
+            .select("batch_id", "started_at", "watermark", F.col("numInputRows").alias("input_rows"),
+                    F.element_at(joins, F.col("at") + 1).alias("join"),
+                    F.col("op.numRowsDroppedByWatermark").alias("rows_dropped")))
+
+
+def replay_files(events: DataFrame, folder: str, parts: int, files: int = 1) -> None:
+    """Store events in ``parts`` groups of at most ``files`` files that cover equal
+    spans of broker time and follow each other, so that a stream that takes
+    ``files`` files at a time meets the events as they came."""
+    first, last = events.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    if first is None:
+        events.write.parquet(f"{folder}/part=0")
+        return
+    span = (last - first) // parts + 1
+    for part in range(parts):  # one after the other: a stream takes files in the order of their times
+        start_at = first + part * span
+        events.where(F.unix_micros("timestamp").between(start_at, start_at + span - 1)) \
+            .coalesce(files).write.parquet(f"{folder}/part={part}")
+
+
+def stream_late_rows(spark: SparkSession, base: str, parts: int = 12, files: int = 1) -> DataFrame:
+    """Replay the event table in broker order and report what each watermark dropped.
+
+    Each of the ``parts`` micro-batches has ``files`` files, to be raised with the data."""
+    workdir = scratch_path(spark, "late-rows")
+    replay_files(read_table(spark, base, "order_events"), f"{workdir}/events", parts, files)
+    run_to_end(spark, f"{workdir}/events/*", workdir, files_per_trigger=files)
+    return late_rows(reports(spark, f"{workdir}/progress"))

@@ -75,6 +75,31 @@ def test_late_order_is_dropped_and_counted(spark, tmp_path):
     assert stats["rows_dropped_by_watermark"] > 0
 
 
+def test_every_late_row_is_counted(spark, tmp_path):
+    """Spark is told to remember two reports only; the run has many more batches."""
+    from orderpulse.streaming.leaderboard_stream import late_rows
+    from orderpulse.streaming.progress import reports
+    from tests.events import EventLog
+    lamp = [("Lamp", "Brass", 1, "₹1.00")]
+    src, late = tmp_path / "events", 0
+    for i in range(8):
+        log = EventLog()
+        if i >= 2 and i % 2 == 0:  # these orders come hours behind the others
+            log.order(f"late{i}", "India", lamp)
+            late += 1
+        t = 360 + 10 * i
+        log.order(f"o{i}", "India", lamp, order_t=t, pay_t=t, ship_t=t, cust_t=t, inv_t=t)
+        write_split(spark, log.rows, str(src / f"f{i}"), 1)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        run_to_end(spark, str(src) + "/*/*", str(tmp_path / "work"), files_per_trigger=1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    got = late_rows(reports(spark, str(tmp_path / "work" / "progress"))).groupBy("join").sum("rows_dropped").collect()
+    # A late order event is dropped where payments are joined, beside the payment itself.
+    assert dict(map(tuple, got)) == {"payment": 2 * late, "shipment": late, "customer": late, "inventory": late}
+
+
 def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
     from orderpulse.plans.leaderboards import windowed_leaderboard
     from orderpulse.sources import snapshots as snaps

@@ -2,14 +2,15 @@
 
     python -m orderpulse.jobs load          --base IN --out OUT
     python -m orderpulse.jobs leaderboards  --base IN --out OUT
-    python -m orderpulse.jobs process       --base IN --out OUT
+    python -m orderpulse.jobs process       --base IN --out OUT [--tables TABLES]
     python -m orderpulse.jobs stream        --source EVENTS --out OUT [--trigger "30 seconds"]
 
-``load`` appends every operational table and its rejects; a rerun adds
-nothing.  ``leaderboards`` writes the keyed leaderboard snapshot (both
+``load`` delivers the records that no earlier run has seen to the stored tables;
+those whose customer or order is missing wait for a later run.  ``leaderboards`` writes the keyed leaderboard snapshot (both
 measures) and the quarantine of unusable messages.  ``process`` runs order
-processing and writes the payment and shipment requests, the order documents
-and the five events per order, grouped by topic.  ``stream`` runs the
+processing and writes the order, payment and shipment requests, the order documents
+and the five events per order, grouped by topic; with ``--tables`` it also loads
+the requests.  ``stream`` runs the
 continuous leaderboard job.
 """
 
@@ -19,25 +20,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from orderpulse.plans import catalog, checkout, leaderboards, orders, payments, profiles, shipments
-from orderpulse.sources.sinks import read_stored, save_tables
-from orderpulse.sources.tables import read_table
+from orderpulse.plans import checkout, deliveries, leaderboards, recording
 
 
 def run_load(spark: SparkSession, base: str, out: str) -> None:
-    cat_rec = catalog.catalog_records(spark, base)
-    prof_rec = profiles.profile_records(spark, base)
-    ord_rec = orders.order_records(spark, base)
-    save_tables(catalog.load_catalog(cat_rec), f"{out}/catalog", catalog.TABLE_KEYS)
-    save_tables(profiles.load_profiles(prof_rec), f"{out}/profiles", profiles.TABLE_KEYS)
-    save_tables(orders.load_orders(ord_rec, prof_rec, cat_rec, read_table(spark, base, "status_records")),
-                f"{out}/orders", orders.TABLE_KEYS)
-    loaded = orders.loaded_orders(ord_rec, prof_rec)
-    paid = read_stored(spark, f"{out}/payments/payment_transaction")
-    save_tables(payments.load_payments(payments.payment_records(spark, base), loaded, paid),
-                f"{out}/payments", payments.TABLE_KEYS)
-    save_tables(shipments.load_shipments(shipments.shipment_records(spark, base), loaded),
-                f"{out}/shipments", shipments.TABLE_KEYS)
+    store = deliveries.Store(spark, out)
+    deliveries.deliver(store, deliveries.raw_records(spark, base), deliveries.next_number(store))
 
 
 def run_leaderboards(spark: SparkSession, base: str, out: str) -> None:
@@ -46,16 +34,13 @@ def run_leaderboards(spark: SparkSession, base: str, out: str) -> None:
     leaderboards.event_quarantine(spark, base).write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
-def run_process(spark: SparkSession, base: str, out: str) -> None:
-    ch, o, p, c = checkout.inputs(spark, base)
-    d = checkout.decisions(ch, o)
-    docs = checkout.documents(ch, o, p, c).persist()
-    orders.order_requests(spark, base).write.mode("overwrite").parquet(f"{out}/order_requests")
-    checkout.all_attempts(d).write.mode("overwrite").parquet(f"{out}/payment_requests")
-    checkout.shipment_requests_from(d, o, p).write.mode("overwrite").parquet(f"{out}/shipment_requests")
-    docs.drop("customer_id", "transaction_id", "decided_at").write.mode("overwrite").parquet(f"{out}/documents")
+def run_process(spark: SparkSession, base: str, out: str, tables: str | None = None) -> None:
+    requests = recording.write_requests(spark, base, out)
+    docs = spark.read.parquet(f"{out}/documents")
     checkout.fan_out(docs).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/events")
-    docs.unpersist()
+    if tables is not None:
+        store = deliveries.Store(spark, tables)
+        deliveries.deliver(store, requests, deliveries.next_number(store))
 
 
 def main(argv=None) -> None:
@@ -64,6 +49,7 @@ def main(argv=None) -> None:
     ap.add_argument("--base")
     ap.add_argument("--source")
     ap.add_argument("--out", required=True)
+    ap.add_argument("--tables", help="process: also load the written requests into the tables that load stored here")
     ap.add_argument("--trigger", default=None)
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
@@ -76,7 +62,7 @@ def main(argv=None) -> None:
     elif args.command == "leaderboards":
         run_leaderboards(spark, args.base, args.out)
     elif args.command == "process":
-        run_process(spark, args.base, args.out)
+        run_process(spark, args.base, args.out, args.tables)
     else:
         from orderpulse.streaming.leaderboard_stream import start
         q = start(spark, args.source, f"{args.out}/checkpoint", f"{args.out}/snapshots",

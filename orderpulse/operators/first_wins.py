@@ -40,23 +40,17 @@ def insert_if_absent(new_rows: DataFrame, existing: DataFrame | None, key: Seque
     return new_rows.join(stored, cond, "left_anti")
 
 
-def load_first(rows: DataFrame, existing: DataFrame | None, key: Sequence[str],
-               order: Sequence[str]) -> DataFrame:
-    """First row per key of a batch, minus keys already loaded."""
-    return insert_if_absent(first_per_key(rows, key, order), existing, key)
-
-
 def mark_first(rows: DataFrame, key: Sequence[str], order: Sequence[str], id_col: str,
                flag: str = "is_first") -> DataFrame:
     """All rows, with ``flag`` true on the row that wins its key.
 
-    The winners are found by the aggregate and joined back on the key, a
-    many-to-one join that adaptive execution can split when one key is hot.
+    The winners are found by the aggregate and joined back on their own id, so
+    that the rows of a key that very many share are spread over all tasks.
     """
     renamed = [F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)]
     winners = (rows.groupBy(*renamed)
                .agg(F.min_by(F.col(id_col), F.struct(*order)).alias("_winner")))
-    cond = [rows[k].eqNullSafe(winners[f"_key_{i}"]) for i, k in enumerate(key)]
+    cond = [rows[id_col] == winners["_winner"]]
+    cond += [rows[k].eqNullSafe(winners[f"_key_{i}"]) for i, k in enumerate(key)]
     joined = rows.join(winners, cond, "left")
-    return joined.select(*rows.columns,
-                         F.coalesce(F.col(id_col) == F.col("_winner"), F.lit(False)).alias(flag))
+    return joined.select(*rows.columns, F.col("_winner").isNotNull().alias(flag))

@@ -46,17 +46,21 @@ def baskets(records: DataFrame) -> DataFrame:
 
 
 def known_customers(profiles: DataFrame) -> DataFrame:
-    return prof.accepted_records(profiles).select("customer_id").distinct()
+    """Ids of accepted customers, which may repeat: only without an aggregate can
+    adaptive execution split a join with the orders of one very busy customer."""
+    return prof.accepted_records(profiles).select("customer_id")
 
 
 def order_outcomes(records: DataFrame, profiles: DataFrame) -> DataFrame:
     r = with_reason(records)
     m = marked_orders(records)
-    known = known_customers(profiles).withColumn("_known", F.lit(True))
-    m = m.join(known, "customer_id", "left")
-    outcome = (F.when(~F.col("is_first"), "repeat")
-               .when(F.col("_known").isNull(), "unknown_customer").otherwise("loaded"))
-    valid = m.select("request_id", "order_id", outcome.alias("outcome"))
+    known, first = known_customers(profiles), m.where("is_first")
+
+    def rows(df, outcome):
+        return df.select("request_id", "order_id", F.lit(outcome).alias("outcome"))
+    valid = (rows(m.where("not is_first"), "repeat")
+             .unionByName(rows(first.join(known, "customer_id", "left_semi"), "loaded"))
+             .unionByName(rows(first.join(known, "customer_id", "left_anti"), "unknown_customer")))
     invalid = r.where(F.col("reason").isNotNull()).select("request_id", "order_id",
                                                           F.lit("invalid").alias("outcome"))
     return valid.unionByName(invalid)
@@ -127,6 +131,12 @@ def status_history(status_records: DataFrame, orders: DataFrame) -> DataFrame:
     return first.select("order_id", "updated_at", "order_status")
 
 
+def with_status_reason(status_records: DataFrame) -> DataFrame:
+    return status_records.withColumn("reason", F.when(F.col("order_status").isNull(), "null_status")
+                                     .when(F.length("order_status") > STATUS_LIMIT, "status_too_long")
+                                     .when(F.col("updated_at").isNull(), "null_field"))
+
+
 def status_rejects(status_records: DataFrame, orders: DataFrame) -> DataFrame:
     known = orders.select("order_id").withColumn("_known", F.lit(True))
     s = status_records.join(known, "order_id", "left")

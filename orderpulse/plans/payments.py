@@ -70,8 +70,12 @@ def payment_dimensions(records: DataFrame) -> DataFrame:
 
 def payment_transactions(records: DataFrame, orders: DataFrame) -> DataFrame:
     loaded = payment_outcomes(records, orders).where(F.col("outcome") == "loaded")
-    j = records.join(loaded.select("request_id"), "request_id", "left_semi")
-    return j.select("request_id", F.col("transactionId").alias("transaction_id"),
+    return transaction_rows(records.join(loaded.select("request_id"), "request_id", "left_semi"))
+
+
+def transaction_rows(loaded: DataFrame) -> DataFrame:
+    """Loaded payment records as rows of the transaction table."""
+    return loaded.select("request_id", F.col("transactionId").alias("transaction_id"),
                     F.col("orderId").alias("order_id"), F.col("paymentType").alias("payment_type"),
                     F.col("paymentMethod").alias("payment_method"),
                     parse_money(F.col("amount"), 10).alias("amount"),

@@ -244,7 +244,7 @@ def replay_files(events: DataFrame, folder: str, parts: int, files: int = 1) ->
             .coalesce(files).write.parquet(f"{folder}/part={part}")
 
 
-def stream_late_rows(spark: SparkSession, base: str, parts: int = 12, files: int = 1) -> DataFrame:
+def stream_late_rows(spark: SparkSession, base: str, parts: int = 6, files: int = 1) -> DataFrame:
     """Replay the event table in broker order and report what each watermark dropped.
 
     Each of the ``parts`` micro-batches has ``files`` files, to be raised with the data."""

@@ -7,7 +7,7 @@ from orderpulse.jobs import run_load
 
 def table_sizes(out):
     sizes = {}
-    for group in sorted(os.listdir(out)):
+    for group in ("catalog", "profiles", "orders", "payments", "shipments"):
         for table in sorted(os.listdir(os.path.join(out, group))):
             sizes[f"{group}/{table}"] = pq.read_table(os.path.join(out, group, table)).num_rows
     return sizes

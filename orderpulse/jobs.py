@@ -6,12 +6,12 @@
     python -m orderpulse.jobs stream        --source EVENTS --out OUT [--trigger "30 seconds"]
 
 ``load`` delivers the records that no earlier run has seen to the stored tables;
-those whose customer or order is missing wait for a later run.  ``leaderboards`` writes the keyed leaderboard snapshot (both
-measures) and the quarantine of unusable messages.  ``process`` runs order
-processing and writes the order, payment and shipment requests, the order documents
-and the five events per order, grouped by topic; with ``--tables`` it also loads
-the requests.  ``stream`` runs the
-continuous leaderboard job.
+those whose customer or order is missing wait for a later run.  ``leaderboards``
+writes the keyed leaderboard snapshot (both measures) and the quarantine of
+unusable messages.  ``process`` runs order processing and writes the order, payment
+and shipment requests, the order documents and the five events per order, grouped by
+topic; with ``--tables`` it also loads the requests.  Both need a new folder for each
+run.  ``stream`` runs the continuous leaderboard job.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ def run_load(spark: SparkSession, base: str, out: str) -> None:
 
 def run_leaderboards(spark: SparkSession, base: str, out: str) -> None:
     board = leaderboards.product_leaderboards(spark, base)
-    board.write.mode("overwrite").parquet(f"{out}/leaderboard")
-    leaderboards.event_quarantine(spark, base).write.mode("overwrite").parquet(f"{out}/quarantine")
+    board.write.parquet(f"{out}/leaderboard")
+    leaderboards.event_quarantine(spark, base).write.parquet(f"{out}/quarantine")
 
 
 def run_process(spark: SparkSession, base: str, out: str, tables: str | None = None) -> None:
     requests = recording.write_requests(spark, base, out)
     docs = spark.read.parquet(f"{out}/documents")
-    checkout.fan_out(docs).write.mode("overwrite").partitionBy("topic").parquet(f"{out}/events")
+    checkout.fan_out(docs).write.partitionBy("topic").parquet(f"{out}/events")
     if tables is not None:
         store = deliveries.Store(spark, tables)
         deliveries.deliver(store, requests, deliveries.next_number(store))

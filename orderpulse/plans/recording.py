@@ -48,11 +48,11 @@ def carrier_records(docs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def write_requests(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
     """Process all checkouts; write the order documents, and the requests of each service,
-    below ``out``.  Returns the written requests by the kind of load that reads them."""
+    below the new folder ``out``.  Returns the written requests by the kind of load that reads them."""
     choices, records, customers, offers = checkout.inputs(spark, base)
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
     docs = write(checkout.documents(choices, records, customers, offers), "documents")
     sent = write(order_service_requests(docs, records), "order_requests")

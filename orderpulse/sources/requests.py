@@ -1,22 +1,19 @@
-"""Request records as JSON lines: typed parsing with a rejects output.
+"""Requests as JSON text: every field is checked before a load sees the record.
 
-Each record kind has a fixed schema.  A line that is not a JSON object, or
-whose fields do not fit their declared types, is refused with the raw line
-kept; required fields that are missing are refused too.  The valid rows then
-go to the matching load (``orderpulse.plans``), which applies the remaining
-business validation.
+A request is one JSON object whose fields are those of a record table.  It is
+parsed once as a variant, which keeps the types as they were sent, so that a
+missing field, one of the wrong type and unreadable text can be told apart at any
+depth.  Accepted requests go to their loads, which apply the business rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderpulse import schemas
 
-CORRUPT = "_corrupt_record"
-
 RECORD_SCHEMAS = {
     "catalog": schemas.CATALOG_RECORD,
     "profile": schemas.PROFILE_RECORD,
@@ -27,7 +24,8 @@ RECORD_SCHEMAS = {
     "checkout": schemas.CHECKOUT_CHOICE,
 }
 
-# Fields a record of each kind may leave out; every other field is required.
+# Fields a record of each kind may leave out or send as null; every other field is
+# required, also inside nested objects and list items.
 OPTIONAL = {
     "payment": {"transactionId", "paymentMethod"},
     "shipment": {"trackerId", "status"},
@@ -35,24 +33,74 @@ OPTIONAL = {
 }
 
 
-def read_requests(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejects) for the JSON-lines files of one record kind.
+def _kind(value: Column) -> Column:
+    """The type of a JSON value as it was sent."""
+    return F.schema_of_variant(value)
+
+
+def _fits(value: Column, dtype: T.DataType) -> Column:
+    """Whether a JSON value that is present holds ``dtype``."""
+    kind = _kind(value)
+    if isinstance(dtype, T.StructType):
+        return kind.startswith("OBJECT")
+    if isinstance(dtype, T.ArrayType):
+        return kind.startswith("ARRAY")
+    if isinstance(dtype, (T.StringType, T.TimestampType, T.DateType)):
+        text = F.try_variant_get(value, "$", "string")
+        dated = text.rlike(r"^\d{4}-\d\d-\d\d") & text.try_cast(dtype).isNotNull()
+        return (kind == "STRING") & (F.lit(True) if isinstance(dtype, T.StringType) else F.coalesce(dated, F.lit(False)))
+    numeric = r"^(BIGINT|DECIMAL\(\d+,0\))$" if isinstance(dtype, T.IntegralType) else "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+    return kind.rlike(numeric) & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
+
+
+def _checks(value: Column, dtype: T.DataType, path: str, required: bool, optional: set[str]) -> list[tuple]:
+    """(path, is missing, is mistyped) of a value and of everything inside it."""
+    present = value.isNotNull() & ~F.is_variant_null(value)
+    fits = _fits(value, dtype)
+    out = [(path, ~present if required else F.lit(False), present & ~fits)]
+    inside = []
+    if isinstance(dtype, T.StructType):
+        for field in dtype.fields:
+            inside += _checks(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType,
+                              f"{path}.{field.name}".lstrip("."), field.name not in optional, set())
+    elif isinstance(dtype, T.ArrayType):
+        items = F.try_variant_get(value, "$", "array<variant>")
 
-    ``rejects`` has the raw line (when it could not be parsed) and a reason:
-    ``malformed`` for text that is not a record of the schema, ``missing:<f>``
-    for the first absent required field.
+        def in_items(number: int, which: int) -> Column:
+            return F.exists(items, lambda item: _checks(item, dtype.elementType, "", True, set())[number][which])
+        names = [name for name, _, _ in _checks(value, dtype.elementType, "", True, set())]
+        inside = [(f"{path}[].{name}".rstrip("."), in_items(i, 1), in_items(i, 2)) for i, name in enumerate(names)]
+    return out + [(name, present & fits & missing, present & fits & wrong) for name, missing, wrong in inside]
+
+
+def judge_requests(requests: DataFrame, kind: str, text_col: str = "text") -> DataFrame:
+    """Adds ``outcome``, ``field`` and ``record`` to requests of one kind.
+
+    The outcome is the first that applies: ``malformed`` (not one complete JSON
+    object; null text too), ``missing_field``, ``wrong_type`` or ``accepted``.
+    ``field`` names the first field at fault, and ``record`` is the typed record of
+    an accepted request.  Fields that the record does not have are ignored.
     """
     schema = RECORD_SCHEMAS[kind]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("timeZone", "UTC").json(path))
-    required = [f.name for f in schema.fields if f.name not in OPTIONAL.get(kind, set())]
-    missing = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required])
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed")).otherwise(missing)
-    # Spark refuses a query that reads only the corrupt-record column of a
-    # raw JSON scan, so the classification is cached once.
-    tagged = raw.withColumn("reason", reason).cache()
-    valid = tagged.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])
-    rejects = tagged.where(F.col("reason").isNotNull()).select(
-        F.col(CORRUPT).alias("line"), "reason", *[f.name for f in schema.fields][:1])
-    return valid, rejects
+    # In brackets, text behind the object makes the whole unreadable or a longer list.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text_col, F.lit("]"))), "$", "array<variant>")
+    value = F.when(F.size(whole) == 1, F.get(whole, 0))
+    parsed = requests.withColumn("_value", value)
+    complete = F.coalesce(_kind(F.col("_value")).startswith("OBJECT"), F.lit(False))
+    checks = _checks(F.col("_value"), schema, "", True, OPTIONAL.get(kind, set()))[1:]
+    missing = F.coalesce(*[F.when(m, F.lit(name)) for name, m, _ in checks])
+    wrong = F.coalesce(*[F.when(w, F.lit(name)) for name, _, w in checks])
+    judged = parsed.withColumn("_missing", F.when(complete, missing)).withColumn("_wrong", F.when(complete, wrong))
+    outcome = (F.when(~complete, "malformed").when(F.col("_missing").isNotNull(), "missing_field")
+               .when(F.col("_wrong").isNotNull(), "wrong_type").otherwise("accepted"))
+    return judged.withColumn("outcome", outcome).withColumn("field", F.coalesce("_missing", "_wrong")) \
+        .withColumn("record", F.when(F.col("outcome") == "accepted", F.from_json(text_col, schema, schemas.JSON_OPTIONS))) \
+        .drop("_value", "_missing", "_wrong")
+
+
+def read_requests(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(valid records, refused requests) of the JSON-lines files of one record kind.
+    Refused requests keep their text, the outcome and the field at fault."""
+    judged = judge_requests(spark.read.text(path).withColumnRenamed("value", "text"), kind)
+    return (judged.where("outcome = 'accepted'").select("record.*"),
+            judged.where("outcome != 'accepted'").select("text", "outcome", "field"))

@@ -49,3 +49,9 @@ def latest_before(spark: SparkSession, root: str, batch_id: int | None) -> DataF
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove one folder that the caller wrote."""
+    fs, folder, _ = _fs(spark, path)
+    fs.delete(folder, True)

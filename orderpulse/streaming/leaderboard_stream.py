@@ -9,10 +9,9 @@ stream-stream interval joins; with watermarks on both sides and a time range
 in every join condition, Spark evicts join state once the watermark passes.
 
 Each micro-batch of fulfilled lines goes to ``foreachBatch``, which sums the
-batch per (country, product, material), merges it into the newest stored
-snapshot with a smaller batch id and writes the result as the snapshot of this
-batch id.  The merge is therefore idempotent per batch id: a replayed batch
-overwrites its own snapshot from the same starting point.  An empty batch
+batch per (country, product, material) and stores these sums under the batch id;
+the leaderboard is the sum of what all batches added (``sources/totals.py``).  A
+replayed batch replaces its own sums, so it cannot count twice.  An empty batch
 writes nothing, so the stored leaderboard and its timestamp stay untouched.
 Offsets and join state live in the query's checkpoint, so a stopped job
 resumes where it left off.
@@ -27,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.operators.events import CONFIRMED, DELIVERED, PAID, item_amount, parse_kind
-from orderpulse.operators.leaderboard import PRODUCT_KEY, merge_totals, rank_both, totals
+from orderpulse.operators.leaderboard import PRODUCT_KEY, rank_both, totals
 from orderpulse.schemas import EVENT_ENVELOPE
 from orderpulse.session import scratch_path
-from orderpulse.sources import snapshots
 from orderpulse.sources.tables import read_table, table_path
+from orderpulse.sources.totals import RunningTotals
 from orderpulse.streaming.progress import ProgressLog, reports, totals as report_totals
 
 WATERMARK = "30 minutes"
@@ -92,11 +91,13 @@ DAY_KEY = ("day", *PRODUCT_KEY)
 
 
 def batch_writer(snapshot_root: str, daily_root: str | None = None):
-    """The ``foreachBatch`` function: merge a batch into stored totals.
+    """The ``foreachBatch`` function: add a batch to the stored totals.
 
     With ``daily_root`` the job also keeps totals per UTC order day, from
     which windowed leaderboards of any size and slide are derived on read
     (``windowed_from_daily``)."""
+    opened: dict[str, RunningTotals] = {}
+
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -104,15 +105,13 @@ def batch_writer(snapshot_root: str, daily_root: str | None = None):
             if batch.isEmpty():
                 return
             stamp = F.current_timestamp()
-            stored = snapshots.latest_before(spark, snapshot_root, batch_id)
-            merged = merge_totals(stored, totals(batch))
-            snapshots.write_snapshot(merged.withColumn("timestamp", stamp), snapshot_root, batch_id)
+            opened.setdefault(snapshot_root, RunningTotals(spark, snapshot_root, PRODUCT_KEY)) \
+                .add(totals(batch).withColumn("timestamp", stamp), batch_id)
             if daily_root is not None:
                 days = batch.withColumn("day", F.date_from_unix_date(
                     F.floor(F.unix_micros("order_time") / 86_400_000_000).cast("int")))
-                stored_days = snapshots.latest_before(spark, daily_root, batch_id)
-                merged_days = merge_totals(stored_days, totals(days, DAY_KEY), DAY_KEY)
-                snapshots.write_snapshot(merged_days, daily_root, batch_id)
+                opened.setdefault(daily_root, RunningTotals(spark, daily_root, DAY_KEY)) \
+                    .add(totals(days, DAY_KEY).withColumn("timestamp", stamp), batch_id)
         finally:
             batch.unpersist()
     return update
@@ -190,7 +189,7 @@ def run_to_end(spark: SparkSession, source: str, workdir: str,
         raise TimeoutError("the reports of the last micro-batches did not arrive")
     report_totals(reports(spark, log.root)).coalesce(1).write.mode("overwrite") \
         .json(os.path.join(workdir, "stream_stats"))
-    stored = snapshots.latest_before(spark, root, None)
+    stored = RunningTotals(spark, root, PRODUCT_KEY).read()
     if stored is None:
         schema = ("country string, product string, material string, total_quantity bigint, "
                   "total_amount decimal(28,2), timestamp timestamp")

@@ -1,7 +1,9 @@
 import os
+from datetime import datetime
+from decimal import Decimal
 
 from orderpulse.plans.leaderboards import product_leaderboards_from_events
-from orderpulse.sources import snapshots
+from orderpulse.sources.totals import RunningTotals
 from orderpulse.streaming.leaderboard_stream import run_to_end
 from tests.events import EXPECTED_HAND_CASE, hand_case_log
 
@@ -44,11 +46,23 @@ def test_restart_and_replay_do_not_double_count(spark, tmp_path):
     # A restart with nothing new leaves the stored leaderboard unchanged.
     again = leaderboard_dict(run_to_end(spark, str(src) + "/*", work, files_per_trigger=1))
     assert first == again == EXPECTED_HAND_CASE
-    # Replaying the last batch id from the snapshot before it gives the same totals.
-    root = os.path.join(work, "snapshots")
-    ids = snapshots.complete_batches(spark, root)
-    before = snapshots.latest_before(spark, root, ids[-1])
-    assert before is None or before.count() <= len(EXPECTED_HAND_CASE)
+
+
+def test_totals_keep_few_folders_and_count_each_batch_once(spark, tmp_path):
+    store = RunningTotals(spark, str(tmp_path), ["product"], every=3)
+
+    def batch(n):
+        return spark.createDataFrame([("Lamp", 1, Decimal(2), datetime(2026, 1, 1)), (None, n, Decimal(0), datetime(2026, 1, 1))],
+                                     "product string, total_quantity long, total_amount decimal(28,2), timestamp timestamp")
+    for n in range(14):
+        store.add(batch(n), n)
+        store.add(batch(n), n)  # a replay
+        assert {r["product"]: r.total_quantity for r in store.read().collect()} == {"Lamp": n + 1, None: n * (n + 1) // 2}
+        assert len(os.listdir(tmp_path / "additions")) <= 6
+    # A new run finds the totals, and leaves alone what it did not write.
+    again = RunningTotals(spark, str(tmp_path), ["product"], every=3)
+    again.add(batch(13), 13)
+    assert {r["product"]: r.total_amount for r in again.read().collect()} == {"Lamp": 28, None: 0}
 
 
 def test_late_order_is_dropped_and_counted(spark, tmp_path):
@@ -102,8 +116,7 @@ def test_every_late_row_is_counted(spark, tmp_path):
 
 def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
     from orderpulse.plans.leaderboards import windowed_leaderboard
-    from orderpulse.sources import snapshots as snaps
-    from orderpulse.streaming.leaderboard_stream import windowed_from_daily
+    from orderpulse.streaming.leaderboard_stream import DAY_KEY, windowed_from_daily
     log = hand_case_log()
     log.order("o9", "India", [("Lamp", "Brass", 4, "₹400.00")], order_t=2 * 24 * 60,
               pay_t=2 * 24 * 60, ship_t=2 * 24 * 60, cust_t=2 * 24 * 60, inv_t=2 * 24 * 60)
@@ -111,7 +124,7 @@ def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
     write_split(spark, log.rows, str(src), 3)
     work = tmp_path / "work"
     run_to_end(spark, str(src) + "/*", str(work), files_per_trigger=1, keep_days=True)
-    daily = snaps.latest_before(spark, str(work / "daily"), None)
+    daily = RunningTotals(spark, str(work / "daily"), DAY_KEY).read()
     streamed = sorted(windowed_from_daily(daily).collect(), key=repr)
     base = tmp_path / "tables"
     log.frame(spark).write.parquet(str(base / "order_events.parquet"))
@@ -134,5 +147,5 @@ def test_one_stream_per_kind_equals_one_mixed_stream(spark, tmp_path):
     root = str(tmp_path / "snapshots")
     q = start(spark, streams, str(tmp_path / "ckpt"), root)
     q.awaitTermination()
-    stored = snapshots.latest_before(spark, root, None)
+    stored = RunningTotals(spark, root, ["country", "product", "material"]).read()
     assert leaderboard_dict(ranked_snapshot(stored)) == EXPECTED_HAND_CASE

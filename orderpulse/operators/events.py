@@ -111,8 +111,8 @@ def late_events(raw: DataFrame, delay_seconds: int = 1800) -> DataFrame:
         F.floor(lateness_us / 1_000_000).cast("bigint").alias("lateness_seconds"))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
-    """Messages no leaderboard can use, with the first failing reason."""
+def unusable_reason() -> Column:
+    """The first reason why no leaderboard can use a message; null if one can."""
     k = F.col("key")
     generic = F.from_json("value", "orderId string, eventTime string", JSON_OPTIONS)
     typed_time = F.coalesce(*[F.when(k == kind, parsed_event(kind)["eventTime"])
@@ -122,9 +122,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
                     & (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1))
     dated = F.coalesce(generic["eventTime"].rlike(r"^\d{4}-\d\d-\d\d"), F.lit(False))
     order_id = generic["orderId"]
-    reason = (F.when(k.isNull() | ~k.isin(*EVENT_KINDS), F.lit("unknown_key"))
+    return (F.when(k.isNull() | ~k.isin(*EVENT_KINDS), F.lit("unknown_key"))
               .when(~F.coalesce(whole_object, F.lit(False)), F.lit("malformed_json"))
               .when(order_id.isNull() | (order_id == ""), F.lit("missing_order_id"))
               .when(typed_time.isNull() | ~dated, F.lit("missing_event_time")))
-    return (raw.select("topic", "partition", "offset", "key", reason.alias("reason"))
+
+
+def quarantine(raw: DataFrame) -> DataFrame:
+    """Messages no leaderboard can use, with the first failing reason."""
+    return (raw.select("topic", "partition", "offset", "key", unusable_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))

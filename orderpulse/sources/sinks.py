@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators.first_wins import insert_if_absent
+from orderpulse.session import scratch_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,3 +35,11 @@ def save_tables(tables: dict[str, DataFrame], path: str, keys: dict[str, Sequenc
     """Append each table under ``path/<name>`` keyed by ``keys[name]``."""
     for name, df in tables.items():
         append_new(df, f"{path.rstrip('/')}/{name}", keys[name])
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back, for
+    results that several branches of a plan use."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -95,3 +95,20 @@ FROM w LEFT JOIN (SELECT o.*, c.cohort_week FROM o JOIN c USING (customer_id)) a
   ON a.cohort_week = w.cohort_week AND a.week = w.cohort_week + 7 * w.weeks_later
 GROUP BY 1, 2, 3
 """
+
+ORDERS_FROM_STREAM_SQL = f"""
+WITH e AS (
+  SELECT v->>'orderId' AS order_id, key, v, try_cast(v->>'eventTime' AS TIMESTAMPTZ) AS t FROM ({PARSED})
+  WHERE (topic, "partition", "offset") NOT IN (SELECT (topic, "partition", "offset") FROM ({EVENT_QUARANTINE_SQL}))
+  QUALIFY row_number() OVER (PARTITION BY v->>'orderId', key ORDER BY t DESC, "partition" DESC, "offset" DESC, topic DESC) = 1)
+SELECT order_id, max(try_cast(v->>'customerId' AS BIGINT)) FILTER (key = 'customer') AS customer_id,
+       max(v->>'address') FILTER (key = 'customer') AS country,
+       CAST(max(CASE WHEN json_type(v->'itemsOrdered') = 'ARRAY' THEN json_array_length(v->'itemsOrdered') END)
+            FILTER (key = 'inventory') AS INTEGER) AS items,
+       max(v->>'orderStatus') FILTER (key = 'order') AS order_status,
+       max({money("v->'orderSummary'->>'grandTotal'").replace("10,2", "18,2")}) FILTER (key = 'order') AS grand_total,
+       max(v->>'paymentStatus') FILTER (key = 'payment') AS payment_status,
+       max(v->>'shippingStatus') FILTER (key = 'shipment') AS shipping_status,
+       CAST(count(*) AS INTEGER) AS event_kinds, max(t) AS last_event_time
+FROM e GROUP BY order_id
+"""

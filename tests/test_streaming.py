@@ -149,3 +149,23 @@ def test_one_stream_per_kind_equals_one_mixed_stream(spark, tmp_path):
     q.awaitTermination()
     stored = RunningTotals(spark, root, ["country", "product", "material"]).read()
     assert leaderboard_dict(ranked_snapshot(stored)) == EXPECTED_HAND_CASE
+
+
+def test_order_table_is_the_same_for_any_split_and_restart(spark, tmp_path):
+    from orderpulse.streaming.order_table import keep_orders, stored_orders
+    log = hand_case_log()
+    log.add("order", {"orderId": "o1", "orderStatus": "old", "eventTime": "2026-02-01T00:00:00Z"})  # late, but older
+    log.add("payment", {"orderId": "o1", "paymentStatus": "refunded", "eventTime": "2026-03-05T00:00:00Z"})
+    log.add("payment", None, raw='{"orderId": "o1", "paymentSta')
+    results = []
+    for parts in (1, 5):
+        src, work = tmp_path / f"e{parts}", str(tmp_path / f"w{parts}")
+        write_split(spark, log.rows[:20], str(src / "a"), parts)
+        keep_orders(spark, str(src) + "/*/*", work, files_per_trigger=1).awaitTermination()
+        write_split(spark, log.rows[15:], str(src / "b"), 1)  # a restart, with messages sent again
+        keep_orders(spark, str(src) + "/*/*", work, files_per_trigger=1).awaitTermination()
+        results.append(sorted(map(tuple, stored_orders(spark, work).collect())))
+        assert [r.reason for r in spark.read.parquet(f"{work}/unusable").collect()] == ["malformed_json"]
+    assert results[0] == results[1] and len(results[0]) == 8
+    first = results[0][0]
+    assert first[:3] == ("o1", 1000, "India") and first[3:9] == (2, "Confirmed", None, "refunded", "Delivered", 5)

@@ -1,19 +1,17 @@
-"""Declared constraints of the loaded tables, and a checker that reports
-violations; plus cascading deletes along the declared foreign keys.
+"""Declared constraints of the loaded tables, and a check that reports violations.
 
-The declarations follow the operational schema: NOT NULL columns, text
-lengths, decimal(10,2) ranges, unique keys and foreign keys.  Checks are
-set-based (predicates, grouped counts, anti joins), one small aggregate per
-check, so the report costs a few passes over each table however large.
+The declarations follow the operational schema: NOT NULL columns, text lengths,
+decimal(10,2) ranges, unique keys and foreign keys.  Columns are checked while the
+tables are written, by metrics that the write itself collects.  All keys are checked
+together by one grouped count of where each key value stands.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.plans import catalog as cat
@@ -22,7 +20,7 @@ from orderpulse.plans import payments as pay
 from orderpulse.plans import profiles as prof
 from orderpulse.plans import shipments as shp
 from orderpulse.plans.keys import entity_keys, key_collisions
-from orderpulse.session import scratch_path
+from orderpulse.sources.sinks import written
 from orderpulse.sources.tables import read_table
 
 DECIMAL_10_2_LIMIT = 10 ** 8  # decimal(10,2) holds absolute values below this
@@ -34,13 +32,13 @@ class TableSpec:
     lengths: dict[str, int] = field(default_factory=dict)
     decimals: list[str] = field(default_factory=list)
     unique: list[list[str]] = field(default_factory=list)
-    # (columns, parent table, parent columns)
+    # (columns or constants, parent table, parent columns)
     foreign: list[tuple[list[str], str, list[str]]] = field(default_factory=list)
-    # whether deleting a parent row removes rows of this table (ON DELETE CASCADE)
-    cascades: bool = True
 
 
 GEO = prof.LEVELS
+#: The name tables are one table with the kind of name as a column.
+NAMED = {kind: ([f"'{kind}'", column], "catalog_names", ["dimension", "name"]) for kind, column in cat.NAME_COLUMNS.items()}
 
 SPECS: dict[str, TableSpec] = {
     "customer_bio": TableSpec(prof.BIO_COLUMNS, {"customer_name": 50, "mobile_number": 50,
@@ -56,43 +54,44 @@ SPECS: dict[str, TableSpec] = {
     "street": TableSpec(GEO + ["created_at"], {"street": 50}, unique=[GEO],
                         foreign=[(GEO[:4], "postalcode", GEO[:4])]),
     "address": TableSpec(["customer_id", "mobile_number"] + GEO, unique=[["mobile_number"] + GEO],
-                         foreign=[(["mobile_number"], "customer_bio", ["mobile_number"]),
+                         foreign=[(["mobile_number", "email_id"], "customer_bio", ["mobile_number", "email_id"]),
                                   (GEO, "street", GEO)]),
     "catalog_names": TableSpec(["dimension", "name", "created_at"], {"name": 30},
                                unique=[["dimension", "name"]]),
-    "product_category": TableSpec(["product_name", "category_name"], unique=[["product_name"]]),
+    "product_category": TableSpec(["product_name", "category_name"], unique=[["product_name"]],
+                                  foreign=[NAMED["product"], NAMED["category"]]),
     "offer_terms": TableSpec(cat.OFFER_KEY + ["offer_id", "price", "tax_rate", "discount_rate"],
                              decimals=["price", "tax_rate", "discount_rate"],
-                             unique=[cat.OFFER_KEY]),
+                             unique=[cat.OFFER_KEY],
+                             foreign=[NAMED["product"], NAMED["material"], NAMED["seller"]]),
+    "product_quantity": TableSpec(cat.OFFER_KEY + ["quantity"], unique=[cat.OFFER_KEY],
+                                  foreign=[(cat.OFFER_KEY, "offer_terms", cat.OFFER_KEY)]),
     "customer_order": TableSpec(["order_id", "customer_id", "created_at"], {"order_id": 255},
                                 unique=[["order_id"]],
-                                foreign=[(["customer_id"], "customer_bio", ["customer_id"])],
-                                cascades=False),
+                                foreign=[(["customer_id"], "customer_bio", ["customer_id"])]),
     "order_products": TableSpec(["order_id", "offer_id", "quantity", "total_price"],
                                 decimals=["total_price"], unique=[["order_id", "offer_id"]],
                                 foreign=[(["order_id"], "customer_order", ["order_id"]),
-                                         (["offer_id"], "offer_terms", ["offer_id"])],
-                                cascades=False),
+                                         (["offer_id"], "offer_terms", ["offer_id"])]),
     "order_status": TableSpec(["order_id", "updated_at", "order_status"], {"order_status": 100},
                               unique=[["order_id", "updated_at"]],
-                              foreign=[(["order_id"], "customer_order", ["order_id"])],
-                              cascades=False),
+                              foreign=[(["order_id"], "customer_order", ["order_id"])]),
     "order_summary": TableSpec(["order_id", "items_subtotal", "tax", "discount", "grand_total"],
                                decimals=["items_subtotal", "tax", "discount", "grand_total"],
                                unique=[["order_id"]],
-                               foreign=[(["order_id"], "customer_order", ["order_id"])],
-                               cascades=False),
+                               foreign=[(["order_id"], "customer_order", ["order_id"])]),
     "payment_transaction": TableSpec(["order_id", "payment_type", "amount", "payment_status",
                                       "processed_at"],
                                      {"transaction_id": 255, "payment_type": 20,
                                       "payment_method": 15, "payment_status": 10},
-                                     decimals=["amount"],
-                                     foreign=[(["order_id"], "customer_order", ["order_id"])],
-                                     cascades=False),
+                                     decimals=["amount"], unique=[["transaction_id", "order_id"]],
+                                     foreign=[(["order_id"], "customer_order", ["order_id"]),
+                                              *[([f"'{kind}'", kind], "payment_dimensions", ["dimension", "name"])
+                                                for kind in pay.DIMENSIONS]]),
+    "payment_dimensions": TableSpec(["dimension", "name", "created_at"], {"name": 20}, unique=[["dimension", "name"]]),
     "shipment_order": TableSpec(["order_id", "delivery_to"], {"delivery_to": 255},
                                 unique=[["order_id"]],
-                                foreign=[(["order_id"], "customer_order", ["order_id"])],
-                                cascades=False),
+                                foreign=[(["order_id"], "customer_order", ["order_id"])]),
     "shipment_tracker": TableSpec(["tracker_id", "order_id"], {"tracker_id": 255},
                                   unique=[["tracker_id"]],
                                   foreign=[(["order_id"], "shipment_order", ["order_id"])]),
@@ -104,88 +103,78 @@ SPECS: dict[str, TableSpec] = {
 REPORT_SCHEMA = "table string, check string, columns string, violations bigint, example string"
 
 
-def _all_present(cols):
-    cond = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def _key(columns: list[str]) -> Column:
+    """A key's values as JSON text; null if any of them is null, since such a key refers to nothing."""
+    values = [F.expr(c).cast("string") for c in columns]
+    return F.when(reduce(Column.__and__, [v.isNotNull() for v in values]), F.to_json(F.array(*values)))
 
 
-def _key_text(cols):
-    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in cols])
+def column_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """(check, column, condition of a violation) for everything that a row shows by itself."""
+    return ([("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+            + [(f"max_length_{n}", c, F.length(c) > n) for c, n in spec.lengths.items()]
+            + [("decimal_10_2", c, F.abs(F.col(c)) >= DECIMAL_10_2_LIMIT) for c in spec.decimals])
 
 
-def _report(df: DataFrame, table: str, check: str, cols: list[str]) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations"), F.min(_key_text(cols)).alias("example")) \
-        .select(F.lit(table).alias("table"), F.lit(check).alias("check"),
-                F.lit(",".join(cols)).alias("columns"), "violations", "example")
+def write_checked(table: DataFrame, name: str, spec: TableSpec) -> tuple[DataFrame, list[tuple]]:
+    """The table, written, and the report rows of its column checks, which the write collects."""
+    checks, seen = column_checks(spec), Observation(f"checks of {name}")
+    example = F.to_json(F.struct(*(spec.unique[0] if spec.unique else spec.not_null[:1])), {"ignoreNullFields": "false"})
+    metrics = [m for i, (_, _, bad) in enumerate(checks) for m in (
+        F.count_if(bad).alias(f"n{i}"), F.min(F.when(bad, example)).alias(f"e{i}"))]
+    stored = written(table.observe(seen, *metrics), name)
+    found = seen.get
+    return stored, [(name, check, column, found[f"n{i}"], found[f"e{i}"]) for i, (check, column, _) in enumerate(checks)]
 
 
-def _column_checks(df: DataFrame, name: str, spec: TableSpec) -> DataFrame | None:
-    """All NOT NULL, length and decimal checks of one table in one pass."""
-    key = spec.unique[0] if spec.unique else spec.not_null[:1]
-    checks = []
-    for c in spec.not_null:
-        checks.append(("not_null", c, F.col(c).isNull()))
-    for c, n in spec.lengths.items():
-        checks.append((f"max_length_{n}", c, F.length(c) > n))
-    for c in spec.decimals:
-        checks.append(("decimal_10_2", c, F.abs(F.col(c)) >= DECIMAL_10_2_LIMIT))
-    if not checks:
-        return None
-    aggs = []
-    for i, (_, _, bad) in enumerate(checks):
-        aggs += [F.sum(F.when(bad, 1).otherwise(0)).alias(f"n{i}"),
-                 F.min(F.when(bad, _key_text(key))).alias(f"e{i}")]
-    row = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(chk).alias("check"), F.lit(col).alias("columns"),
-                 F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("violations"),
-                 F.col(f"e{i}").alias("example"))
-        for i, (chk, col, _) in enumerate(checks)]))
-    return row.select(rows.alias("r")).select(F.lit(name).alias("table"), "r.*")
+def key_violations(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+    """Violations of all unique and foreign keys, from one grouped count.
 
+    Every row says for each key that it takes part in whether it holds the key value
+    (a parent, or the table of a unique key) or refers to it.  Equal entries are
+    counted before the shuffle, so a value that very many rows share is one entry per task."""
+    entries: dict[str, list[Column]] = {name: [] for name in tables}
+    names = []
 
-def check_parts(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> list[DataFrame]:
-    """The checks as separate small aggregates (see ``check_tables``)."""
-    parts = []
+    def entry(table: str, number: int, columns: list[str], holds: int) -> None:
+        entries[table].append(F.struct(F.lit(number).alias("number"), _key(columns).alias("key"),
+                                       F.lit(holds).alias("holds"), F.lit(1 - holds).alias("refers")))
     for name, spec in specs.items():
-        if name not in tables:
-            continue
-        df = tables[name]
-        col_checks = _column_checks(df, name, spec)
-        if col_checks is not None:
-            parts.append(col_checks)
-        for u in spec.unique:
-            dup = df.where(_all_present(u)).groupBy(*u).count().where(F.col("count") > 1)
-            parts.append(_report(dup, name, "unique", u))
-        for cols, parent, pcols in spec.foreign:
-            if parent not in tables:
-                continue
-            p = tables[parent].select(*[F.col(pc).alias(f"_p{i}") for i, pc in enumerate(pcols)]).distinct()
-            cond = [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)]
-            orphans = df.where(_all_present(cols)).join(p, cond, "left_anti")
-            parts.append(_report(orphans, name, f"foreign_key:{parent}", cols))
-    return parts
+        for columns in spec.unique if name in tables else []:
+            entry(name, len(names), columns, 1)
+            names.append((name, "unique", ",".join(columns)))
+        for columns, parent, parent_columns in spec.foreign if name in tables else []:
+            if parent in tables:
+                entry(name, len(names), columns, 0)
+                entry(parent, len(names), parent_columns, 1)
+                names.append((name, f"foreign_key:{parent}", ",".join(columns)))
+    rows = reduce(DataFrame.unionByName, [df.select(F.inline(F.array(*entries[t]))) for t, df in tables.items() if entries[t]])
+    unique = F.array(*[F.lit(check == "unique") for _, check, _ in names])
+    standing = rows.where("key is not null").groupBy("number", "key").agg(F.sum("holds").alias("holds"), F.sum("refers").alias("refers"))
+    bad = F.when(F.get(unique, F.col("number")), (F.col("holds") > 1).cast("int")).when(F.col("holds") == 0, F.col("refers"))
+    found = standing.withColumn("n", F.coalesce(bad, F.lit(0))).groupBy("number").agg(
+        F.sum("n").alias("violations"), F.min(F.when(F.col("n") > 0, F.col("key"))).alias("example"))
+    declared = rows.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(names)],
+                                                 "number int, table string, check string, columns string")
+    return declared.join(found, "number", "left").select(
+        "table", "check", "columns", F.coalesce("violations", F.lit(0)).alias("violations"), "example")
 
 
 def check_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
-    """One row per declared check: the number of violating rows (or keys) and
-    one example key.  A clean load reports zero everywhere.
-
-    Each check is a distributed aggregate whose result is a single row; the
-    checks run as separate jobs and only those report rows (a few per table)
-    are gathered, which keeps each job's plan small."""
-    parts = check_parts(tables, specs)
-    spark = parts[0].sparkSession
-    rows = [r for p in parts for r in p.collect()]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    """One row per declared check: the number of violating rows (for unique keys, of
+    repeated values) and one example.  A clean load reports zero everywhere.  Tables
+    that are missing are left out, with the foreign keys that refer to them."""
+    stored, report = {}, []
+    for name, spec in specs.items():
+        if name in tables:
+            stored[name], rows = write_checked(tables[name], name, spec)
+            report += rows
+    columns = next(iter(stored.values())).sparkSession.createDataFrame(report, REPORT_SCHEMA)
+    return columns.unionByName(key_violations(stored, specs))
 
 
-def loaded_tables(spark: SparkSession, base: str,
-                  profiles: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Run every load once and write its tables to the shared checkpoint folder,
-    so that the checks read each loaded table instead of recomputing its load."""
+def loads(spark: SparkSession, base: str, profiles: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables of every load, by name."""
     if profiles is None:
         profiles = prof.profile_records(spark, base)
     catalog = cat.catalog_records(spark, base)
@@ -209,103 +198,23 @@ def loaded_tables(spark: SparkSession, base: str,
     }
     for level in prof.LEVELS:
         t[level] = prof.geography_level(acc, level)
-    return {name: _written(table, name) for name, table in t.items()}
+    return t
 
 
-def _written(table: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def loaded_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Run every load once and keep its tables in the shared checkpoint folder."""
+    return {name: written(table, name) for name, table in loads(spark, base).items()}
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Constraint report over all loaded tables, plus surrogate key collisions."""
     profiles = prof.profile_records(spark, base)
-    tables = loaded_tables(spark, base, profiles)
+    tables = loads(spark, base, profiles)
+    tables |= {"product_quantity": cat.offer_stock(tables["offer_terms"]),
+               "payment_dimensions": pay.payment_dimensions(pay.payment_records(spark, base))}
     keys = key_collisions(entity_keys(profiles, cat.catalog_records(spark, base)))
     collisions = keys.agg(F.count(F.lit(1)).alias("violations"),
                           F.min(F.concat_ws("|", "entity", F.col("id").cast("string"))).alias("example")) \
         .select(F.lit("surrogate_keys").alias("table"), F.lit("unique_id").alias("check"),
                 F.lit("entity,id").alias("columns"), "violations", "example")
-    report = check_tables(tables)
-    return report.unionByName(report.sparkSession.createDataFrame(collisions.collect(), REPORT_SCHEMA))
-
-
-# Cascades ---------------------------------------------------------------------
-
-def children_of(parent: str, specs: dict[str, TableSpec] = SPECS):
-    for name, spec in specs.items():
-        for cols, p, pcols in spec.foreign:
-            if p == parent:
-                yield name, cols, pcols, spec.cascades
-
-
-def cascade_delete(tables: dict[str, DataFrame], root: str, deleted: DataFrame,
-                   specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Delete rows of ``root`` matching ``deleted`` (rows holding the root's
-    key columns) and everything that cascades from them.
-
-    Children whose foreign key has no cascade block the change: a row of the
-    root that such a child refers to, directly or through others, stays in place
-    with everything below it.  Returns the removed rows per table and the
-    blockers (table, blocked_table, key)."""
-    asked = tables[root].join(deleted, deleted.columns, "left_semi")
-    removed: dict[str, DataFrame] = {root: asked.withColumn("_root", F.to_json(F.struct(*deleted.columns)))}
-    blockers = []
-    frontier = [(root, removed[root])]
-    while frontier:
-        table, gone = frontier.pop()
-        for child, cols, pcols, cascades in children_of(table, specs):
-            if child not in tables:
-                continue
-            keyed = gone.select("_root", *[F.col(pc).alias(c) for c, pc in zip(cols, pcols)]).distinct()
-            hit = tables[child].join(keyed, list(cols)).select(*tables[child].columns, "_root")
-            if cascades:
-                removed[child] = hit if child not in removed else removed[child].unionByName(hit)
-                frontier.append((child, hit))
-            else:
-                blockers.append(hit.select(F.lit(child).alias("table"), F.lit(table).alias("blocked_table"),
-                                           _key_text(cols).alias("key"), "_root"))
-    if not blockers:
-        return {t: df.drop("_root").distinct() for t, df in removed.items()}, None
-    block = reduce(DataFrame.unionByName, blockers)
-    blocked = block.select("_root").distinct()
-    return ({t: df.join(blocked, "_root", "left_anti").drop("_root").distinct() for t, df in removed.items()},
-            block.drop("_root"))
-
-
-def cascade_rekey(tables: dict[str, DataFrame], root: str, changes: DataFrame, key: list[str],
-                  specs: dict[str, TableSpec] = SPECS) -> tuple[dict[str, DataFrame], DataFrame | None]:
-    """Change key values of ``root`` and carry them into child tables.
-
-    ``changes`` holds the old key columns and the new ones prefixed ``new_``.
-    A key referenced by a child without a cascade is blocked: its change is
-    left out everywhere and the referencing rows are reported.  Returns the
-    re-keyed rows per table (new values in place) and the blockers."""
-    blockers = []
-    allowed = changes
-    for child, cols, pcols, cascades in children_of(root, specs):
-        if child in tables and not cascades and set(pcols) <= set(key):
-            keyed = changes.select(*[F.col(pc).alias(c) for c, pc in zip(cols, pcols)])
-            hit = tables[child].join(keyed, cols, "left_semi")
-            blockers.append(hit.select(F.lit(child).alias("table"), F.lit(root).alias("blocked_table"),
-                                       _key_text(cols).alias("key")))
-            allowed = allowed.join(hit.select(*[F.col(c).alias(pc) for c, pc in zip(cols, pcols)]),
-                                   pcols, "left_anti")
-    rekeyed: dict[str, DataFrame] = {}
-
-    def apply(table, cols, pcols):
-        mapping = allowed.select(*[F.col(pc).alias(c) for c, pc in zip(cols, pcols)],
-                                 *[F.col(f"new_{pc}").alias(f"new_{c}") for c, pc in zip(cols, pcols)])
-        hit = tables[table].join(mapping, cols)
-        return hit.select(*[F.col(f"new_{c}").alias(c) if c in cols else F.col(c)
-                            for c in tables[table].columns])
-
-    rekeyed[root] = apply(root, key, key)
-    for child, cols, pcols, cascades in children_of(root, specs):
-        if child in tables and cascades and set(pcols) <= set(key):
-            rekeyed[child] = apply(child, cols, pcols)
-    block = None
-    for b in blockers:
-        block = b if block is None else block.unionByName(b)
-    return rekeyed, block
+    return check_tables(tables).unionByName(collisions)

@@ -167,24 +167,35 @@ def test_status_timeline(spark):
     assert rows == {("o", 1): ("Placed", 1.5), ("o", 2): ("Confirmed", None), ("p", 1): ("Placed", None)}
 
 
-def test_cascade_rekey_and_delete(spark):
-    from orderpulse.plans.constraints import cascade_delete, cascade_rekey
-    bio = spark.createDataFrame([(1, "m1"), (2, "m2")], "customer_id long, mobile_number string")
-    addr = spark.createDataFrame([(1, "m1", "India"), (2, "m2", "India")],
-                                 "customer_id long, mobile_number string, country string")
-    orders = spark.createDataFrame([("o1", 2)], "order_id string, customer_id long")
-    tables = {"customer_bio": bio, "address": addr, "customer_order": orders}
-    changes = spark.createDataFrame([("m1", "+91m1"), ("m2", "+91m2")],
-                                    "mobile_number string, new_mobile_number string")
-    rekeyed, blocks = cascade_rekey(tables, "customer_bio", changes, ["mobile_number"])
-    assert sorted(r.mobile_number for r in rekeyed["address"].collect()) == ["+91m1", "+91m2"]
-    assert blocks is None
-    removed, blocks = cascade_delete(tables, "customer_bio",
-                                     spark.createDataFrame([("m1",), ("m2",)], "mobile_number string"))
-    # The order keeps the second customer, and with it that customer's address.
-    assert [r.mobile_number for r in removed["customer_bio"].collect()] == ["m1"]
-    assert [r.mobile_number for r in removed["address"].collect()] == ["m1"]
-    assert [r.table for r in blocks.collect()] == ["customer_order"]
+def test_every_kind_of_violation_is_reported(spark):
+    """Rows made up for the test, each breaking one declared constraint."""
+    from orderpulse.plans.constraints import check_tables
+    tables = {
+        "customer_order": spark.createDataFrame([("a", 1, t(0)), ("a", 1, t(0)), ("b", None, t(0)), ("c" * 256, 2, t(0))],
+                                                "order_id string, customer_id long, created_at timestamp"),
+        "payment_transaction": spark.createDataFrame(
+            [("t", "a", "prepaid", None, Decimal(1), "paid", t(0)), ("t", "a", "prepaid", None, Decimal(1), "paid", t(0)),
+             (None, "a", "prepaid", None, Decimal(10 ** 8), "paid", t(0)), (None, "a", "prepaid", None, Decimal(1), "paid", t(0)),
+             ("u", "x", "barter", "cow", Decimal(1), "paid", t(0)), ("v", "x", "prepaid", None, Decimal(1), "paid", t(0))],
+            "transaction_id string, order_id string, payment_type string, payment_method string, amount decimal(18,2), "
+            "payment_status string, processed_at timestamp"),
+        "payment_dimensions": spark.createDataFrame([("payment_type", "prepaid", t(0)), ("payment_status", "paid", t(0)),
+                                                     ("payment_status", "barter", t(0))],
+                                                    "dimension string, name string, created_at timestamp"),
+    }
+    report = check_tables(tables).collect()
+    found = {(r.table, r.check, r["columns"]): (r.violations, r.example) for r in report if r.violations}
+    assert found == {
+        ("customer_order", "not_null", "customer_id"): (1, '{"order_id":"b"}'),
+        ("customer_order", "max_length_255", "order_id"): (1, '{"order_id":"%s"}' % ("c" * 256)),
+        ("customer_order", "unique", "order_id"): (1, '["a"]'),
+        ("payment_transaction", "decimal_10_2", "amount"): (1, '{"transaction_id":null,"order_id":"a"}'),
+        ("payment_transaction", "unique", "transaction_id,order_id"): (1, '["t","a"]'),
+        ("payment_transaction", "foreign_key:customer_order", "order_id"): (2, '["x"]'),
+        ("payment_transaction", "foreign_key:payment_dimensions", "'payment_type',payment_type"): (1, '["payment_type","barter"]'),
+        ("payment_transaction", "foreign_key:payment_dimensions", "'payment_method',payment_method"): (1, '["payment_method","cow"]'),
+    }
+    assert len(report) == len({tuple(r)[:3] for r in report}) == 25
 
 
 def test_components_on_a_long_chain(spark):

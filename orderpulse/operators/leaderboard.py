@@ -38,9 +38,12 @@ def rank_within(df: DataFrame, partition: Sequence[str], measure: str, ties: Seq
     return df.withColumn(name, F.row_number().over(w))
 
 
-def rank_both(df: DataFrame, partition: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    df = rank_within(df, partition, "total_quantity", ties, "quantity_rank")
-    return rank_within(df, partition, "total_amount", ties, "revenue_rank")
+def rank_both(df: DataFrame, partition: Sequence[str], ties: Sequence[str], spread: bool = False) -> DataFrame:
+    """Ranks by units and by revenue.  ``spread`` is for catalogs that grow with the
+    data: it ranks a partition in many tasks instead of one."""
+    rank = rank_distributed if spread else rank_within
+    df = rank(df, partition, "total_quantity", ties, "quantity_rank")
+    return rank(df, partition, "total_amount", ties, "revenue_rank")
 
 
 def merge_totals(stored: DataFrame | None, batch: DataFrame,

@@ -112,7 +112,7 @@ def final_payments(d: DataFrame) -> DataFrame:
         F.when(two, F.col("second_method")).otherwise(F.col("payment_method")).alias("payment_method"),
         F.when(two, F.col("second_status")).otherwise(F.col("first_payment_status")).alias("payment_status"),
         F.when(two, F.col("second_transaction_id")).otherwise(F.col("first_transaction_id")).alias("transaction_id"),
-        "order_status", "payment_type", "amount", "first_payment_status", "shipping_status")
+        "order_status", "payment_type", "amount", "first_payment_status", "shipping_status", "decided_at")
 
 
 def all_attempts(d: DataFrame) -> DataFrame:
@@ -145,28 +145,25 @@ def documents(choices: DataFrame, order_records: DataFrame, profiles: DataFrame,
               catalog_records: DataFrame) -> DataFrame:
     """The nested order document of each built order."""
     built = ords.built_orders(order_records, profiles, catalog_records)
-    d = decisions(choices, order_records)
-    fin = final_payments(d)
+    final = final_payments(decisions(choices, order_records)).select(
+        "order_id", "order_status", "shipping_status", "decided_at", "attempt", "transaction_id", F.struct(
+            "payment_type", "payment_method", "amount", "payment_status",
+            F.col("transaction_id").isNotNull().alias("has_transaction_id")).alias("payment"))
     directory = prof.directory_from_records(profiles).select(
         "customer_id", F.struct(F.col("customer_id").alias("id"), F.col("customer_name").alias("name"),
                                 F.col("mobile_number").alias("mobile"),
                                 F.col("email_id").alias("email"), "country",
                                 "full_address").alias("customer"))
-    j = (built.join(directory, "customer_id", "left")
-         .join(fin.select("order_id", "order_status", F.struct(
-             "payment_type", "payment_method", "amount", "payment_status",
-             F.col("transaction_id").isNotNull().alias("has_transaction_id")).alias("payment"),
-             "transaction_id"), "order_id", "left")
-         .join(d.select("order_id", "shipping_status", "decided_at", "payment_type"), "order_id", "left"))
+    j = built.join(directory, "customer_id", "left").join(final, "order_id", "left")
     shipping = F.when(F.col("order_status") == CONFIRMED, F.struct(
         F.col("customer.name").alias("name"), F.col("customer.mobile").alias("mobile"),
         F.col("customer.full_address").alias("address"), F.col("shipping_status").alias("shipping_status")))
     return j.select("order_id", "customer", "items", "order_summary", "order_status", "payment",
-                    shipping.alias("shipping"), "customer_id", "transaction_id", "decided_at")
+                    shipping.alias("shipping"), "customer_id", "transaction_id", "decided_at", "attempt")
 
 
-def fan_out(docs: DataFrame) -> DataFrame:
-    """Five keyed JSON events per document, all stamped with the order's
+def document_events() -> Column:
+    """The (key, value) events of a document, all stamped with the order's
     decision time; null fields are written as null."""
     opts = {"ignoreNullFields": "false", "timestampFormat": EVENT_TIME_FORMAT, "timeZone": "UTC"}
     t = F.col("decided_at").alias("eventTime")
@@ -198,11 +195,14 @@ def fan_out(docs: DataFrame) -> DataFrame:
                                  F.col("shipping.address").alias("address"))).alias("deliveryTo"),
         F.col("shipping.shipping_status").alias("shippingStatus"),
         F.when(shipped, F.col("decided_at")).alias("updated_at"), t)
-    events = F.array(*[F.struct(F.lit(k).alias("key"), F.to_json(v, opts).alias("value"))
-                       for k, v in [("customer", customer), ("inventory", inventory),
-                                    ("order", order), ("payment", payment),
-                                    ("shipment", shipment)]])
-    return docs.select("order_id", F.inline(events)).select(
+    return F.array(*[F.struct(F.lit(k).alias("key"), F.to_json(v, opts).alias("value"))
+                     for k, v in [("customer", customer), ("inventory", inventory), ("order", order),
+                                  ("payment", payment), ("shipment", shipment)]])
+
+
+def fan_out(docs: DataFrame) -> DataFrame:
+    """Five keyed JSON events per document."""
+    return docs.select("order_id", F.inline(document_events())).select(
         "order_id", F.concat(F.col("key"), F.lit("_created")).alias("topic"), "key", "value")
 
 
@@ -271,16 +271,10 @@ def fan_out_events(spark: SparkSession, base: str) -> DataFrame:
 
 def confirm_orders(spark: SparkSession, base: str) -> DataFrame:
     """Processes every built order end to end and reports its outcome."""
-    ch, o, p, c = inputs(spark, base)
-    docs = documents(ch, o, p, c)
-    d = decisions(ch, o).select("order_id", "has_second")
-    events = fan_out(docs).groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("events"))
-    j = docs.join(d, "order_id", "left").join(events, "order_id")
-    return j.select("order_id", "order_status",
-                    F.col("payment.payment_status").alias("final_payment_status"),
-                    F.col("shipping.shipping_status").alias("shipping_status"),
-                    F.when(F.col("has_second"), 2).otherwise(1).cast("int").alias("attempts"),
-                    "events")
+    return documents(*inputs(spark, base)).select(
+        "order_id", "order_status", F.col("payment.payment_status").alias("final_payment_status"),
+        F.col("shipping.shipping_status").alias("shipping_status"), F.coalesce("attempt", F.lit(1)).alias("attempts"),
+        F.size(document_events()).alias("events"))
 
 
 def leaderboard_from_checkouts(spark: SparkSession, base: str) -> DataFrame:

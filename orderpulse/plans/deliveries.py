@@ -43,6 +43,7 @@ TABLE_KEYS = {
     **{f"catalog/{t}": k for t, k in catalog.TABLE_KEYS.items() if t != "rejects"}, "catalog/offer_ids": ["offer_id"],
     **{f"profiles/{t}": k for t, k in profiles.TABLE_KEYS.items() if t != "rejects"},
     **{f"orders/{t}": k for t, k in orders.TABLE_KEYS.items() if "rejects" not in t}, "orders/order_days": ["order_id"],
+    "profiles/currency_rejects": ["mobile_number"],
     **{f"payments/{t}": k for t, k in payments.TABLE_KEYS.items() if t != "rejects"},
     **{f"shipments/{t}": k for t, k in shipments.TABLE_KEYS.items() if t != "rejects"},
 }
@@ -223,6 +224,7 @@ class Delivery:
             "catalog/offer_terms": terms, "catalog/product_quantity": catalog.offer_stock(terms),
             "catalog/offer_ids": offers.select("offer_id").distinct(),
             "profiles/customer_bio": profiles.customer_bio(customers), "profiles/address": profiles.addresses(customers),
+            "profiles/currency_rejects": profiles.currency_rejects(customers),
             **{f"profiles/{level}": profiles.geography_level(customers, level) for level in profiles.LEVELS},
             "orders/customer_order": orders.customer_orders(headers), "orders/order_products": lines,
             "orders/order_summary": orders.order_summaries(headers), "orders/order_days": headers.select("order_id", "loaded_on"),

@@ -25,16 +25,18 @@ def events(spark: SparkSession, base: str) -> DataFrame:
     return ev.decode_envelope(read_table(spark, base, "order_events"))
 
 
-def leaderboard_from_lines(lines: DataFrame) -> DataFrame:
+def leaderboard_from_lines(lines: DataFrame, many_products: bool = False) -> DataFrame:
     """Both measures per (country, product, material), ranked within country,
     stamped with one processing time."""
-    ranked = rank_both(totals(lines), ["country"], ["product", "material"])
+    ranked = rank_both(totals(lines), ["country"], ["product", "material"], many_products)
     return ranked.withColumn("timestamp", F.current_timestamp()).select(*LEADERBOARD_COLUMNS)
 
 
-def product_leaderboards_from_events(raw: DataFrame, dedupe_messages: bool = False) -> DataFrame:
-    """Both leaderboards from an event DataFrame."""
-    return leaderboard_from_lines(fulfilled_line_groups(raw, dedupe_messages=dedupe_messages))
+def product_leaderboards_from_events(raw: DataFrame, dedupe_messages: bool = False,
+                                     many_products: bool = False) -> DataFrame:
+    """Both leaderboards from an event DataFrame.  ``many_products`` ranks each
+    country in many tasks, for catalogs that grow with the number of orders."""
+    return leaderboard_from_lines(fulfilled_line_groups(raw, dedupe_messages=dedupe_messages), many_products)
 
 
 def product_leaderboards(spark: SparkSession, base: str) -> DataFrame:

@@ -214,10 +214,10 @@ def with_currency(spark: SparkSession, base: str) -> DataFrame:
     return d.where(F.col("currency").isNotNull()).select("customer_id", "country", "locale", "currency")
 
 
-def currency_rejects(spark: SparkSession, base: str) -> DataFrame:
-    d = currency_of(customer_directory(spark, base))
-    return d.where(F.col("currency").isNull()).select(
-        "customer_id", "country", F.lit("unknown_country").alias("reason"))
+def currency_rejects(accepted: DataFrame) -> DataFrame:
+    """Customers whose country has no known currency."""
+    return currency_of(accepted).where(F.col("currency").isNull()).select(
+        "customer_id", "mobile_number", "country", F.lit("unknown_country").alias("reason"))
 
 
 def shared_contact_clusters(spark: SparkSession, base: str) -> DataFrame:

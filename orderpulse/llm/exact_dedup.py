@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.pieces import piece_name, twins
-from orderpulse.llm.shared import keep_ids, one_spaced, read_table, written
+from orderpulse.llm.shared import keep_one_each, one_spaced, read_table, text_version, written
 
 #: A piece has 256 to 2048 characters.  It ends behind the first run of three
 #: letters, one from each range, that is followed by a space; failing that, at
@@ -30,24 +30,31 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     replaced by one space.
 
     Returns one row per input row: doc_id, keep_id (smallest id of the group),
-    group_size, kept (doc_id is keep_id) and text_sha256 of the normalized text.
+    group_size, kept (doc_id is keep_id), text_sha256 of the normalized text and
+    version (a hash of the text as it is).
     A null text counts as empty, and empty texts form a group like any other.
     Rows that share an id and a text stand or fall together; a null id is kept
     only in a group without other ids.  An empty table gives an empty result.
     ``name_bits`` shortens the piece names, which costs time but no accuracy.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), one_spaced(F.col(text_col)).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), one_spaced(F.col(text_col)).alias("text"),
+                        text_version(F.col(text_col)).alias("version"))
     recipes = written(texts.select(
         "doc_id", F.transform(_pieces(F.col("text")), lambda p: piece_name(p, name_bits)).alias("recipe"),
-        F.sha2(F.col("text"), 256).alias("text_sha256")), "recipes")
+        F.sha2(F.col("text"), 256).alias("text_sha256"), "version"), "recipes")
     pieces = texts.select(F.explode(_pieces(F.col("text"))).alias("piece")) \
         .select(piece_name(F.col("piece"), name_bits).alias("name"), "piece")
     ambiguous = twins(pieces)
     if ambiguous is not None:
         recipes = _with_twins(texts, recipes, ambiguous, name_bits)
-    groups = recipes.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    # Written, so that the join can split the rows of a large group over many tasks.
+    groups = written(recipes.groupBy("recipe").agg(
+        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "copies")
+    return recipes.join(groups, "recipe", "left") \
+        .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
+                F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"), "text_sha256", "version") \
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                "text_sha256", "version")
 
 
 def _with_twins(texts: DataFrame, recipes: DataFrame, ambiguous: DataFrame, name_bits: int) -> DataFrame:
@@ -61,14 +68,16 @@ def _with_twins(texts: DataFrame, recipes: DataFrame, ambiguous: DataFrame, name
              .alias("twin_list"))
     return recipes.join(numbers, "text_sha256", "left").select(
         "doc_id", F.concat("recipe", F.coalesce("twin_list", F.array().cast("array<bigint>"))).alias("recipe"),
-        "text_sha256")
+        "text_sha256", "version")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat one with a smaller id."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept").select("doc_id").distinct())
+    """One of the documents whose texts are equal, also where ids repeat or are
+    null: the one with the smallest id."""
+    return keep_one_each(docs, exact_duplicates(docs).where("kept")
+                         .select(F.col("text_sha256").alias("group"), "doc_id", "version"))
 
 
 def documents_exact_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Exact duplicate groups over the whole documents table."""
-    return exact_duplicates(read_table(spark, base, "documents"))
+    return exact_duplicates(read_table(spark, base, "documents")).drop("version")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.shared import free_name, keep_ids, read_table, written
+from orderpulse.llm.shared import free_name, keep_documents, read_table, text_version, written
 
 ROWS, DIMS, REACH = 8192, 48, 2
 #: Labelled documents that the model is fitted on, at most.
@@ -165,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
 
 def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document: doc_id, held_out, score (probability of good
-    quality) and predicted (1 from ``threshold`` on).
+    quality), predicted (1 from ``threshold`` on) and version (a hash of the text).
 
     Only the text is scored; ids, languages and sources are no inputs.  Null and
     empty texts get the score of a text without words.  Rows with a null id
@@ -179,18 +179,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, thr
             x = pooled(b.column(2).to_pylist(), vectors, words)
             p = network.probability(x) if network else np.full(len(x), 0.5)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(p, pa.float64()), pa.array(p >= threshold).cast(pa.int32())],
-                ["doc_id", "held_out", "score", "predicted"])
+                [b.column(0), b.column(1), pa.array(p, pa.float64()), pa.array(p >= threshold).cast(pa.int32()), b.column(3)],
+                ["doc_id", "held_out", "score", "predicted", "version"])
 
-    return docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string")) \
-        .mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int")
+    return docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), F.col("text").cast("string"),
+                       text_version(F.col("text")).alias("version")) \
+        .mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int, version long")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject."""
-    return keep_ids(docs, quality_scores(docs, labels).where("predicted = 1").select("doc_id").distinct())
+    return keep_documents(docs, quality_scores(docs, labels).where("predicted = 1").select("doc_id", "version").distinct())
 
 
 def documents_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality scores of the whole documents table, learned from its labels."""
-    return quality_scores(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    return quality_scores(read_table(spark, base, "documents"), read_table(spark, base, "labels")).drop("version")

@@ -34,12 +34,37 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in the one-column frame ``ids``; a null
-    id matches a null id."""
-    other = free_name(docs, "kept_id")
-    right = ids.toDF(other)
-    return docs.join(right, docs[id_col].eqNullSafe(right[other]), "left_semi")
+def text_version(text: Column) -> Column:
+    """A hash that tells texts with one id, or without an id, apart."""
+    return F.xxhash64(text)
+
+
+def _identity(doc_id: Column, version: Column) -> Column:
+    """Id and text version as one value; within a struct null equals null."""
+    return F.struct(doc_id.cast("long").alias("doc_id"), version.alias("version"))
+
+
+def keep_documents(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text version are in ``kept`` (doc_id,
+    version).  With ``once``, one of the rows with equal id and text stays."""
+    key = free_name(docs, "identity")
+    named = docs.withColumn(key, _identity(F.col("doc_id"), text_version(F.col("text")))) \
+        .join(kept.select(_identity(F.col("doc_id"), F.col("version")).alias(key)), key, "left_semi")
+    return (named.dropDuplicates([key]) if once else named).select(*docs.columns)
+
+
+def keep_one_each(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row of ``docs`` for every group in ``candidates`` (group, doc_id, version:
+    the rows that may stay, all of a group with one doc_id).
+
+    Where several texts share the id, the one with the smallest version stays.
+    Only rows that repeat both id and text are shuffled to drop their repeats.
+    """
+    rows = candidates.groupBy("group", "doc_id", "version").agg(F.count(F.lit(1)).alias("n"))
+    chosen = written(rows.groupBy("group", "doc_id").agg(F.min("version").alias("version"),
+                                                         F.min_by("n", "version").alias("n")), "kept-documents")
+    kept, repeated = keep_documents(docs, chosen.where("n = 1")), chosen.where("n > 1")
+    return kept if repeated.isEmpty() else kept.unionByName(keep_documents(docs, repeated, once=True))
 
 
 def one_spaced(text: Column) -> Column:

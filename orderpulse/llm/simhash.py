@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.components import components
-from orderpulse.llm.shared import keep_ids, read_table, written
+from orderpulse.llm.shared import keep_one_each, read_table, text_version, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -51,14 +51,16 @@ def fingerprint(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row; print holds the 64 bits as a signed long."""
+    """(doc_id, version, print) for every row; version is a hash of the text, and
+    print holds the 64 bits as a signed long."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "print"])
+            prints = np.array([fingerprint(t.as_py(), words) for t in batch.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints)], ["doc_id", "version", "print"])
 
-    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return chosen.mapInArrow(each, "doc_id long, print long")
+    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_version(F.col(text_col)).alias("version"),
+                         F.col(text_col).cast("binary").alias("text"))
+    return chosen.mapInArrow(each, "doc_id long, version long, print long")
 
 
 def _ring(value: Column, start: int, segments: int) -> Column:
@@ -102,9 +104,11 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = S
     near = lambda a, b: _chains_fit(a.bitwiseXOR(b), max_bits, segments)
     orders = {"r0": F.col("turned"), "r1": F.xxhash64("turned"), "r2": F.xxhash64("turned", F.lit(1)),
               "r3": -F.xxhash64("turned", F.lit(2))}
-    representatives = keyed.groupBy("start", "lead").agg(
+    # Written, so that the join can split a large key group over many tasks.
+    representatives = written(keyed.groupBy("start", "lead").agg(
         F.count(F.lit(1)).alias("size"), *[F.min_by("turned", by).alias(r) for r, by in orders.items()]) \
-        .where("size > 1").select("start", "lead", F.explode(F.array_distinct(F.array(*orders))).alias("other"))
+        .where("size > 1").select("start", "lead", F.explode(F.array_distinct(F.array(*orders))).alias("other")),
+        "representatives")
     # Turning back by the rest of the ring restores the representative's bits.
     back = F.element_at(F.array(*[_ring(F.col("other"), (segments - i) % segments, segments)
                                   for i in range(segments)]), F.col("start") + 1)
@@ -131,8 +135,9 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = S
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Near-duplicate groups: (doc_id, fingerprint as 16 hex digits,
-    component_id), where component_id is the smallest doc_id reachable through
-    fingerprints that differ in at most ``max_bits`` bits.
+    component_id, component, version), where component_id is the smallest doc_id
+    reachable through fingerprints that differ in at most ``max_bits`` bits,
+    component numbers the group, and version is a hash of the text.
 
     Every row gets a result.  Null texts count as empty; texts without words
     have fingerprint 0 and are linked like any other.  Equal fingerprints are
@@ -142,18 +147,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = written(fingerprints(docs, id_col, text_col, words), "fingerprints")
     linked = written(linked_prints(prints, max_bits), "linked-prints")
     placed = prints.join(linked, "print", "left") \
-        .select("doc_id", "print", F.coalesce("component", "print").alias("component"))
-    lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(lowest, "component").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        .select("doc_id", "version", "print", F.coalesce("component", "print").alias("component"))
+    lowest = written(placed.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n")).where("n > 1"), "lowest-ids")
+    return placed.join(lowest, "component", "left").select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.coalesce("component_id", "doc_id").alias("component_id"), "component", "version")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return keep_ids(docs, kept)
+    """One document of each near-duplicate group, also where ids repeat or are
+    null: the one with the smallest id."""
+    return keep_one_each(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                         .select(F.col("component").alias("group"), "doc_id", "version"))
 
 
 def documents_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups over the whole documents table."""
-    return near_duplicates(read_table(spark, base, "documents"))
+    return near_duplicates(read_table(spark, base, "documents")).drop("component", "version")

@@ -23,11 +23,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.llm.names import U64, mixed, span_names, word_names
-from orderpulse.llm.shared import free_name, read_table
+from orderpulse.llm.shared import free_name, read_table, text_version
 
 #: A passage of this many words that starts anywhere else too is removed.
 WINDOW = 35
@@ -192,11 +192,6 @@ def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
 
 
-def text_version(text: Column) -> Column:
-    """A hash that tells texts with one id, or without an id, apart."""
-    return F.xxhash64(text)
-
-
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       window: int = WINDOW, blocks: int | None = None) -> DataFrame:
     """Remove every word that is covered by a window of ``window`` words whose
@@ -246,7 +241,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
                         names=["doc_id", "version", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("block"),
+    dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col), text_version(F.col(text_col))), F.lit(blocks)).alias("block"),
                         F.col(id_col).cast("long").alias("doc_id"), text_version(F.col(text_col)).alias("version"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     by_block = lambda df: df.groupBy("block")
@@ -260,14 +255,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages cut out of their texts, and n_chars set
-    to the new length.  Texts without a repeated passage stay as they are."""
+    to the new length.  Texts without a repeated passage stay as they are;
+    documents of which nothing is left are dropped."""
     text, key = free_name(docs, "kept_text"), free_name(docs, "cut_key")
     # Within a struct null equals null.  As one column, the key serves both the
     # grouping and the join, so the cut texts are shuffled once.
     cuts = repeated_passages(docs).where("n_removed > 0") \
         .select(F.struct("doc_id", "version").alias(key), F.col("kept_text").alias(text)).dropDuplicates([key])
     own = F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_version(docs["text"]).alias("version"))
-    joined = docs.join(cuts, own == cuts[key], "left")
+    joined = docs.join(cuts, own == cuts[key], "left").where(F.col(text).isNull() | (F.col(text) != ""))
     new = {"text": F.coalesce(text, docs["text"]),
            "n_chars": F.when(F.col(text).isNull(), docs["n_chars"]).otherwise(F.length(text))}
     return joined.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else docs[c] for c in docs.columns])

@@ -28,7 +28,7 @@ from orderpulse.session import scratch_path
 
 #: Shorter payloads are always stored in full.
 LEAST_REVISIT = 100
-#: Captures per index block, at least, and directory rows, at most (roughly).
+#: Captures per index block, at least, and index blocks, at most.
 BLOCK_CAPTURES, MOST_BLOCKS = 3000, 100_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -119,26 +119,38 @@ def _capture_key(key: Column, page_id: Column) -> Column:
     return F.concat_ws(" ", key, F.lpad(F.coalesce(page_id.cast("string"), F.lit("")), 20, "0"))
 
 
+def _filled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of all batches in tables of ``size`` rows; the last may be shorter."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]) if held else rows
+        while len(held) >= size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held:
+        yield held
+
+
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
     """Sort captures into compressed blocks in ``folder``; returns the directory:
-    first (key), file, start, size of each block."""
-    size = max(BLOCK_CAPTURES, captures.count() // MOST_BLOCKS)
+    first (key), file, start, size of each block.  It has at most ``MOST_BLOCKS``
+    rows, and one more for each shuffle partition."""
+    size = max(BLOCK_CAPTURES, -(-captures.count() // MOST_BLOCKS))
     parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = captures.repartitionByRange(parts, "key", "file", "start").sortWithinPartitions("key", "file", "start")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _opened(folder)
         name, out, start = f"index-{uuid.uuid4().hex}.z", None, 0
-        for batch in batches:
-            for at in range(0, len(batch), size):
-                rows = batch.slice(at, size)
-                out = out or system.open_output_stream(f"{path}/{name}", compression=None)
-                data = zlib.compress(json.dumps([c.to_pylist() for c in rows.columns]).encode())
-                out.write(data)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v]) for v in (rows.column(0)[0].as_py(), name, start, len(data))],
-                    ["key", "file", "start", "size"])
-                start += len(data)
+        for rows in _filled(batches, size):
+            out = out or system.open_output_stream(f"{path}/{name}", compression=None)
+            data = zlib.compress(json.dumps([c.to_pylist() for c in rows.columns]).encode())
+            out.write(data)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v]) for v in (rows.column(0)[0].as_py(), name, start, len(data))],
+                ["key", "file", "start", "size"])
+            start += len(data)
         if out:
             out.close()
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -219,6 +220,36 @@ def test_documents_without_an_own_id_keep_their_texts(spark):
         key=str)
 
 
+def test_one_of_equal_texts_stays_where_ids_repeat_or_are_null(spark):
+    long = words(8, 300)
+    texts = [(3, "A b"), (5, "A b"), (5, "C d"), (5, "C d"), (None, "E f"), (None, "E f"), (None, "E  f"), (None, "G h"),
+             (7, long), (7, long.replace(" ", "  ", 1)), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or ""), 0, 0) for i, t in texts], SCHEMA).repartition(3)
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        got = sorted(((r.doc_id, " ".join((r.text or "").split())) for r in drop(docs).collect()), key=str)
+        assert got == sorted([(3, "A b"), (5, "C d"), (None, "E f"), (None, "G h"), (7, long), (7, "")], key=str)
+
+
+def test_documents_that_are_all_repeated_text_are_dropped(spark):
+    shared = words(9, 40)
+    rows = [(i, t, "en", "made up", 0, 0, 0) for i, t in enumerate([shared, f"own {shared}", "", None])]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "own"), (2, ""), (3, None)]
+
+
+def test_index_blocks_are_filled_across_batches(spark, tmp_path):
+    captures = spark.range(5000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("key"), F.lit("a").alias("file"),
+                                        F.col("id").alias("start"), F.lit(1).cast("long").alias("size"))
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, 7)
+    try:
+        blocks = warc.write_index(captures, str(tmp_path / "index")).count()
+    finally:
+        spark.conf.set(name, usual)
+    assert blocks <= 5000 // warc.BLOCK_CAPTURES + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -19,8 +19,10 @@ resumes where it left off.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +136,23 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, number: int | None):
+    """Queries started inside keep their state in at most ``number`` partitions.
+
+    Every join writes several small state files per partition and micro-batch, however
+    few rows they hold.  A query takes the number when it starts, and keeps it in its checkpoint."""
+    if number is None:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(number, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], checkpoint: str,
           snapshot_root: str,
           files_per_trigger: int | None = None, available_now: bool = True,
@@ -172,9 +191,10 @@ def start(spark: SparkSession, source: str | DataFrame | dict[str, DataFrame], c
     return writer.start()
 
 
-def run_to_end(spark: SparkSession, source: str, workdir: str,
-               files_per_trigger: int | None = None, keep_days: bool = False) -> DataFrame:
-    """Consume everything available, then return the ranked leaderboard.
+def run_to_end(spark: SparkSession, source: str, workdir: str, files_per_trigger: int | None = None,
+               keep_days: bool = False, partitions: int | None = None) -> DataFrame:
+    """Consume everything available, then return the ranked leaderboard.  The joins
+    keep their state in at most ``partitions`` partitions, if given.
 
     The report of every micro-batch is kept in the ``progress`` folder next to
     the snapshots, across restarts, and their totals in ``stream_stats``."""
@@ -182,8 +202,9 @@ def run_to_end(spark: SparkSession, source: str, workdir: str,
     root = os.path.join(workdir, "snapshots")
     daily_root = os.path.join(workdir, "daily") if keep_days else None
     log = ProgressLog(spark, f"leaderboard-{uuid.uuid4().hex}", os.path.join(workdir, "progress"))
-    q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger,
-              daily_root=daily_root, log=log)
+    with state_partitions(spark, partitions):
+        q = start(spark, source, checkpoint, root, files_per_trigger=files_per_trigger,
+                  daily_root=daily_root, log=log)
     q.awaitTermination()
     if not log.ended.wait(timeout=300):  # the last reports come a little after the end
         raise TimeoutError("the reports of the last micro-batches did not arrive")
@@ -228,26 +249,39 @@ def late_rows(reports: DataFrame) -> DataFrame:
                     F.col("op.numRowsDroppedByWatermark").alias("rows_dropped")))
 
 
-def replay_files(events: DataFrame, folder: str, parts: int, files: int = 1) -> None:
-    """Store events in ``parts`` groups of at most ``files`` files that cover equal
-    spans of broker time and follow each other, so that a stream that takes
-    ``files`` files at a time meets the events as they came."""
-    first, last = events.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+#: Events in a file of a replay, about as many as one task should read.
+EVENTS_PER_FILE = 50_000
+
+
+def replay_files(events: DataFrame, folder: str, parts: int, files: int | None = None) -> int:
+    """Store events in ``parts`` groups of equally many files that cover equal spans of
+    broker time and follow each other, so that a stream that takes one group of files at
+    a time meets the events as they came.
+
+    Returns the number of files in a group; without ``files`` it grows with the events."""
+    first, last, count = events.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp")),
+                                    F.count(F.lit(1))).first()
     if first is None:
-        events.write.parquet(f"{folder}/part=0")
-        return
+        events.coalesce(1).write.parquet(f"{folder}/part=0")
+        return 1
+    files = files or math.ceil(count / parts / EVENTS_PER_FILE)
     span = (last - first) // parts + 1
     for part in range(parts):  # one after the other: a stream takes files in the order of their times
-        start_at = first + part * span
-        events.where(F.unix_micros("timestamp").between(start_at, start_at + span - 1)) \
-            .coalesce(files).write.parquet(f"{folder}/part={part}")
+        start_at, path = first + part * span, f"{folder}/part={part}"
+        group = events.where(F.unix_micros("timestamp").between(start_at, start_at + span - 1))
+        (group.coalesce(1) if files == 1 else group.repartition(files)).write.parquet(path)
+        # A group of very few events leaves files out; empty ones keep the next group out of its micro-batch.
+        for _ in range(files - len(events.sparkSession.read.schema(events.schema).parquet(path).inputFiles())):
+            events.limit(0).coalesce(1).write.mode("append").parquet(path)
+    return files
 
 
-def stream_late_rows(spark: SparkSession, base: str, parts: int = 6, files: int = 1) -> DataFrame:
+def stream_late_rows(spark: SparkSession, base: str, parts: int = 6, files: int | None = None) -> DataFrame:
     """Replay the event table in broker order and report what each watermark dropped.
 
-    Each of the ``parts`` micro-batches has ``files`` files, to be raised with the data."""
+    Each of the ``parts`` micro-batches has ``files`` files, or as many as its events need."""
     workdir = scratch_path(spark, "late-rows")
-    replay_files(read_table(spark, base, "order_events"), f"{workdir}/events", parts, files)
-    run_to_end(spark, f"{workdir}/events/*", workdir, files_per_trigger=files)
+    files = replay_files(read_table(spark, base, "order_events"), f"{workdir}/events", parts, files)
+    run_to_end(spark, f"{workdir}/events/*", workdir, files_per_trigger=files,
+               partitions=2 * spark.sparkContext.defaultParallelism)
     return late_rows(reports(spark, f"{workdir}/progress"))

@@ -114,6 +114,34 @@ def test_every_late_row_is_counted(spark, tmp_path):
     assert dict(map(tuple, got)) == {"payment": 2 * late, "shipment": late, "customer": late, "inventory": late}
 
 
+def test_replay_groups_have_equally_many_files_in_broker_order(spark, tmp_path, monkeypatch):
+    """Many tasks write and read a group, and a group of two events has as many files as the others."""
+    from datetime import timedelta
+    from orderpulse.schemas import EVENT_ENVELOPE
+    from orderpulse.streaming import leaderboard_stream
+    monkeypatch.setattr(leaderboard_stream, "EVENTS_PER_FILE", 10)
+    start = datetime(2026, 1, 1)
+    minutes = [*range(60), 70, 71, *range(120, 180)]
+    events = spark.createDataFrame([("order", "{}", "t", 0, m, start + timedelta(minutes=m)) for m in reversed(minutes)], EVENT_ENVELOPE)
+    files = leaderboard_stream.replay_files(events, str(tmp_path / "events"), 3)
+    assert files == 5
+    seen = []
+    query = (spark.readStream.schema(EVENT_ENVELOPE).option("maxFilesPerTrigger", files).parquet(str(tmp_path / "events") + "/*")
+             .writeStream.foreachBatch(lambda batch, _: seen.append(sorted(r.offset for r in batch.collect())))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert seen == [minutes[:60], [70, 71], minutes[62:]]
+
+
+def test_join_state_has_no_more_partitions_than_asked(spark, tmp_path):
+    write_split(spark, hand_case_log().rows, str(tmp_path / "events"), 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = run_to_end(spark, str(tmp_path / "events") + "/*", str(tmp_path / "work"), partitions=2)
+    assert leaderboard_dict(got) == EXPECTED_HAND_CASE
+    assert {p for p in os.listdir(tmp_path / "work" / "checkpoint" / "state" / "0") if p.isdigit()} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_windowed_leaderboard_from_stream_days(spark, tmp_path):
     from orderpulse.plans.leaderboards import windowed_leaderboard
     from orderpulse.streaming.leaderboard_stream import DAY_KEY, windowed_from_daily

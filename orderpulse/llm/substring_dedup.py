@@ -18,16 +18,17 @@ load no task more than rare ones.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderpulse.llm.names import U64, mixed, span_names, word_names
-from orderpulse.llm.shared import free_name, read_table, text_version
+from orderpulse.llm.shared import read_table, text_version
 
 #: A passage of this many words that starts anywhere else too is removed.
 WINDOW = 35
@@ -192,81 +193,106 @@ def _among(names: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, names), len(known) - 1)] == names
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      window: int = WINDOW, blocks: int | None = None) -> DataFrame:
-    """Remove every word that is covered by a window of ``window`` words whose
-    word sequence also starts anywhere else, in the same document or another.
-
-    Returns one row per input row: doc_id, version (a hash that tells texts with
-    one id apart), n_words, n_removed, kept_sha256 and kept_text (the words that
-    stay, joined by one space).  All copies of a
-    passage go; windows are judged on the input, not on what is left.  Words are
-    what lies between separators (space, tab to carriage return), compared
-    unchanged.  A null text has no words; a text shorter than the window loses
-    nothing; repeated rows are copies of each other.
+def _judged(docs: DataFrame, id_col: str, text_col: str, row: Column, report: Callable, columns: str, window: int,
+            blocks: int | None) -> DataFrame:
+    """Judge every text of ``docs`` and return, for each row, ``row`` and the ``columns``
+    that ``report(texts, bounds, stays)`` gives for the texts of a block: ``stays`` tells
+    which of their words stay, and ``bounds`` where each text begins among them.
 
-    ``blocks`` is the number of groups that documents are dealt into, by default
-    twice the number of shuffle partitions: each group must fit into a task.
+    ``row`` travels with the text, so nothing is joined to the documents afterwards.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = blocks or 2 * parts
 
     def ask_symbols(key: tuple, table: pa.Table) -> pa.Table:
-        symbol, chosen, found = Block(table["text"].to_pylist(), window).symbols()
+        symbol, chosen, found = Block(_texts(table), window).symbols()
         names, none, often = _distinct(symbol, np.zeros(0, U64))
         used = _among(names, np.unique(chosen[found]))
         return _questions(key[0].as_py(), names[used], none, often[used], parts)
 
     def ask_passages(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table["text"].to_pylist(), window)
+        block = Block(_texts(table), window)
         _, chosen, found = block.symbols()
         open_ = ~found | _among(chosen, _known(answers))
         names, checks = block.passages()
         return _questions(int(key[0].as_py()), *_distinct(names[open_], checks[open_]), parts)
 
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = table["text"].to_pylist()
-        block = Block(texts, window)
+        block = Block(_texts(table), window)
         hit = block.starts[_among(block.passages()[0], _known(answers))]
         cover = np.zeros(len(block.names) + 1, np.int32)
         np.add.at(cover, hit, 1)
         np.add.at(cover, hit + window, -1)
-        stays = np.cumsum(cover[:-1]) == 0
-        kept = []
-        for text, a, b in zip(texts, block.bounds[:-1], block.bounds[1:]):
-            words = text.split()
-            kept.append(b" ".join(words if stays[a:b].all() else compress(words, stays[a:b].tolist())))
-        removed = np.concatenate(([0], np.cumsum(~stays)))[block.bounds]
-        return pa.table([table["doc_id"], table["version"], pa.array(np.diff(block.bounds)), pa.array(np.diff(removed)),
-                         pa.array([hashlib.sha256(k).hexdigest() for k in kept]), pa.array(kept, pa.binary())],
-                        names=["doc_id", "version", "n_words", "n_removed", "kept_sha256", "kept_text"])
+        found = report(table["text"].to_pylist(), block.bounds, np.cumsum(cover[:-1]) == 0)
+        return pa.table([table["row"], *found], names=["row", *[c.split()[0] for c in columns.split(", ")]])
 
     dealt = docs.select(F.pmod(F.xxhash64(F.col(id_col), text_version(F.col(text_col))), F.lit(blocks)).alias("block"),
-                        F.col(id_col).cast("long").alias("doc_id"), text_version(F.col(text_col)).alias("version"),
-                        F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+                        row.alias("row"), F.col(text_col).cast("binary").alias("text"))
     by_block = lambda df: df.groupBy("block")
     symbols = by_block(dealt).applyInArrow(ask_symbols, ASKED).groupBy("part").applyInArrow(_answer, SHARED)
     passages = by_block(dealt).cogroup(by_block(symbols)).applyInArrow(ask_passages, ASKED) \
         .groupBy("part").applyInArrow(_answer, SHARED)
-    return by_block(dealt).cogroup(by_block(passages)).applyInArrow(
-        cut, "doc_id long, version long, n_words long, n_removed long, kept_sha256 string, kept_text binary") \
-        .withColumn("kept_text", F.col("kept_text").cast("string"))
+    result = StructType([dealt.schema["row"], *StructType.fromDDL(columns)])
+    return by_block(dealt).cogroup(by_block(passages)).applyInArrow(cut, result)
+
+
+def _texts(table: pa.Table) -> list[bytes]:
+    return [text or b"" for text in table["text"].to_pylist()]
+
+
+def _removed(bounds: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """How many words each text loses."""
+    return np.diff(np.concatenate(([0], np.cumsum(~stays)))[bounds])
+
+
+def _kept(text: bytes | None, stays: np.ndarray) -> bytes:
+    """The words of a text that stay, joined by one space."""
+    words = (text or b"").split()
+    return b" ".join(words if stays.all() else compress(words, stays.tolist()))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      window: int = WINDOW, blocks: int | None = None) -> DataFrame:
+    """Remove every word that is covered by a window of ``window`` words whose
+    word sequence also starts anywhere else, in the same document or another.
+
+    Returns one row per input row: doc_id, version (a hash that tells texts with
+    one id apart), n_words, n_removed, kept_sha256 and kept_text (the words that
+    stay, joined by one space).  All copies of a
+    passage go; windows are judged on the input, not on what is left.  Words are
+    what lies between separators (space, tab to carriage return), compared
+    unchanged.  A null text has no words; a text shorter than the window loses
+    nothing; repeated rows are copies of each other.
+
+    ``blocks`` is the number of groups that documents are dealt into, by default
+    twice the number of shuffle partitions: each group must fit into a task.
+    """
+    def report(texts: list[bytes | None], bounds: np.ndarray, stays: np.ndarray) -> list[pa.Array]:
+        kept = [_kept(text, stays[a:b]) for text, a, b in zip(texts, bounds[:-1], bounds[1:])]
+        return [pa.array(np.diff(bounds)), pa.array(_removed(bounds, stays)),
+                pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())]
+
+    row = F.struct(F.col(id_col).cast("long").alias("doc_id"), text_version(F.col(text_col)).alias("version"))
+    return _judged(docs, id_col, text_col, row, report, "n_words long, n_removed long, kept_sha256 string, kept_text binary",
+                   window, blocks).select("row.*", "n_words", "n_removed", "kept_sha256",
+                                          F.col("kept_text").cast("string").alias("kept_text"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages cut out of their texts, and n_chars set
     to the new length.  Texts without a repeated passage stay as they are;
     documents of which nothing is left are dropped."""
-    text, key = free_name(docs, "kept_text"), free_name(docs, "cut_key")
-    # Within a struct null equals null.  As one column, the key serves both the
-    # grouping and the join, so the cut texts are shuffled once.
-    cuts = repeated_passages(docs).where("n_removed > 0") \
-        .select(F.struct("doc_id", "version").alias(key), F.col("kept_text").alias(text)).dropDuplicates([key])
-    own = F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_version(docs["text"]).alias("version"))
-    joined = docs.join(cuts, own == cuts[key], "left").where(F.col(text).isNull() | (F.col(text) != ""))
-    new = {"text": F.coalesce(text, docs["text"]),
-           "n_chars": F.when(F.col(text).isNull(), docs["n_chars"]).otherwise(F.length(text))}
-    return joined.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else docs[c] for c in docs.columns])
+    def report(texts: list[bytes | None], bounds: np.ndarray, stays: np.ndarray) -> list[pa.Array]:
+        cut = _removed(bounds, stays) > 0
+        kept = [_kept(text, stays[a:b]) if c else text for text, a, b, c in zip(texts, bounds[:-1], bounds[1:], cut)]
+        return [pa.array(cut), pa.array(kept, pa.binary())]
+
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    done = _judged(docs, "doc_id", "text", others, report, "cut boolean, kept_text binary", WINDOW, None) \
+        .withColumn("kept_text", F.col("kept_text").cast("string")).where("not cut or kept_text != ''")
+    new = {"text": F.col("kept_text"),
+           "n_chars": F.when(F.col("cut"), F.length("kept_text")).otherwise(F.col("row")["n_chars"])}
+    return done.select(*[new.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def documents_repeated_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -237,6 +237,20 @@ def test_documents_that_are_all_repeated_text_are_dropped(spark):
     assert sorted((r.doc_id, r.text) for r in got) == [(1, "own"), (2, ""), (3, None)]
 
 
+def test_cut_texts_keep_their_columns_without_a_join(spark):
+    shared = words(12, 40)
+    docs = spark.createDataFrame([(1, f"one {shared}", "en", "made up", 0, 0, 0), (2, f"{shared} two", "de", None, 0, 3, 1),
+                                  (2, "kept  as is", None, "made up", 11, 0, 0)], SCHEMA) \
+        .withColumns({"block": F.lit("b"), "seen at": F.lit("2026-01-01 10:00:00").cast("timestamp"), "tags": F.array("lang")})
+    got = substring_dedup.drop_repeated_passages(docs)
+    assert got.schema.simpleString() == docs.schema.simpleString()
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan, "joining the texts back to the documents would shuffle all of them again"
+    new = {f"one {shared}": ("one", 3), f"{shared} two": ("two", 3), "kept  as is": ("kept  as is", 11)}
+    wanted = [r.asDict() | dict(zip(("text", "n_chars"), new[r.text])) for r in docs.collect()]
+    assert sorted((r.asDict() for r in got.collect()), key=str) == sorted(wanted, key=str)
+
+
 def test_index_blocks_are_filled_across_batches(spark, tmp_path):
     captures = spark.range(5000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("key"), F.lit("a").alias("file"),
                                         F.col("id").alias("start"), F.lit(1).cast("long").alias("size"))

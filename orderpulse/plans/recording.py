@@ -21,7 +21,7 @@ def order_service_requests(docs: DataFrame, order_records: DataFrame) -> DataFra
     """Documents narrowed to what the order load reads; the id is that of the order's own record."""
     items = F.transform("items", lambda x: F.struct(x["id"].alias("id"), x["quantity"].alias("quantity"),
                                                      x["total_price"].alias("totalPrice")))
-    sent = orders.baskets(order_records).select("order_id", "request_id", "created_at")
+    sent = orders.baskets(order_records, []).select("order_id", "request_id", "created_at")
     return docs.join(sent, "order_id").select("request_id", "order_id", "customer_id", items.alias("items"),
                                               "order_summary", "created_at")
 

@@ -70,3 +70,22 @@ def test_checkout_decisions_read_the_choices_once(spark, data_root):
 
     plan = final_plan(checkout.derive_order_status(spark, f"{data_root}/sf0.001"))
     assert plan.count("FileScan parquet") == 1, "only the choices are read, and only once"
+
+
+def test_order_items_are_not_moved_by_customer(spark, data_root, capsys):
+    """Only order ids and customers are shuffled by customer; the items and documents stay by order."""
+    import re
+
+    from pyspark.sql import functions as F
+    from orderpulse.plans import checkout
+
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        checkout.order_documents(spark, f"{data_root}/sf0.001").select(F.struct("*")).explain("formatted")
+    finally:
+        spark.conf.set(name, usual)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id#\d+L?, \d+\)", capsys.readouterr().out)
+    assert moved
+    assert not [columns for columns in moved if re.search(r"\b(_?items|position|quantity)#", columns)]

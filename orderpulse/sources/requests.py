request_intake: look at each value of a JSON request once

Symptom: request_intake spends most of its time on checking the fields of the JSON requests before any of them is loaded.
Evidence: At ten times sf0.01 (71,998 requests) the six checking stages took 35.1 of the query's 56.1 CPU seconds. The check of every field looked again at the object or list around it, and every field of a list item went through the whole list twice: 67 type lookups for the 11 values of an order.
Fix: Objects and lists are taken apart once, and one pass gives the number of the first fault, with missing fields before mistyped ones. Outcomes, named fields and records stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3320 -> 1626 s, shuffle 6.00 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.54 GB, longest task 87 -> 20 s, peak JVM execution memory of a task 214 -> 160 MB; at 6 GB of input CPU 13648 -> 5030 s, shuffle 36.80 -> 30.04 GB, spill 0.00 -> 0.00 GB, read 27.38 -> 27.47 GB, longest task 256 -> 44 s, peak JVM execution memory of a task 305 -> 305 MB; with hot keys, at 1 GB of input CPU 3175 -> 1481 s, shuffle 5.81 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.42 GB, longest task 82 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -33,44 +33,52 @@ OPTIONAL = {
 }
 
 
-def _kind(value: Column) -> Column:
-    """The type of a JSON value as it was sent."""
-    return F.schema_of_variant(value)
-
-
-def _fits(value: Column, dtype: T.DataType) -> Column:
-    """Whether a JSON value that is present holds ``dtype``."""
-    kind = _kind(value)
+def _sent(dtype: T.DataType) -> str:
+    """The type that takes a JSON object or list apart without changing what is inside."""
     if isinstance(dtype, T.StructType):
-        return kind.startswith("OBJECT")
-    if isinstance(dtype, T.ArrayType):
-        return kind.startswith("ARRAY")
-    if isinstance(dtype, (T.StringType, T.TimestampType, T.DateType)):
+        return f"struct<{', '.join(f'{name}: variant' for name in dtype.names)}>"
+    return "array<variant>" if isinstance(dtype, T.ArrayType) else "variant"
+
+
+def _fits(value: Column, parts: Column, dtype: T.DataType) -> Column:
+    """Whether a JSON value that is present holds ``dtype``; ``parts`` is the value taken apart."""
+    if isinstance(dtype, (T.StructType, T.ArrayType)):
+        return parts.isNotNull()
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.StringType):
+        return kind == "STRING"
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
         text = F.try_variant_get(value, "$", "string")
-        dated = text.rlike(r"^\d{4}-\d\d-\d\d") & text.try_cast(dtype).isNotNull()
-        return (kind == "STRING") & (F.lit(True) if isinstance(dtype, T.StringType) else F.coalesce(dated, F.lit(False)))
+        return (kind == "STRING") & text.rlike(r"^\d{4}-\d\d-\d\d") & text.try_cast(dtype).isNotNull()
     numeric = r"^(BIGINT|DECIMAL\(\d+,0\))$" if isinstance(dtype, T.IntegralType) else "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
     return kind.rlike(numeric) & F.try_variant_get(value, "$", dtype.simpleString()).isNotNull()
 
 
-def _checks(value: Column, dtype: T.DataType, path: str, required: bool, optional: set[str]) -> list[tuple]:
-    """(path, is missing, is mistyped) of a value and of everything inside it."""
-    present = value.isNotNull() & ~F.is_variant_null(value)
-    fits = _fits(value, dtype)
-    out = [(path, ~present if required else F.lit(False), present & ~fits)]
-    inside = []
+def _paths(dtype: T.DataType, path: str = "") -> list[str]:
+    """The names of a value and of everything inside it, in the order in which faults count."""
     if isinstance(dtype, T.StructType):
-        for field in dtype.fields:
-            inside += _checks(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType,
-                              f"{path}.{field.name}".lstrip("."), field.name not in optional, set())
-    elif isinstance(dtype, T.ArrayType):
-        items = F.try_variant_get(value, "$", "array<variant>")
+        return [path] + [p for field in dtype.fields for p in _paths(field.dataType, f"{path}.{field.name}".lstrip("."))]
+    return [path] + (_paths(dtype.elementType, f"{path}[]") if isinstance(dtype, T.ArrayType) else [])
+
 
-        def in_items(number: int, which: int) -> Column:
-            return F.exists(items, lambda item: _checks(item, dtype.elementType, "", True, set())[number][which])
-        names = [name for name, _, _ in _checks(value, dtype.elementType, "", True, set())]
-        inside = [(f"{path}[].{name}".rstrip("."), in_items(i, 1), in_items(i, 2)) for i, name in enumerate(names)]
-    return out + [(name, present & fits & missing, present & fits & wrong) for name, missing, wrong in inside]
+def _fault(value: Column, parts: Column, dtype: T.DataType, path: str, paths: list[str], optional: set[str]) -> Column:
+    """The number of the first fault of a value and of everything inside it, or null.
+
+    A missing value has the place of its name in ``paths``, and a mistyped one comes
+    behind all that can be missing.  So the least number is the fault to report, and
+    each value is looked at once, in lists too.
+    """
+    number, inside = paths.index(path), F.lit(None)
+    if isinstance(dtype, T.StructType):
+        inside = F.least(F.lit(None), *[
+            _fault(parts[field.name], F.try_variant_get(parts[field.name], "$", _sent(field.dataType)), field.dataType,
+                   f"{path}.{field.name}".lstrip("."), paths, optional) for field in dtype.fields])
+    elif isinstance(dtype, T.ArrayType):
+        opened = F.try_variant_get(value, "$", f"array<{_sent(dtype.elementType)}>")
+        inside = F.array_min(F.zip_with(parts, opened, lambda item, item_parts: _fault(
+            item, item_parts, dtype.elementType, f"{path}[]", paths, optional)))
+    return (F.when(value.isNull() | F.is_variant_null(value), F.lit(None if path in optional else number))
+            .when(~_fits(value, parts, dtype), len(paths) + number).otherwise(inside))
 
 
 def judge_requests(requests: DataFrame, kind: str, text_col: str = "text") -> DataFrame:
@@ -82,20 +90,19 @@ def judge_requests(requests: DataFrame, kind: str, text_col: str = "text") -> Da
     an accepted request.  Fields that the record does not have are ignored.
     """
     schema = RECORD_SCHEMAS[kind]
+    paths = _paths(schema)
     # In brackets, text behind the object makes the whole unreadable or a longer list.
     whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text_col, F.lit("]"))), "$", "array<variant>")
-    value = F.when(F.size(whole) == 1, F.get(whole, 0))
-    parsed = requests.withColumn("_value", value)
-    complete = F.coalesce(_kind(F.col("_value")).startswith("OBJECT"), F.lit(False))
-    checks = _checks(F.col("_value"), schema, "", True, OPTIONAL.get(kind, set()))[1:]
-    missing = F.coalesce(*[F.when(m, F.lit(name)) for name, m, _ in checks])
-    wrong = F.coalesce(*[F.when(w, F.lit(name)) for name, _, w in checks])
-    judged = parsed.withColumn("_missing", F.when(complete, missing)).withColumn("_wrong", F.when(complete, wrong))
-    outcome = (F.when(~complete, "malformed").when(F.col("_missing").isNotNull(), "missing_field")
-               .when(F.col("_wrong").isNotNull(), "wrong_type").otherwise("accepted"))
-    return judged.withColumn("outcome", outcome).withColumn("field", F.coalesce("_missing", "_wrong")) \
+    parsed = requests.withColumn("_whole", whole) \
+        .withColumn("_value", F.when(F.size("_whole") == 1, F.get("_whole", 0))) \
+        .withColumn("_parts", F.try_variant_get("_value", "$", _sent(schema)))
+    judged = parsed.withColumn("_fault", _fault(F.col("_value"), F.col("_parts"), schema, "", paths, OPTIONAL.get(kind, set())))
+    outcome = (F.when(F.col("_parts").isNull(), "malformed").when(F.col("_fault") < len(paths), "missing_field")
+               .when(F.col("_fault").isNotNull(), "wrong_type").otherwise("accepted"))
+    field = F.when(F.col("_parts").isNotNull(), F.get(F.array(*map(F.lit, paths)), F.col("_fault") % len(paths)))
+    return judged.withColumn("outcome", outcome).withColumn("field", field) \
         .withColumn("record", F.when(F.col("outcome") == "accepted", F.from_json(text_col, schema, schemas.JSON_OPTIONS))) \
-        .drop("_value", "_missing", "_wrong")
+        .drop("_whole", "_value", "_parts", "_fault")
 
 
 def read_requests(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:

@@ -51,3 +51,14 @@ def test_faults_are_told_apart_at_every_depth(spark):
     got = {r.n: r for r in judge_requests(requests, "order").collect()}
     assert [(got[i].outcome, got[i].field) for i in range(len(texts))] == want
     assert got[0].record.created_at.microsecond == 123456 and got[3].record is None
+
+
+def test_each_value_is_looked_at_once(spark):
+    """The type of a value is not asked for again with every other field of its object or list."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    judged = judge_requests(spark.createDataFrame([("{}",)], "text string"), "order")
+    plan = judged._jdf.queryExecution().analyzed().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    single_values = ["request_id", "order_id", "customer_id", "id", "quantity", "totalPrice",
+                     "itemsSubtotal", "tax", "discount", "grandTotal", "created_at"]
+    assert plan.count("schema_of_variant") == len(single_values)

@@ -179,10 +179,11 @@ def loads(spark: SparkSession, base: str, profiles: DataFrame | None = None) ->
         profiles = prof.profile_records(spark, base)
     catalog = cat.catalog_records(spark, base)
     o_rec = ords.order_records(spark, base)
-    acc = prof.accepted_records(profiles)
+    # Many tables are made from the accepted customers and the loaded orders.
+    acc = written(prof.accepted_records(profiles), "accepted-customers")
     valid = cat.valid_records(catalog)
     terms = cat.offer_terms(valid)
-    loaded = ords.loaded_orders(o_rec, profiles)
+    loaded = written(ords.loaded_orders(o_rec, profiles), "loaded-orders")
     s_rec = shp.shipment_records(spark, base)
     trackers = shp.trackers(s_rec, loaded)
     t = {

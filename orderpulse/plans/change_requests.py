@@ -46,33 +46,33 @@ def reached_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (entity, key): named (rows with that key), below (rows that refer to
     them), blocks (rows that forbid any change) and keeps (rows that forbid a
     deletion only)."""
-    def rows(table: DataFrame, entity: str | Column, key: str, **counts) -> DataFrame:
-        return table.select(
-            (F.lit(entity) if isinstance(entity, str) else entity).alias("entity"), F.col(key).cast("string").alias("key"),
-            *[F.lit(counts.get(c, 0)).cast("bigint").alias(c) for c in ("named", "below", "blocks", "keeps")])
+    def reached(entity: str | Column, key: str, **counts: int | Column) -> Column:
+        return F.struct(F.lit(entity).alias("entity"), F.col(key).cast("string").alias("key"),
+                        *[F.lit(counts.get(c, 0)).cast("bigint").alias(c) for c in ("named", "below", "blocks", "keeps")])
+
+    def rows(table: DataFrame, *entries: Column) -> DataFrame:
+        """Every row under each key that reaches it, from one pass over the table."""
+        return table.select(F.inline(F.array(*entries)))
 
     t = tables
     history = t["shipment_status"].join(t["shipment_tracker"].select("tracker_id", "order_id"), "tracker_id")
-    sold = t["order_products"].select("offer_id").distinct()
-    sold_offers = t["offer_terms"].join(sold, "offer_id", "left_semi")
+    sold = t["order_products"].select("offer_id").distinct().withColumn("_sold", F.lit(1))
+    offers = t["offer_terms"].join(sold, "offer_id", "left").withColumn("_sold", F.coalesce("_sold", F.lit(0)))
     parts = [
-        rows(t["customer_bio"], "customer", "customer_id", named=1),
-        rows(t["address"], "customer", "customer_id", below=1),
-        rows(t["customer_order"], "customer", "customer_id", blocks=1),
-        rows(t["country"], "country", "country", named=1),
-        *[rows(t[level], "country", "country", below=1) for level in [*LEVELS[1:], "address"]],
-        rows(t["catalog_names"], F.col("dimension"), "name", named=1),
-        *[rows(t["offer_terms"], e, f"{e}_name", below=OFFER_TABLES) for e in ("product", "material", "seller")],
-        *[rows(sold_offers, e, f"{e}_name", keeps=1) for e in ("product", "material", "seller")],
-        *[rows(t["product_category"], e, f"{e}_name", below=1) for e in ("product", "category")],
-        rows(t["customer_order"], "order", "order_id", named=1),
-        *[rows(t[name], "order", "order_id", blocks=1)
-          for name in ORDER_PARTS],
-        rows(t["shipment_order"], "shipment", "order_id", named=1),
-        rows(t["shipment_order"], "order", "order_id", below=1),
-        *[rows(df, e, "order_id", below=1) for df in (t["shipment_tracker"], history) for e in ("order", "shipment")],
-        rows(t["shipment_tracker"], "tracker", "tracker_id", named=1),
-        rows(t["shipment_status"], "tracker", "tracker_id", below=1),
+        rows(t["customer_bio"], reached("customer", "customer_id", named=1)),
+        rows(t["address"], reached("customer", "customer_id", below=1), reached("country", "country", below=1)),
+        rows(t["country"], reached("country", "country", named=1)),
+        *[rows(t[level], reached("country", "country", below=1)) for level in LEVELS[1:]],
+        rows(t["catalog_names"], reached(F.col("dimension"), "name", named=1)),
+        rows(offers, *[reached(entity, column, below=OFFER_TABLES, keeps=F.col("_sold")) for entity, column in OFFER_NAMES]),
+        rows(t["product_category"], *[reached(e, f"{e}_name", below=1) for e in ("product", "category")]),
+        rows(t["customer_order"], reached("customer", "customer_id", blocks=1), reached("order", "order_id", named=1)),
+        *[rows(t[name], reached("order", "order_id", blocks=1)) for name in ORDER_PARTS],
+        rows(t["shipment_order"], reached("shipment", "order_id", named=1), reached("order", "order_id", below=1)),
+        rows(t["shipment_tracker"], reached("tracker", "tracker_id", named=1),
+             *[reached(e, "order_id", below=1) for e in FIXED_KEYS]),
+        rows(history, *[reached(e, "order_id", below=1) for e in FIXED_KEYS]),
+        rows(t["shipment_status"], reached("tracker", "tracker_id", below=1)),
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("entity", "key").agg(
         *[F.sum(c).alias(c) for c in ("named", "below", "blocks", "keeps")])

@@ -97,6 +97,31 @@ def test_change_requests(spark):
     assert [(r.outcome, r.affected_rows) for r in got] == [c[5:] for c in cases]
 
 
+def test_each_table_is_read_once_for_all_its_keys(spark, capsys):
+    def table(columns, *rows):
+        return spark.createDataFrame(list(rows), columns)
+    place, order = "country string", "order_id string"
+    tables = {
+        "customer_bio": table("customer_id long"), "address": table("customer_id long, country string", (None, "India"), (1, "India")),
+        **{lv: table(place) for lv in ("country", "state", "city", "postalcode", "street")},
+        "catalog_names": table("dimension string, name string"), "product_category": table("product_name string, category_name string"),
+        "offer_terms": table("product_name string, material_name string, seller_name string, offer_id long",
+                             ("Lamp", "Oak", "S", 7), ("Lamp", "Elm", "S", None)),
+        "customer_order": table("order_id string, customer_id long"),
+        "order_products": table("order_id string, offer_id long", ("o", 7), ("p", 7), ("p", None)),
+        **{name: table(order) for name in ("order_summary", "order_status", "payment_transaction", "shipment_order")},
+        "shipment_tracker": table("order_id string, tracker_id string"), "shipment_status": table("tracker_id string"),
+    }
+    reached = reached_rows(tables)
+    reached.explain()
+    # Order lines, trackers and their states are read once more, for the joins.
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == len(tables) + 3
+    got = {(r.entity, r.key): tuple(r)[2:] for r in reached.collect()}
+    # An offer counts once however often it was sold, and one without an id was not sold.
+    assert got["product", "Lamp"] == (0, 8, 0, 1) and got["material", "Elm"] == (0, 4, 0, 0)
+    assert got["customer", None] == (0, 1, 0, 0) and got["country", "India"] == (0, 2, 0, 0)
+
+
 def test_changes_are_written(spark, tmp_path):
     def table(columns, *rows):
         return spark.createDataFrame(list(rows), columns)

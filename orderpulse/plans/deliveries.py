@@ -28,7 +28,7 @@ from orderpulse.plans import catalog, orders, payments, profiles, shipments
 from orderpulse.session import scratch_path
 from orderpulse.sources import snapshots
 from orderpulse.sources.requests import RECORD_SCHEMAS
-from orderpulse.sources.sinks import append_new, read_stored
+from orderpulse.sources.sinks import append_new, read_stored, written
 from orderpulse.sources.tables import read_table
 
 #: Kind of record: its table, and the column that says when it arrived.
@@ -94,12 +94,21 @@ def _verdicts(source: str, judged: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNull(), F.col("loaded_on")).alias("loaded_on"), "reason")
 
 
-def _without_stored(rows: DataFrame, stored: DataFrame | None, key: dict[str, str], reason: str) -> DataFrame:
-    """Rows with ``reason`` set where the stored table has their key (a null never matches)."""
+def _without_repeats(rows: DataFrame, among: Column, key: list[str], arrival: list[str]) -> DataFrame:
+    """Rows with the reason "repeat" on those of ``among`` that share their key with an earlier one of them."""
+    marked = mark_first(rows, key, arrival, "request_id", among=among)
+    return marked.withColumn("reason", F.when(among & ~F.col("is_first"), "repeat").otherwise(F.col("reason"))).drop("is_first")
+
+
+def _without_stored(rows: DataFrame, stored: DataFrame | None, key: dict[str, str], reason: str,
+                    among: Column | None = None) -> DataFrame:
+    """Rows with ``reason`` set where the stored table has their key (a null never
+    matches).  With ``among``, only rows that meet this condition are compared."""
     if stored is None:
         return rows
     taken = stored.select(*[F.col(c).alias(k) for k, c in key.items()]).distinct().withColumn("_taken", F.lit(True))
-    return rows.join(taken, list(key), "left").withColumn("reason", F.coalesce("reason", F.when(F.col("_taken"), reason))) \
+    found = F.col("_taken") if among is None else among & F.col("_taken")
+    return rows.join(taken, list(key), "left").withColumn("reason", F.coalesce("reason", F.when(found, reason))) \
         .select(rows.columns)
 
 
@@ -153,12 +162,10 @@ class Delivery:
 
     def judge_orders(self) -> None:
         """The first valid record of an order counts, and keeps its order id while it waits."""
-        fresh = orders.with_reason(self.fresh("order"))
-        valid = mark_first(fresh.where("reason is null"), ["order_id"], orders.ARRIVAL, "request_id") \
-            .withColumn("reason", F.when(~F.col("is_first"), "repeat")).drop("is_first")
+        fresh = _without_repeats(orders.with_reason(self.fresh("order")), F.col("reason").isNull(), ["order_id"], orders.ARRIVAL)
         for earlier in (self.store.table("orders/customer_order"), self.store.waiting("order", self.number)):
-            valid = _without_stored(valid, earlier, {"order_id": "order_id"}, "repeat")
-        rows = self.candidates("order", valid.unionByName(fresh.where("reason is not null")))
+            fresh = _without_stored(fresh, earlier, {"order_id": "order_id"}, "repeat")
+        rows = self.candidates("order", fresh)
         customers = self.loaded("profile").select("customer_id", "created_at")
         stored = self.store.table("profiles/customer_bio")
         if stored is not None:
@@ -179,11 +186,10 @@ class Delivery:
         days = self.days.select(F.col("order_id").alias(order_id), F.col("loaded_on").alias("_since"))
         rows = self.candidates(source, rows).join(days, order_id, "left").withColumn(
             "loaded_on", F.when(F.col("_since").isNotNull(), F.greatest("delivered_on", "_since"))).drop("_since")
-        open_rows = F.col("reason").isNull() & F.col("loaded_on").isNotNull()
-        keyed = open_rows & F.col(key[0]).isNotNull()
-        first = mark_first(rows.where(keyed), key, arrival, "request_id") \
-            .withColumn("reason", F.when(~F.col("is_first"), "repeat")).drop("is_first")
-        self.keep(source, _without_stored(first, stored, stored_key, "repeat").unionByName(rows.where(~keyed)))
+        # A record that still waits for its order does not compete with any other.
+        loadable = F.col("reason").isNull() & F.col("loaded_on").isNotNull() & F.col(key[0]).isNotNull()
+        first = _without_repeats(rows, loadable, key, arrival)
+        self.keep(source, _without_stored(first, stored, stored_key, "repeat", loadable))
 
     def judge(self) -> None:
         self.judge_catalog()
@@ -274,12 +280,16 @@ def deliver_by_day(store: Store, records: dict[str, DataFrame], days_at_once: in
     first, last = all_spans.agg(F.unix_date(utc_day(F.min("a"))), F.unix_date(utc_day(F.max("b")))).first()
     if first is None:
         return
-    for day in range(first, last + 1, days_at_once):
-        end = min(day + days_at_once - 1, last)
+    ends = [min(day + days_at_once - 1, last) for day in range(first, last + 1, days_at_once)]
+    parts = {}
+    for source, df in records.items():
         # Records without a time, which every load refuses, come with the first delivery.
-        deliver(store, {source: df.where(F.coalesce(F.unix_date(utc_day(F.col(SOURCES[source][1]))), F.lit(first))
-                                         .between(day, end))
-                        for source, df in records.items()}, end)
+        day = F.coalesce(F.unix_date(utc_day(F.col(SOURCES[source][1]))), F.lit(first))
+        end = F.least(day - (day - first) % days_at_once + days_at_once - 1, F.lit(last))
+        # One folder for each delivery, so that none reads the records of all the others.
+        parts[source] = written(df.withColumn("_delivery", end), f"{source}-deliveries", ["_delivery"])
+    for end in ends:
+        deliver(store, {source: df.where(F.col("_delivery") == end).drop("_delivery") for source, df in parts.items()}, end)
 
 
 def raw_records(spark: SparkSession, base: str) -> dict[str, DataFrame]:

@@ -37,9 +37,10 @@ def save_tables(tables: dict[str, DataFrame], path: str, keys: dict[str, Sequenc
         append_new(df, f"{path.rstrip('/')}/{name}", keys[name])
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back, for
-    results that several branches of a plan use."""
+    results that several branches of a plan use.  A filter on the columns of
+    ``partition_by`` then reads only the folders that it needs."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderpulse.operators.first_wins import mark_first
 from orderpulse.plans import catalog, deliveries, orders, payments, profiles, recording, shipments
 from orderpulse.plans.deliveries import Store, deliver, deliver_by_day
 from orderpulse.sources.requests import RECORD_SCHEMAS
@@ -85,6 +88,26 @@ def test_any_split_gives_the_tables_of_a_single_load(spark, records, tmp_path, d
     assert contents(store) == before and store.verdicts().count() == len(EXPECTED)
 
 
+def test_a_delivery_reads_its_own_records_only(spark, tmp_path, monkeypatch, capsys):
+    status = [(1, "a", "Confirmed", at(1)), (2, "a", "Shipped", at(5)), (2, "a", "Shipped", at(5)), (3, "b", None, at(4)), (4, "b", "Confirmed", None)]
+    got = {}
+
+    def noted(store, records, number):
+        records["status"].explain()
+        assert re.search(rf"PartitionFilters: \[[^]]*_delivery#\d+ = {number}\)", capsys.readouterr().out)
+        got[number] = sorted(r.request_id for r in records["status"].collect())
+    monkeypatch.setattr(deliveries, "deliver", noted)
+    deliver_by_day(Store(spark, str(tmp_path)), {"status": spark.createDataFrame(status, RECORD_SCHEMAS["status"])}, 2)
+    # The record without a time comes with the first delivery, repeated ones stay.
+    assert list(got.values()) == [[1, 4], [3], [2, 2]]
+
+
+def test_only_rows_that_take_part_win_their_key(spark):
+    rows = spark.createDataFrame([(1, "k", False), (2, "k", True), (3, "k", True), (4, None, True), (5, None, False)], "id long, key string, open boolean")
+    marked = mark_first(rows, ["key"], ["id"], "id", among=F.col("open"))
+    assert sorted(r.id for r in marked.where("is_first").collect()) == [2, 4] and marked.count() == 5
+
+
 def test_an_interrupted_delivery_is_completed(spark, records, tmp_path, monkeypatch):
     store = Store(spark, str(tmp_path / "tables"))
     write = deliveries.append_new
